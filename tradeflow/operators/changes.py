@@ -23,7 +23,7 @@ from tradeflow.model import MONEY, Change, Shop
 from tradeflow.operators.derive import lowest_id_per_key, ts
 
 
-def _first_new_per_key(requests: DataFrame, key_col: str, existing: DataFrame, existing_key_col: str) -> DataFrame:
+def first_new_per_key(requests: DataFrame, key_col: str, existing: DataFrame, existing_key_col: str) -> DataFrame:
     """Requests whose key matches no existing row and no earlier request (NULL keys never match)."""
     keyed = requests.withColumn("_key", match_key(key_col))
     taken = existing.select(match_key(existing_key_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
@@ -47,7 +47,7 @@ def append_rows(table: DataFrame, rows: DataFrame, id_col: str, columns: list[st
 
 def add_customers(shop: Shop, requests: DataFrame, now: datetime | str) -> Change:
     """Insert sign-ups whose email is new; never update an existing customer."""
-    new = _first_new_per_key(requests.select("request_id", "email", "full_name", "phone"), "email",
+    new = first_new_per_key(requests.select("request_id", "email", "full_name", "phone"), "email",
                              shop.customers, "email")
     rows = new.withColumn("created_at", ts(now))
     customers, applied = append_rows(shop.customers, rows, "customer_id",
@@ -57,7 +57,7 @@ def add_customers(shop: Shop, requests: DataFrame, now: datetime | str) -> Chang
 
 def add_categories(shop: Shop, requests: DataFrame) -> Change:
     """Insert requested categories (``category_name``) whose name is new."""
-    new = _first_new_per_key(requests.select("request_id", F.col("category_name").alias("name")), "name",
+    new = first_new_per_key(requests.select("request_id", F.col("category_name").alias("name")), "name",
                              shop.categories, "name")
     categories, applied = append_rows(shop.categories, new, "category_id", ["name"])
     return Change(shop.with_tables(categories=categories), applied, None, ("categories",))
@@ -65,7 +65,7 @@ def add_categories(shop: Shop, requests: DataFrame) -> Change:
 
 def add_products(shop: Shop, requests: DataFrame) -> Change:
     """Insert requested products whose SKU is new.  No inventory row is created."""
-    new = _first_new_per_key(requests.select("request_id", "name", "sku", "price", "is_active"), "sku",
+    new = first_new_per_key(requests.select("request_id", "name", "sku", "price", "is_active"), "sku",
                              shop.products, "sku")
     products, applied = append_rows(shop.products, new, "product_id", ["name", "sku", "price", "is_active"])
     return Change(shop.with_tables(products=products), applied, None, ("products",))
@@ -182,7 +182,7 @@ def delete_orders(shop: Shop, order_ids: DataFrame) -> Change:
     order always go together.  ``applied`` reports rows deleted and left per table.
     """
     ids = order_ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    new = {name: shop.table(name).join(ids, "order_id", "left_anti")
+    new = {name: shop.table(name).join(ids, "order_id", "left_anti").select(*shop.table(name).columns)
            for name in ("shop_orders", "order_items", "payments")}
     counts = None
     for name in ("shop_orders", "order_items", "payments"):
@@ -209,6 +209,7 @@ def delete_categories(shop: Shop, requests: DataFrame) -> Change:
                .select("category_id", "name", F.coalesce("links_removed", F.lit(0)).cast("bigint").alias("links_removed")))
     ids = doomed.select("category_id")
     new = shop.with_tables(
-        categories=shop.categories.join(ids, "category_id", "left_anti"),
-        product_categories=shop.product_categories.join(ids, "category_id", "left_anti"))
+        categories=shop.categories.join(ids, "category_id", "left_anti").select(*shop.categories.columns),
+        product_categories=shop.product_categories.join(ids, "category_id", "left_anti")
+        .select(*shop.product_categories.columns))
     return Change(new, applied, None, ("categories", "product_categories"))

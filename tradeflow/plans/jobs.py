@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.model import Change
 from tradeflow.operators import audit, changes, derive, orders, reports
+from tradeflow.plans import feeds, output, workflows
 from tradeflow.plans.output import new_database, write_table, write_tables
 from tradeflow.sources.tables import load_feed, load_shop
 
@@ -300,3 +301,43 @@ def update_order_statuses(spark: SparkSession, folder: str) -> DataFrame:
 def seed_orders(spark: SparkSession, folder: str) -> DataFrame:
     change = orders.seed_orders(load_shop(spark, folder), NOW, n=30, seed=SEED)
     return save_change(spark, "seed_orders", change)
+
+
+# ---------------------------------------------------------------------------------------------
+# Feeds and whole-shop workflows
+
+
+def apply_customer_requests(spark: SparkSession, folder: str) -> DataFrame:
+    change = feeds.apply_customer_requests(load_shop(spark, folder), load_feed(spark, folder, "customer_requests"), NOW)
+    return save_change(spark, "apply_customer_requests", change)
+
+
+def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    change = feeds.apply_catalog_changes(load_shop(spark, folder), load_feed(spark, folder, "catalog_changes"), NOW)
+    return save_change(spark, "apply_catalog_changes", change)
+
+
+def apply_all_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the four request feeds in order and switch the live shop database to the result."""
+    feeds_in = {name: load_feed(spark, folder, name)
+                for name in ("customer_requests", "catalog_changes", "checkout_lines", "status_requests")}
+    return workflows.apply_all_requests(spark, load_shop(spark, folder), feeds_in, NOW, live_database="tf_live_shop")
+
+
+def publish_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the eight tables into a new database and count them back."""
+    database = new_database(spark, "tf_published")
+    return output.publish_shop(spark, load_shop(spark, folder), database)
+
+
+def ingest_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return workflows.ingest_shop_tables(spark, folder, new_database(spark, "tf_ingest"))
+
+
+def materialize_shop_views(spark: SparkSession, folder: str) -> DataFrame:
+    return workflows.materialize_shop_views(load_shop(spark, folder), new_database(spark, "tf_views"))
+
+
+def seed_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed a fresh shop from the folder's customers, categories and products."""
+    return workflows.seed_shop(load_shop(spark, folder), NOW, SEED, new_database(spark, "tf_seeded"))
