@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.model import Change
-from tradeflow.operators import audit, changes, derive, orders, reports
+from tradeflow.operators import audit, changes, derive, identity, learning, orders, reports, sketches
 from tradeflow.plans import feeds, output, workflows
 from tradeflow.plans.output import new_database, write_table, write_tables
 from tradeflow.sources.tables import load_feed, load_shop
@@ -341,3 +341,35 @@ def materialize_shop_views(spark: SparkSession, folder: str) -> DataFrame:
 def seed_shop(spark: SparkSession, folder: str) -> DataFrame:
     """Seed a fresh shop from the folder's customers, categories and products."""
     return workflows.seed_shop(load_shop(spark, folder), NOW, SEED, new_database(spark, "tf_seeded"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Sketches, graphs and models
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_buyers_per_product(load_shop(spark, folder))
+
+
+def order_total_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.order_total_percentiles(load_shop(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_products(load_shop(spark, folder))
+
+
+def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.product_pair_counts(load_shop(spark, folder))
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.customer_identity_clusters(load_shop(spark, folder).customers)
+
+
+def co_purchase_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.co_purchase_recommendations(load_shop(spark, folder), k=10, seed=SEED)
+
+
+def payment_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.payment_failure_risk(load_shop(spark, folder), seed=SEED)
