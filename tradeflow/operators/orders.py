@@ -38,11 +38,13 @@ def _verdict(checks: list[tuple[Column, int, str]]) -> tuple[Column, Column]:
     return number.cast("int"), reason
 
 
-def _with_new_order_ids(verdicts: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Give accepted requests order ids above the current maximum, in request_id order."""
+def _with_new_order_ids(verdicts: DataFrame, shop_orders: DataFrame, base: Column | None = None) -> DataFrame:
+    """Give accepted requests order ids above ``base`` (default: the current maximum), in request_id order."""
     accepted = verdicts.where(F.col("error_number").isNull())
     rejected = verdicts.where(F.col("error_number").isNotNull()).withColumn("new_order_id", F.lit(None).cast("bigint"))
-    numbered = assign_ids(accepted, next_id_base(shop_orders, "order_id"), "new_order_id")
+    if base is None:
+        base = next_id_base(shop_orders, "order_id")
+    numbered = assign_ids(accepted, base, "new_order_id")
     return numbered.unionByName(rejected)
 
 
@@ -65,14 +67,14 @@ def _append_orders(shop: Shop, rows: dict[str, DataFrame]) -> Shop:
     return shop.with_tables(**{name: shop.table(name).unionByName(df) for name, df in rows.items()})
 
 
-def _result(decided: DataFrame) -> DataFrame:
+def basket_results(decided: DataFrame) -> DataFrame:
     accepted = F.col("error_number").isNull()
     return decided.select("request_id", "new_order_id",
                           F.when(accepted, F.col("total_amount").cast(MONEY)).alias("total_amount"),
                           "error_number", "reason")
 
 
-def _rejected(decided: DataFrame) -> DataFrame:
+def rejected_requests(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("error_number").isNotNull()).select("request_id", "error_number", "reason")
 
 
@@ -127,20 +129,31 @@ def checkout_verdicts(shop: Shop, checkout_lines: DataFrame, priced: DataFrame |
                          number.alias("error_number"), reason.alias("reason"))
 
 
-def place_orders(shop: Shop, checkout_lines: DataFrame, now: datetime | str) -> Change:
+def place_orders(shop: Shop, checkout_lines: DataFrame, now: datetime | str, id_base: Column | None = None) -> Change:
     """Place each basket as one Paid order with its lines and one full card payment, or refuse it.
 
     Lines sharing a request_id form one basket; a line repeated with the same line_no counts
     once.  ``applied`` (the per-basket result) carries new_order_id and total_amount, or
-    error_number and reason for a refused basket; ``rejected`` lists the refusals.
+    error_number and reason for a refused basket; ``rejected`` lists the refusals.  New ids
+    start above ``id_base`` (default: the largest order id in the shop).
     """
-    priced = priced_basket_lines(shop, checkout_lines)
-    decided = _with_new_order_ids(checkout_verdicts(shop, checkout_lines, priced), shop.shop_orders)
-    rows = _order_rows(decided, priced, now)
-    return Change(_append_orders(shop, rows), _result(decided), _rejected(decided),
+    decided, rows = decide_baskets(shop, checkout_lines, now, id_base)
+    return Change(_append_orders(shop, rows), basket_results(decided), rejected_requests(decided),
                   ("shop_orders", "order_items", "payments"))
 
 
+def decide_baskets(shop: Shop, checkout_lines: DataFrame, now: datetime | str,
+                   id_base: Column | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Decide every basket and build the new rows of the accepted ones.
+
+    Returns the per-basket decisions (with ``new_order_id``) and the header, line and payment
+    rows to append, all derived from the same decisions.
+    """
+    priced = priced_basket_lines(shop, checkout_lines)
+    decided = _with_new_order_ids(checkout_verdicts(shop, checkout_lines, priced), shop.shop_orders, id_base)
+    return decided, _order_rows(decided, priced, now)
+
+
 CHECKOUT_REJECTION_SUMMARY_COLUMNS = ("outcome", "error_number", "basket_count", "line_count")
 
 
@@ -186,7 +199,7 @@ def place_single_item_orders(shop: Shop, requests: DataFrame, now: datetime | st
     decided = _with_new_order_ids(verdicts, shop.shop_orders)
     priced = decided.select("request_id", "product_id", "quantity", "price", "amount")
     rows = _order_rows(decided, priced, now)
-    return Change(_append_orders(shop, rows), _result(decided), _rejected(decided),
+    return Change(_append_orders(shop, rows), basket_results(decided), rejected_requests(decided),
                   ("shop_orders", "order_items", "payments"))
 
 
@@ -220,7 +233,7 @@ def update_order_statuses(shop: Shop, requests: DataFrame) -> Change:
     result = applied_valid.unionByName(verdicts.where(F.col("error_number").isNotNull()))
     return Change(shop.with_tables(shop_orders=orders),
                   result.select("request_id", "order_id", "status", "error_number", "reason"),
-                  _rejected(verdicts), ("shop_orders",))
+                  rejected_requests(verdicts), ("shop_orders",))
 
 
 # ---------------------------------------------------------------------------------------------

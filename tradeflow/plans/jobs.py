@@ -16,7 +16,12 @@ from tradeflow.model import Change
 from tradeflow.operators import audit, changes, derive, identity, learning, orders, reports, sketches
 from tradeflow.plans import feeds, output, workflows
 from tradeflow.plans.output import new_database, write_table, write_tables
+from tradeflow.session import checkpoint_root, run_token
 from tradeflow.sources.tables import load_feed, load_shop
+from tradeflow.streaming import checkout as checkout_stream
+from tradeflow.streaming import payments as payment_streams
+from tradeflow.streaming import status as status_stream
+from tradeflow.streaming.ledger import stream_path
 
 # Time stamped on every row a job writes, and the seed of every random draw.
 NOW = "2025-02-01 00:00:00"
@@ -373,3 +378,38 @@ def co_purchase_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
     return learning.payment_failure_risk(load_shop(spark, folder), seed=SEED)
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming (each run keeps its stream state in a new folder under the checkpoint location)
+
+
+def _stream_root(spark: SparkSession, job: str) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/streams/{job}_{run_token()}"
+
+
+def streaming_checkout(spark: SparkSession, folder: str) -> DataFrame:
+    """Place the checkout feed as a stream; returns one outcome per basket."""
+    root = _stream_root(spark, "streaming_checkout")
+    return checkout_stream.streaming_checkout(spark, load_shop(spark, folder), stream_path(folder, "checkout_lines"),
+                                              root, NOW)
+
+
+def streaming_status_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the status feed as a stream; returns the current status of every changed order."""
+    root = _stream_root(spark, "streaming_status_updates")
+    job = status_stream.streaming_status_updates(spark, load_shop(spark, folder).shop_orders,
+                                                 stream_path(folder, "status_requests"), root)
+    return job.statuses()
+
+
+def streaming_paid_sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    shop = load_shop(spark, folder)
+    root = _stream_root(spark, "streaming_paid_sales_by_customer")
+    return payment_streams.streaming_paid_sales_by_customer(spark, shop.shop_orders, shop.customers,
+                                                            stream_path(folder, "payments"), root)
+
+
+def hourly_paid_amount_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = _stream_root(spark, "hourly_paid_amount_stream")
+    return payment_streams.hourly_paid_amount_stream(spark, stream_path(folder, "payments"), root)
