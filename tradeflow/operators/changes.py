@@ -213,3 +213,117 @@ def delete_categories(shop: Shop, requests: DataFrame) -> Change:
         product_categories=shop.product_categories.join(ids, "category_id", "left_anti")
         .select(*shop.product_categories.columns))
     return Change(new, applied, None, ("categories", "product_categories"))
+
+
+# ---------------------------------------------------------------------------------------------
+# The results of the jobs above, stated in SQL over the shop tables and request feeds.
+
+_ADD_SQL = """
+WITH r AS (SELECT *, lower(trim({col})) AS k FROM {feed} WHERE action = '{action}'),
+keep AS (
+  SELECT * FROM r
+  WHERE k IS NULL OR (request_id = (SELECT min(r2.request_id) FROM r r2 WHERE r2.k = r.k)
+                      AND NOT EXISTS (SELECT 1 FROM {table} t WHERE lower(trim(t.{table_col})) = r.k)))
+SELECT request_id,
+       CAST((SELECT coalesce(max({id}), 0) FROM {table}) + row_number() OVER (ORDER BY request_id) AS BIGINT) AS {id},
+       {columns}
+FROM keep
+"""
+
+ADD_CUSTOMERS_SQL = _ADD_SQL.format(
+    col="email", feed="customer_requests", action="signup", table="customers", table_col="email", id="customer_id",
+    columns="email, full_name, phone, TIMESTAMP '2025-02-01 00:00:00' AS created_at")
+
+ADD_CATEGORIES_SQL = _ADD_SQL.format(
+    col="category_name", feed="catalog_changes", action="add_category", table="categories", table_col="name",
+    id="category_id", columns="category_name AS name")
+
+ADD_PRODUCTS_SQL = _ADD_SQL.format(
+    col="sku", feed="catalog_changes", action="add_product", table="products", table_col="sku", id="product_id",
+    columns="name, sku, price, is_active")
+
+APPEND_ROWS_SQL = """
+SELECT request_id,
+       CAST((SELECT coalesce(max(product_id), 0) FROM products) + row_number() OVER (ORDER BY request_id) AS BIGINT)
+         AS product_id,
+       name, sku, price, is_active
+FROM catalog_changes WHERE action = 'add_product'
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT request_id,
+       CAST((SELECT coalesce(max(customer_id), 0) FROM customers) + row_number() OVER (ORDER BY request_id) AS BIGINT)
+         AS customer_id
+FROM customer_requests WHERE action = 'signup'
+"""
+
+LINK_PRODUCT_CATEGORIES_SQL = """
+WITH p AS (SELECT lower(trim(sku)) AS k, min(product_id) AS product_id FROM products GROUP BY 1),
+c AS (SELECT lower(trim(name)) AS k, min(category_id) AS category_id FROM categories GROUP BY 1)
+SELECT DISTINCT p.product_id, c.category_id
+FROM catalog_changes r
+JOIN p ON p.k = lower(trim(r.sku))
+JOIN c ON c.k = lower(trim(r.category_name))
+WHERE r.action = 'link_category'
+  AND NOT EXISTS (SELECT 1 FROM product_categories pc
+                  WHERE pc.product_id = p.product_id AND pc.category_id = c.category_id)
+"""
+
+UPDATE_PHONES_SQL = """
+WITH r AS (SELECT lower(trim(email)) AS k, phone,
+                  row_number() OVER (PARTITION BY lower(trim(email)) ORDER BY request_id DESC) AS rn
+           FROM customer_requests WHERE action = 'phone')
+SELECT c.customer_id, c.email, r.phone
+FROM customers c JOIN r ON r.k = lower(trim(c.email)) AND r.rn = 1
+"""
+
+ADJUST_PRICES_SQL = """
+WITH d AS (SELECT lower(trim(sku)) AS k, coalesce(sum(price_delta), 0) AS delta
+           FROM catalog_changes WHERE action = 'reprice' AND sku IS NOT NULL GROUP BY 1)
+SELECT p.product_id, p.sku, p.price AS old_price, CAST(p.price + d.delta AS DECIMAL(10,2)) AS new_price
+FROM products p JOIN d ON d.k = lower(trim(p.sku))
+"""
+
+DEACTIVATE_PRODUCTS_SQL = """
+SELECT p.product_id, p.sku, p.is_active AS was_active, false AS is_active
+FROM products p
+WHERE lower(trim(p.sku)) IN (SELECT lower(trim(sku)) FROM catalog_changes WHERE action = 'deactivate')
+"""
+
+RESTOCK_SQL = """
+WITH q AS (SELECT lower(trim(sku)) AS k, coalesce(sum(quantity), 0) AS q
+           FROM catalog_changes WHERE action = 'restock' AND sku IS NOT NULL GROUP BY 1),
+pq AS (SELECT p.product_id, sum(q.q) AS q FROM products p JOIN q ON q.k = lower(trim(p.sku)) GROUP BY 1)
+SELECT i.product_id, i.stock_quantity AS old_stock, CAST(i.stock_quantity + pq.q AS INTEGER) AS stock_quantity,
+       TIMESTAMP '2025-02-01 00:00:00' AS updated_at
+FROM inventory i JOIN pq ON pq.product_id = i.product_id
+"""
+
+SHIP_ORDERS_SQL = """
+SELECT o.order_id, o.status AS old_status, 'Shipped' AS status
+FROM shop_orders o
+WHERE o.order_id IN (SELECT order_id FROM status_requests WHERE lower(trim(new_status)) = 'shipped')
+"""
+
+DELETE_ORDERS_SQL = """
+WITH d AS (SELECT DISTINCT order_id FROM shop_orders WHERE status = 'Cancelled')
+SELECT 'shop_orders' AS table_name,
+       CAST(count(*) FILTER (WHERE order_id IN (SELECT order_id FROM d)) AS BIGINT) AS rows_deleted,
+       CAST(count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM d)) AS BIGINT) AS rows_left
+FROM shop_orders
+UNION ALL
+SELECT 'order_items', CAST(count(*) FILTER (WHERE order_id IN (SELECT order_id FROM d)) AS BIGINT),
+       CAST(count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM d)) AS BIGINT) FROM order_items
+UNION ALL
+SELECT 'payments', CAST(count(*) FILTER (WHERE order_id IN (SELECT order_id FROM d)) AS BIGINT),
+       CAST(count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM d)) AS BIGINT) FROM payments
+"""
+
+DELETE_CATEGORIES_SQL = """
+WITH d AS (SELECT * FROM categories
+           WHERE lower(trim(name)) IN (SELECT lower(trim(category_name)) FROM catalog_changes
+                                       WHERE action = 'delete_category'))
+SELECT d.category_id, d.name,
+       CAST((SELECT count(*) FROM product_categories pc WHERE pc.category_id = d.category_id) AS BIGINT) AS links_removed
+FROM d
+"""

@@ -290,3 +290,78 @@ def seed_orders(shop: Shop, now: datetime | str, n: int = 30, seed: int = 0) ->
                                   "payment_status", "paid_at"),
     }
     return Change(_append_orders(shop, rows), seeded, None, ("shop_orders", "order_items", "payments"))
+
+
+# ---------------------------------------------------------------------------------------------
+# The results of the order workflows, stated in SQL over the shop tables and request feeds.
+
+_STATUS_CASE = ("CASE lower(trim(new_status)) WHEN 'pending' THEN 'Pending' WHEN 'paid' THEN 'Paid' "
+                "WHEN 'cancelled' THEN 'Cancelled' WHEN 'shipped' THEN 'Shipped' "
+                "WHEN 'completed' THEN 'Completed' END")
+
+UPDATE_ORDER_STATUSES_SQL = f"""
+WITH v AS (SELECT request_id, order_id, {_STATUS_CASE} AS status FROM status_requests)
+SELECT request_id, order_id, status, CAST(NULL AS INTEGER) AS error_number, CAST(NULL AS VARCHAR) AS reason
+FROM v WHERE status IS NOT NULL AND order_id IN (SELECT order_id FROM shop_orders)
+UNION ALL
+SELECT request_id, order_id, NULL, 50000, 'invalid_status' FROM v WHERE status IS NULL
+"""
+
+_BASKETS_SQL = """
+WITH l AS (SELECT DISTINCT ON (request_id, line_no) * FROM checkout_lines),
+cust AS (SELECT lower(trim(email)) AS k, min(customer_id) AS customer_id FROM customers GROUP BY 1),
+prod AS (SELECT lower(trim(sku)) AS k, min(product_id) AS product_id, arg_min(price, product_id) AS price
+         FROM products WHERE is_active GROUP BY 1),
+pl AS (SELECT l.*, p.product_id, p.price, l.quantity * p.price AS amount
+       FROM l LEFT JOIN prod p ON p.k = lower(trim(l.sku))),
+b AS (SELECT request_id, min(email) AS email, count(*) AS line_count,
+             bool_or(product_id IS NULL) AS missing,
+             bool_or(quantity IS NULL OR quantity <= 0) AS bad_qty,
+             bool_or(coalesce(amount > 99999999.99, false)) AS line_over,
+             sum(amount) AS total
+      FROM pl GROUP BY request_id),
+v AS (SELECT b.*, c.customer_id,
+             CASE WHEN c.customer_id IS NULL THEN 50001 WHEN missing THEN 50002 WHEN bad_qty THEN 50000
+                  WHEN line_over OR total > 99999999.99 THEN 8115 WHEN total IS NULL OR total <= 0 THEN 50003
+             END AS error_number,
+             CASE WHEN c.customer_id IS NULL THEN 'customer_not_found' WHEN missing THEN 'product_unavailable'
+                  WHEN bad_qty THEN 'invalid_quantity' WHEN line_over OR total > 99999999.99 THEN 'amount_overflow'
+                  WHEN total IS NULL OR total <= 0 THEN 'non_positive_total' END AS reason
+      FROM b LEFT JOIN cust c ON c.k = lower(trim(b.email)))
+"""
+
+PLACE_ORDERS_SQL = _BASKETS_SQL + """
+SELECT request_id,
+       CASE WHEN error_number IS NULL THEN CAST((SELECT max(order_id) FROM shop_orders)
+            + row_number() OVER (PARTITION BY error_number IS NULL ORDER BY request_id) AS BIGINT) END AS new_order_id,
+       CASE WHEN error_number IS NULL THEN CAST(total AS DECIMAL(10,2)) END AS total_amount,
+       CAST(error_number AS INTEGER) AS error_number, reason
+FROM v
+"""
+
+CHECKOUT_REJECTION_SUMMARY_SQL = _BASKETS_SQL + """
+SELECT coalesce(reason, 'accepted') AS outcome, CAST(error_number AS INTEGER) AS error_number,
+       CAST(count(*) AS BIGINT) AS basket_count, CAST(sum(line_count) AS BIGINT) AS line_count
+FROM v GROUP BY 1, 2
+"""
+
+PLACE_SINGLE_ITEM_ORDERS_SQL = """
+WITH l AS (SELECT DISTINCT ON (request_id, line_no) * FROM checkout_lines),
+one AS (SELECT * FROM l WHERE request_id IN (SELECT request_id FROM l GROUP BY 1 HAVING count(*) = 1)),
+cust AS (SELECT lower(trim(email)) AS k, min(customer_id) AS customer_id FROM customers GROUP BY 1),
+prod AS (SELECT lower(trim(sku)) AS k, min(product_id) AS product_id, arg_min(price, product_id) AS price
+         FROM products GROUP BY 1),
+v AS (SELECT one.request_id, one.quantity * p.price AS amount,
+             CASE WHEN c.customer_id IS NULL THEN 'customer_not_found' WHEN p.product_id IS NULL THEN 'product_not_found'
+                  WHEN one.quantity IS NULL OR one.quantity <= 0 THEN 'invalid_quantity'
+                  WHEN one.quantity * p.price > 99999999.99 THEN 'amount_overflow' END AS reason
+      FROM one LEFT JOIN cust c ON c.k = lower(trim(one.email)) LEFT JOIN prod p ON p.k = lower(trim(one.sku)))
+SELECT request_id,
+       CASE WHEN reason IS NULL THEN CAST((SELECT max(order_id) FROM shop_orders)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) AS BIGINT) END AS new_order_id,
+       CASE WHEN reason IS NULL THEN CAST(amount AS DECIMAL(10,2)) END AS total_amount,
+       CAST(CASE WHEN reason = 'amount_overflow' THEN 8115 WHEN reason IS NOT NULL THEN 50000 END AS INTEGER)
+         AS error_number,
+       reason
+FROM v
+"""
