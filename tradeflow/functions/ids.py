@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.session import cut_lineage
+
 # Target number of rows per bucket when sort keys are dense; a bucket is one window partition.
 BUCKET_ROWS = 1 << 20
 
@@ -26,21 +28,21 @@ def assign_ids(rows: DataFrame, base: Column, id_col: str, order_by: str = "requ
                bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``id_col = base + rank of order_by`` (1-based) to every row.
 
-    ``order_by`` must be unique among ``rows``.  Buckets are ``floor((key - min) / width)`` with
+    ``order_by`` must be unique among ``rows``.  The rows are materialised once (reliable
+    checkpoint), so the statistics pass and the numbering pass read the same stored rows instead
+    of recomputing the plan that produced them.  Buckets are ``floor((key - min) / width)`` with
     the width chosen from the key range and row count so that dense keys give about
     ``bucket_rows`` rows per bucket; the number of buckets is bounded by
-    ``count / bucket_rows + 1`` by construction, so the offsets table is small.
+    ``count / bucket_rows + 1`` by construction, so the offsets table is small enough to
+    broadcast.
     """
+    rows = cut_lineage(rows)
     key = F.col(order_by)
-    stats = rows.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    width = stats.select(
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            F.ceil((F.col("hi") - F.col("lo") + 1) / F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(bucket_rows)))),
-        ).cast("bigint")
-    ).scalar()
-    bucketed = rows.withColumn("_bucket", F.floor((key - lo) / width).cast("bigint"))
+    lo, hi, n = rows.agg(F.min(order_by), F.max(order_by), F.count(F.lit(1))).first()
+    if not n:
+        return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False))
+    width = max(1, -(-(hi - lo + 1) // max(1, -(-n // bucket_rows))))
+    bucketed = rows.withColumn("_bucket", F.floor((key - F.lit(lo)) / F.lit(width)).cast("bigint"))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per non-empty bucket: the running count of all rows in earlier buckets.
     offsets = counts.select(

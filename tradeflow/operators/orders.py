@@ -18,6 +18,7 @@ from tradeflow.functions.keys import canonical_status, hash_to_long, match_key,
 from tradeflow.model import (ERR_CUSTOMER, ERR_GENERIC, ERR_OVERFLOW, ERR_PRODUCT, ERR_TOTAL, MAX_MONEY, MONEY,
                              Change, Shop)
 from tradeflow.operators.derive import distinct_lines, lowest_id_per_key, ts
+from tradeflow.session import cut_lineage
 
 
 def _max_money() -> Column:
@@ -149,8 +150,9 @@ def decide_baskets(shop: Shop, checkout_lines: DataFrame, now: datetime | str,
     Returns the per-basket decisions (with ``new_order_id``) and the header, line and payment
     rows to append, all derived from the same decisions.
     """
-    priced = priced_basket_lines(shop, checkout_lines)
-    decided = _with_new_order_ids(checkout_verdicts(shop, checkout_lines, priced), shop.shop_orders, id_base)
+    priced = cut_lineage(priced_basket_lines(shop, checkout_lines))
+    verdicts = cut_lineage(checkout_verdicts(shop, checkout_lines, priced))
+    decided = _with_new_order_ids(verdicts, shop.shop_orders, id_base)
     return decided, _order_rows(decided, priced, now)
 
 
@@ -195,7 +197,7 @@ def place_single_item_orders(shop: Shop, requests: DataFrame, now: datetime | st
         (F.col("quantity").isNull() | (F.col("quantity") <= 0), ERR_GENERIC, "invalid_quantity"),
         (F.col("amount") > _max_money(), ERR_OVERFLOW, "amount_overflow"),
     ])
-    verdicts = joined.withColumn("error_number", number).withColumn("reason", reason).drop("_ckey", "_key")
+    verdicts = cut_lineage(joined.withColumn("error_number", number).withColumn("reason", reason).drop("_ckey", "_key"))
     decided = _with_new_order_ids(verdicts, shop.shop_orders)
     priced = decided.select("request_id", "product_id", "quantity", "price", "amount")
     rows = _order_rows(decided, priced, now)
