@@ -184,6 +184,25 @@ def test_recommendation_rows_are_new_active_products(spark, small_dir):
     assert recs.join(inactive, "product_id").count() == 0
 
 
+@pytest.mark.parametrize("slack", [0, learning.CANDIDATE_SLACK])
+def test_recommendations_fill_k_whatever_a_customer_bought(spark, small_dir, monkeypatch, slack):
+    # With no slack every buyer needs the second, banded scoring pass.
+    monkeypatch.setattr(learning, "CANDIDATE_SLACK", slack)
+    shop = load_shop(spark, small_dir)
+    k = 8
+    got = {r.customer_id: r.n for r in learning.co_purchase_recommendations(shop, k=k)
+           .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    strength = learning.purchase_strength(shop)
+    active = shop.products.where("is_active").select("product_id")
+    candidates = strength.select("product_id").distinct().join(active, "product_id", "left_semi")
+    n_candidates = candidates.count()
+    bought = {r.customer_id: r.n for r in strength.join(active, "product_id", "left_semi")
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    customers = {r.customer_id for r in strength.select("customer_id").distinct().collect()}
+    want = {c: min(k, n_candidates - bought.get(c, 0)) for c in customers}
+    assert {c: got.get(c, 0) for c in customers} == want
+
+
 def test_payment_risk_scores_every_unpaid_order(spark, small_dir):
     shop = load_shop(spark, small_dir)
     risk = learning.payment_failure_risk(shop)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.model import Shop
 from tradeflow.operators.orders import numbered
-from tradeflow.session import checkpoint_root
+from tradeflow.session import checkpoint_root, cut_lineage
 
 # ---------------------------------------------------------------------------------------------
 # Recommendations
@@ -42,24 +42,50 @@ def fit_recommender(strength: DataFrame, rank: int = 16, max_iter: int = 10, reg
     return als.fit(ratings), users, items
 
 
+# Candidates scored per customer in the first pass, beyond the k wanted.
+CANDIDATE_SLACK = 20
+
+
+def _top_items(model, users: DataFrame | None, n: int) -> DataFrame:
+    """(_user, _item, score) for the ``n`` best items of every (or every listed) user."""
+    recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
+    return (recs.select(F.col("user").alias("_user"), F.explode("recommendations").alias("r"))
+            .select("_user", F.col("r.item").alias("_item"), F.col("r.rating").alias("score")))
+
+
 def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> DataFrame:
     """Top ``k`` active products per customer that the customer has not bought yet.
 
-    Scores come from an implicit ALS model over units bought per customer and product.  Spark
-    scores users against items block-wise; already-bought and inactive products are removed
-    with anti/semi joins before ranking, never per customer in Python.
+    Scores come from an implicit ALS model over units bought per customer and product; Spark
+    scores users against items block-wise.  A customer can lose at most (active products it
+    bought + inactive products in the model) of its best-scored items to the filters, so it
+    needs that many candidates plus ``k`` for an exact top ``k``.  One pass scores
+    ``k + CANDIDATE_SLACK`` items for everybody; customers needing more are scored again in
+    power-of-two bands of their need (at most log2(items) extra passes), so heavy buyers get a
+    complete list without raising the candidate count of all others.  Already-bought and
+    inactive products are then removed with anti/semi joins before ranking.
     """
-    strength = purchase_strength(shop)
+    strength = cut_lineage(purchase_strength(shop))
     model, users, items = fit_recommender(strength, seed=seed)
-    item_factors = (model.itemFactors.withColumnRenamed("id", "_item").withColumnRenamed("features", "_if")
-                    .join(items, "_item")
-                    .join(shop.products.where(F.col("is_active")).select("product_id"), "product_id", "left_semi"))
-    user_factors = (model.userFactors.withColumnRenamed("id", "_user").withColumnRenamed("features", "_uf")
-                    .join(users, "_user"))
-    recs = model.recommendForAllUsers(k + 20).select(F.col("user").alias("_user"), F.explode("recommendations").alias("r"))
-    scored = (recs.select("_user", F.col("r.item").alias("_item"), F.col("r.rating").alias("score"))
-              .join(user_factors.select("_user", "customer_id"), "_user")
-              .join(item_factors.select("_item", "product_id"), "_item")
+    active = shop.products.where(F.col("is_active")).select("product_id")
+    n_items = items.count()
+    n_inactive = items.join(active, "product_id", "left_anti").count()
+    first = min(k + CANDIDATE_SLACK, n_items)
+    bought = (strength.join(active, "product_id", "left_semi").groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("_bought")))
+    need = (users.join(bought, "customer_id", "left")
+            .withColumn("_need", F.least(F.lit(n_items), F.coalesce("_bought", F.lit(0)) + n_inactive + k))
+            .where(F.col("_need") > first)
+            .select(F.col("_user").alias("user"),
+                    F.least(F.lit(n_items), F.pow(F.lit(2), F.ceil(F.log2("_need")))).cast("int").alias("_band")))
+    need = cut_lineage(need)
+    candidates = _top_items(model, None, first).join(need.select(F.col("user").alias("_user")), "_user", "left_anti")
+    for (band,) in need.select("_band").distinct().orderBy("_band").collect():
+        subset = need.where(F.col("_band") == band).select("user")
+        candidates = candidates.unionByName(_top_items(model, subset, band))
+    item_ids = items.join(active, "product_id", "left_semi").select("_item", "product_id")
+    scored = (candidates.join(users, "_user")
+              .join(item_ids, "_item")
               .join(strength.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
