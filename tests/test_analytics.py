@@ -186,7 +186,7 @@ def test_recommendation_rows_are_new_active_products(spark, small_dir):
 
 @pytest.mark.parametrize("slack", [0, learning.CANDIDATE_SLACK])
 def test_recommendations_fill_k_whatever_a_customer_bought(spark, small_dir, monkeypatch, slack):
-    # With no slack every buyer needs the second, banded scoring pass.
+    # With no slack most buyers need more than one scoring round.
     monkeypatch.setattr(learning, "CANDIDATE_SLACK", slack)
     shop = load_shop(spark, small_dir)
     k = 8

@@ -57,38 +57,40 @@ def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> Data
     """Top ``k`` active products per customer that the customer has not bought yet.
 
     Scores come from an implicit ALS model over units bought per customer and product; Spark
-    scores users against items block-wise.  A customer can lose at most (active products it
-    bought + inactive products in the model) of its best-scored items to the filters, so it
-    needs that many candidates plus ``k`` for an exact top ``k``.  One pass scores
-    ``k + CANDIDATE_SLACK`` items for everybody; customers needing more are scored again in
-    power-of-two bands of their need (at most log2(items) extra passes), so heavy buyers get a
-    complete list without raising the candidate count of all others.  Already-bought and
-    inactive products are then removed with anti/semi joins before ranking.
+    scores users against items block-wise.  Already-bought and inactive products are removed
+    from each customer's best-scored candidates with anti/semi joins.  The first round scores
+    ``k + CANDIDATE_SLACK`` candidates for everybody; a customer left with fewer than ``k``
+    while unscored items remain is scored again with twice as many candidates, round after
+    round (at most log2(items) rounds), so every customer gets an exact top ``k`` without raising
+    the candidate count of all the others.
     """
     strength = cut_lineage(purchase_strength(shop))
     model, users, items = fit_recommender(strength, seed=seed)
     active = shop.products.where(F.col("is_active")).select("product_id")
-    n_items = items.count()
-    n_inactive = items.join(active, "product_id", "left_anti").count()
-    first = min(k + CANDIDATE_SLACK, n_items)
-    bought = (strength.join(active, "product_id", "left_semi").groupBy("customer_id")
-              .agg(F.count(F.lit(1)).alias("_bought")))
-    need = (users.join(bought, "customer_id", "left")
-            .withColumn("_need", F.least(F.lit(n_items), F.coalesce("_bought", F.lit(0)) + n_inactive + k))
-            .where(F.col("_need") > first)
-            .select(F.col("_user").alias("user"),
-                    F.least(F.lit(n_items), F.pow(F.lit(2), F.ceil(F.log2("_need")))).cast("int").alias("_band")))
-    need = cut_lineage(need)
-    candidates = _top_items(model, None, first).join(need.select(F.col("user").alias("_user")), "_user", "left_anti")
-    for (band,) in need.select("_band").distinct().orderBy("_band").collect():
-        subset = need.where(F.col("_band") == band).select("user")
-        candidates = candidates.unionByName(_top_items(model, subset, band))
     item_ids = items.join(active, "product_id", "left_semi").select("_item", "product_id")
-    scored = (candidates.join(users, "_user")
-              .join(item_ids, "_item")
-              .join(strength.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti"))
+    bought = strength.select("customer_id", "product_id")
+    n_items = items.count()
+    n = min(k + CANDIDATE_SLACK, n_items)
+    subset = None
+    kept = None
+    while True:
+        scored = cut_lineage(_top_items(model, subset, n).join(users, "_user").join(item_ids, "_item")
+                             .join(bought, ["customer_id", "product_id"], "left_anti"))
+        if n >= n_items:
+            kept = scored if kept is None else kept.unionByName(scored)
+            break
+        asked = users.select("_user") if subset is None else subset.select(F.col("user").alias("_user"))
+        found = scored.groupBy("_user").agg(F.count(F.lit(1)).alias("_found"))
+        short = cut_lineage(asked.join(found, "_user", "left").where(F.coalesce("_found", F.lit(0)) < k)
+                            .select("_user"))
+        complete = scored.join(short, "_user", "left_anti")
+        kept = complete if kept is None else kept.unionByName(complete)
+        if short.isEmpty():
+            break
+        subset = short.select(F.col("_user").alias("user"))
+        n = min(2 * n, n_items)
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("customer_id", "product_id", F.col("rank").cast("int").alias("rank"),
                     F.col("score").cast("double").alias("score")))
 
