@@ -127,6 +127,15 @@ def test_assign_ids_equals_global_numbering(spark):
     assert assign_ids(empty, F.lit(0).cast("bigint"), "new_id").count() == 0
 
 
+def test_assign_ids_with_clustered_keys_and_an_outlier(spark):
+    # Made-up ids: a dense run, a second run far away and one huge outlier.
+    ids = list(range(1, 3001)) + list(range(10**9, 10**9 + 500)) + [10**15]
+    df = spark.createDataFrame([(i,) for i in ids], "request_id bigint").repartition(7)
+    numbered = assign_ids(df, F.lit(0).cast("bigint"), "new_id", bucket_rows=100)
+    got = {r[0]: r[1] for r in numbered.collect()}
+    assert got == {rid: k for k, rid in enumerate(sorted(ids), start=1)}
+
+
 def test_seed_orders_draws_existing_rows(spark, small_dir):
     shop = load_shop(spark, small_dir)
     change = orders.seed_orders(shop, "2025-02-01 00:00:00", n=30, seed=42)

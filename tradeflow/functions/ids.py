@@ -2,10 +2,11 @@
 
 New rows get ids ``max(existing) + 1, +2, ...`` in the order of a unique sort column (normally
 ``request_id``), so child rows can reuse them.  A global ``row_number()`` would move every row
-to one task, and ``monotonically_increasing_id()`` depends on partitioning.  Instead the sort
-column is cut into value ranges ("buckets") of bounded width, each bucket is numbered with
-``row_number()`` in its own task, and each bucket is shifted by the running count of the buckets
-before it.  The result equals the global numbering and does not depend on how the input is split.
+to one task, and ``monotonically_increasing_id()`` alone depends on partitioning.  Instead the
+rows are range-partitioned on the sort column (Spark samples the boundaries, so partitions stay
+balanced however the keys are spread), sorted within each partition and counted there, and each
+partition is shifted by the running count of the partitions before it.  The result equals the
+global numbering and does not depend on how the input was split.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.session import cut_lineage
 
-# Target number of rows per bucket when sort keys are dense; a bucket is one window partition.
+# Target number of rows per key range; each range is numbered by one task.
 BUCKET_ROWS = 1 << 20
 
 
@@ -29,32 +30,33 @@ def assign_ids(rows: DataFrame, base: Column, id_col: str, order_by: str = "requ
     """Add ``id_col = base + rank of order_by`` (1-based) to every row.
 
     ``order_by`` must be unique among ``rows``.  The rows are materialised once (reliable
-    checkpoint), so the statistics pass and the numbering pass read the same stored rows instead
-    of recomputing the plan that produced them.  Buckets are ``floor((key - min) / width)`` with
-    the width chosen from the key range and row count so that dense keys give about
-    ``bucket_rows`` rows per bucket; the number of buckets is bounded by
-    ``count / bucket_rows + 1`` by construction, so the offsets table is small enough to
-    broadcast.
+    checkpoint) so the count and the numbering read the same stored rows.  They are then cut
+    into ``count / bucket_rows + 1`` key ranges, numbered within each range and stored again;
+    the per-range counts and the numbered rows both read that copy, and the table of range
+    offsets (one row per range) is what is broadcast.
     """
     rows = cut_lineage(rows)
-    key = F.col(order_by)
-    lo, hi, n = rows.agg(F.min(order_by), F.max(order_by), F.count(F.lit(1))).first()
+    n = rows.count()
     if not n:
         return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False))
-    width = max(1, -(-(hi - lo + 1) // max(1, -(-n // bucket_rows))))
-    bucketed = rows.withColumn("_bucket", F.floor((key - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per non-empty bucket: the running count of all rows in earlier buckets.
+    ranges = max(1, -(-n // bucket_rows))
+    # Within a partition the generated id is (partition index << 33) + position in the partition.
+    # Stored once, so the counts and the numbered rows see the same range of every row.
+    ranged = cut_lineage(rows.repartitionByRange(ranges, order_by).sortWithinPartitions(order_by)
+                         .withColumn("_ids_range", F.spark_partition_id().cast("bigint"))
+                         .withColumn("_ids_pos", F.monotonically_increasing_id()
+                                     - F.shiftleft(F.col("_ids_range"), 33)))
+    counts = ranged.groupBy("_ids_range").agg(F.count(F.lit(1)).alias("_ids_n"))
+    # One row per non-empty range: the running count of all rows in earlier ranges.
     offsets = counts.select(
-        "_bucket",
+        "_ids_range",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_ids_n").over(Window.orderBy("_ids_range").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
-        ).cast("bigint").alias("_offset"),
+        ).cast("bigint").alias("_ids_offset"),
     )
-    within = Window.partitionBy("_bucket").orderBy(key)
     return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (base + F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_bucket", "_offset")
+        ranged.join(F.broadcast(offsets), "_ids_range")
+        .withColumn(id_col, (base + F.col("_ids_offset") + F.col("_ids_pos") + 1).cast("bigint"))
+        .drop("_ids_range", "_ids_offset", "_ids_pos")
     )
