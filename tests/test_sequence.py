@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from tradeflow.functions.sequence import last_earlier
 
 
@@ -17,8 +19,9 @@ def brute_force(rows):
     return out
 
 
-def test_last_earlier_equals_a_scan_per_key(spark):
-    # Made-up feed: key "hot" holds most rows, so it spans several of the ranges.
+@pytest.mark.parametrize("range_rows", [50, 1 << 20])
+def test_last_earlier_equals_a_scan_per_key(spark, range_rows):
+    # Made-up feed: key "hot" holds most rows, so with small ranges it spans many of them.
     rng = random.Random(7)
     rows = []
     for order in rng.sample(range(1, 5000), 600):
@@ -28,5 +31,5 @@ def test_last_earlier_equals_a_scan_per_key(spark):
         rows.append((key, order, a, b))
     df = spark.createDataFrame(rows, "k string, o bigint, a string, b bigint").repartition(3)
     got = {r.o: (r.last_a, r.last_b)
-           for r in last_earlier(df, "k", "o", {"last_a": "a", "last_b": "b"}, ranges=6).collect()}
+           for r in last_earlier(df, "k", "o", {"last_a": "a", "last_b": "b"}, range_rows=range_rows).collect()}
     assert got == brute_force(rows)

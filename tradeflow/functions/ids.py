@@ -2,15 +2,16 @@
 
 New rows get ids ``max(existing) + 1, +2, ...`` in the order of a unique sort column (normally
 ``request_id``), so child rows can reuse them.  A global ``row_number()`` would move every row
-to one task, and ``monotonically_increasing_id()`` alone depends on partitioning.  Instead the
-rows are range-partitioned on the sort column (Spark samples the boundaries, so partitions stay
-balanced however the keys are spread), sorted within each partition and counted there, and each
-partition is shifted by the running count of the partitions before it.  The result equals the
-global numbering and does not depend on how the input was split.
+to one task, and ``monotonically_increasing_id()`` depends on partitioning.  Instead the sort
+column is cut into key ranges at approximate quantiles (so ranges hold about the same number of
+rows however the keys are spread), each range is numbered with ``row_number()`` in its own
+task, and each range is shifted by the running count of the ranges before it.  The result
+equals the global numbering and does not depend on how the input is split.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,23 +31,26 @@ def assign_ids(rows: DataFrame, base: Column, id_col: str, order_by: str = "requ
     """Add ``id_col = base + rank of order_by`` (1-based) to every row.
 
     ``order_by`` must be unique among ``rows``.  The rows are materialised once (reliable
-    checkpoint) so the count and the numbering read the same stored rows.  They are then cut
-    into ``count / bucket_rows + 1`` key ranges, numbered within each range and stored again;
-    the per-range counts and the numbered rows both read that copy, and the table of range
-    offsets (one row per range) is what is broadcast.
+    checkpoint) so the statistics and the numbering read the same stored rows.  With more
+    than ``bucket_rows`` rows, ``count / bucket_rows`` range boundaries come from one
+    approximate-quantile pass (a list of that many values, bounded by construction), and rows
+    are placed in ranges by binary search.  The offsets table (one row per range) is broadcast.
     """
     rows = cut_lineage(rows)
     n = rows.count()
     if not n:
         return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False))
-    ranges = max(1, -(-n // bucket_rows))
-    # Within a partition the generated id is (partition index << 33) + position in the partition.
-    # Stored once, so the counts and the numbered rows see the same range of every row.
-    ranged = cut_lineage(rows.repartitionByRange(ranges, order_by).sortWithinPartitions(order_by)
-                         .withColumn("_ids_range", F.spark_partition_id().cast("bigint"))
-                         .withColumn("_ids_pos", F.monotonically_increasing_id()
-                                     - F.shiftleft(F.col("_ids_range"), 33)))
-    counts = ranged.groupBy("_ids_range").agg(F.count(F.lit(1)).alias("_ids_n"))
+    ranges = -(-n // bucket_rows)
+    if ranges == 1:
+        bucketed = rows.withColumn("_ids_range", F.lit(0.0))
+    else:
+        probs = [i / ranges for i in range(1, ranges)]
+        accuracy = max(10_000, 10 * ranges)
+        bounds = sorted(set(rows.agg(F.percentile_approx(F.col(order_by).cast("double"), probs, accuracy)).first()[0]))
+        splitter = Bucketizer(splits=[float("-inf"), *bounds, float("inf")],
+                              inputCol="_ids_key", outputCol="_ids_range")
+        bucketed = splitter.transform(rows.withColumn("_ids_key", F.col(order_by).cast("double"))).drop("_ids_key")
+    counts = bucketed.groupBy("_ids_range").agg(F.count(F.lit(1)).alias("_ids_n"))
     # One row per non-empty range: the running count of all rows in earlier ranges.
     offsets = counts.select(
         "_ids_range",
@@ -55,8 +59,9 @@ def assign_ids(rows: DataFrame, base: Column, id_col: str, order_by: str = "requ
             F.lit(0),
         ).cast("bigint").alias("_ids_offset"),
     )
+    within = Window.partitionBy("_ids_range").orderBy(order_by)
     return (
-        ranged.join(F.broadcast(offsets), "_ids_range")
-        .withColumn(id_col, (base + F.col("_ids_offset") + F.col("_ids_pos") + 1).cast("bigint"))
-        .drop("_ids_range", "_ids_offset", "_ids_pos")
+        bucketed.join(F.broadcast(offsets), "_ids_range")
+        .withColumn(id_col, (base + F.col("_ids_offset") + F.row_number().over(within)).cast("bigint"))
+        .drop("_ids_range", "_ids_offset")
     )

@@ -3,39 +3,48 @@
 A feed applied one request at a time needs, for every request, the state its key was left in
 by the requests before it.  ``Window.partitionBy(key).orderBy(order)`` computes that, but moves
 every row of a key to one task, so a key holding a third of the feed becomes one huge task.
-Here the rows are range-partitioned on ``(key, order)``, which splits a hot key over many
-ranges (Spark samples the boundaries).  The running value is computed inside each range, and
-the value a range inherits from earlier ranges comes from a small table with one row per
+Here, once the input is larger than one range, the order column is cut into ranges at
+approximate quantiles, and each (key, range) is a window partition of bounded size.  The value a
+range inherits from earlier ranges of its key comes from a small table with one row per
 (key, range).
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.session import cut_lineage
+# Rows per range of the order column; an input of at most this many rows is one range.
+RANGE_ROWS = 1 << 20
 
 
 def last_earlier(df: DataFrame, key: str, order: str, values: dict[str, str],
-                 ranges: int | None = None) -> DataFrame:
+                 range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add, for each ``out: value`` pair, ``out`` = the last non-null ``value`` among rows with the
     same ``key`` and a smaller ``order`` (NULL when there is none).
 
-    ``key`` must be non-null and ``order`` unique within a key.  ``ranges`` defaults to the
-    session's shuffle partition count.
+    ``key`` must be non-null and ``order`` unique within a key.  The range boundaries are a
+    list of ``rows / range_rows`` values from one approximate-quantile pass, and a row's range
+    is a binary search over them, so every branch of the plan places a row in the same range.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Stored once, so every branch below sees the same range of every row.
-    ranged = cut_lineage(df.repartitionByRange(ranges, key, order)
-                         .withColumn("_le_range", F.spark_partition_id()))
+    n = df.count()
+    ranges = -(-n // range_rows)
+    if ranges <= 1:
+        before = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[F.last(v, ignorenulls=True).over(before).alias(out) for out, v in values.items()])
+
+    probs = [i / ranges for i in range(1, ranges)]
+    accuracy = max(10_000, 10 * ranges)
+    bounds = sorted(set(df.agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy)).first()[0]))
+    splitter = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_le_key", outputCol="_le_range")
+    ranged = splitter.transform(df.withColumn("_le_key", F.col(order).cast("double"))).drop("_le_key")
+
     before = Window.partitionBy(key, "_le_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.select("*", *[F.last(v, ignorenulls=True).over(before).alias(f"_le_in_{out}")
                                   for out, v in values.items()])
 
-    # Last non-null value of each range: the one with the greatest order among non-null rows.
+    # Last non-null value of each (key, range): the one with the greatest order among non-null rows.
     range_last = ranged.groupBy(key, "_le_range").agg(
         *[F.max(F.struct(F.when(F.col(v).isNotNull(), F.col(order)).alias("o"), F.col(v).alias("v")))["v"]
           .alias(f"_le_last_{out}") for out, v in values.items()])
