@@ -4,6 +4,7 @@ against an exact or brute-force computation, a reproducibility property or held-
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from collections import defaultdict
 
@@ -136,6 +137,36 @@ def test_assign_ids_with_clustered_keys_and_an_outlier(spark):
     assert got == {rid: k for k, rid in enumerate(sorted(ids), start=1)}
 
 
+def brute_force_pairs(baskets, min_orders):
+    per_order = defaultdict(set)
+    for order, product in baskets:
+        per_order[order].add(product)
+    counts = defaultdict(int)
+    for products in per_order.values():
+        for a in products:
+            for b in products:
+                if a < b:
+                    counts[(a, b)] += 1
+    return {pair: n for pair, n in counts.items() if n >= min_orders}
+
+
+@pytest.mark.parametrize("heavy_orders", [1, 2, 6])
+def test_pair_counts_with_heavy_orders_equal_brute_force(spark, heavy_orders):
+    # Made-up baskets: many small orders plus a few orders holding most products.
+    rng = random.Random(heavy_orders)
+    baskets = set()
+    for order in range(1, 400):
+        for product in rng.sample(range(1, 40), rng.randint(1, 5)):
+            baskets.add((order, product))
+    for order in range(1000, 1000 + heavy_orders):
+        for product in rng.sample(range(1, 60), 45):
+            baskets.add((order, product))
+    df = spark.createDataFrame(sorted(baskets), "order_id bigint, product_id bigint")
+    got = {(r.product_a, r.product_b): r.order_count
+           for r in sketches.pair_counts(df, min_orders=3, heavy_size=8).collect()}
+    assert got == brute_force_pairs(baskets, 3)
+
+
 def test_seed_orders_draws_existing_rows(spark, small_dir):
     shop = load_shop(spark, small_dir)
     change = orders.seed_orders(shop, "2025-02-01 00:00:00", n=30, seed=42)
