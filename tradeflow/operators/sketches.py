@@ -107,16 +107,16 @@ def pair_counts(baskets: DataFrame, min_orders: int, heavy_size: int = HEAVY_ORD
                 .where(F.col("_orders") >= min_orders).select("product_id"))
     kept = baskets.join(frequent, "product_id", "left_semi")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    n_heavy = sizes.where(F.col("_size") > heavy_size).count()
+    if n_heavy == 0:
+        return (_pairs_within(kept).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count"))
+                .where(F.col("order_count") >= min_orders))
+
     sized = cut_lineage(kept.join(sizes, "order_id"))
     light = sized.where(F.col("_size") <= heavy_size).select("order_id", "product_id")
     heavy = sized.where(F.col("_size") > heavy_size).select("order_id", "product_id")
-
     light_pairs = _pairs_within(light).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_light"))
     in_heavy = heavy.groupBy("product_id").agg(F.count(F.lit(1)).alias("_heavy_orders"))
-    n_heavy = heavy.select("order_id").distinct().count()
-    if n_heavy == 0:
-        return (light_pairs.where(F.col("_light") >= min_orders)
-                .select("product_a", "product_b", F.col("_light").alias("order_count")))
 
     # Pairs seen in a light order: add the heavy orders that hold both products, for the
     # pairs that could still reach the threshold.
