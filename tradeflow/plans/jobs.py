@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.model import Change
-from tradeflow.operators import audit, changes, derive, identity, learning, orders, reports, sketches
+from tradeflow.operators import audit, changes, derive, identity, learning, orders, reports, sketches, trends
 from tradeflow.plans import feeds, output, workflows
 from tradeflow.plans.output import new_database, write_table, write_tables
 from tradeflow.session import checkpoint_root, run_token
@@ -167,6 +167,22 @@ def namesake_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.namesake_customers(load_shop(spark, folder))
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.customer_lifetime_value(load_shop(spark, folder))
+
+
+def daily_order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.daily_order_status_counts(load_shop(spark, folder))
+
+
+def payment_option_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.payment_option_mix(load_shop(spark, folder))
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.stock_cover_days(load_shop(spark, folder))
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.table_row_counts(load_shop(spark, folder))
 
