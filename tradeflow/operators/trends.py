@@ -1,7 +1,7 @@
 """Reports for retention, order flow, payments and stock planning.
 
-Customer lifetime value, orders per day and status, the mix of payment options, and how many
-days the stock on hand lasts at the historical sales rate.  Each is a set of map-side-combined
+Customer lifetime value, sign-up cohort retention, orders per day and status, basket sizes, the
+mix of payment options, and how many days the stock on hand lasts at the historical sales rate.  Each is a set of map-side-combined
 aggregations joined on keys, so a hot customer, day or product costs no more than any other.
 """
 
@@ -118,3 +118,54 @@ def stock_cover_days(shop: Shop) -> DataFrame:
     return (shop.inventory.select("product_id", "stock_quantity").join(sold, "product_id", "left")
             .select("product_id", "stock_quantity", units.alias("units_sold"), days.alias("history_days"),
                     F.when(units > 0, (F.col("stock_quantity") * days) / units.cast("double")).alias("cover_days")))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', created_at) AS DATE) AS cohort_month FROM customers),
+     sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+     act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+             FROM shop_orders)
+SELECT c.cohort_month, a.order_month,
+       CAST(date_diff('month', c.cohort_month, a.order_month) AS INTEGER) AS months_since,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size, CAST(count(*) AS BIGINT) AS active_customers,
+       CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM c JOIN act a ON a.customer_id = c.customer_id JOIN sizes s ON s.cohort_month = c.cohort_month
+WHERE a.order_month >= c.cohort_month
+GROUP BY c.cohort_month, a.order_month, s.cohort_size
+"""
+
+
+def customer_cohort_retention(shop: Shop) -> DataFrame:
+    """Per sign-up month (cohort) and later order month: how many of the cohort's customers
+    ordered that month, and their share of the cohort.
+
+    Activity is reduced to distinct (customer, month) pairs before the join, so a customer
+    with many orders in a month counts once and never multiplies rows.
+    """
+    cohorts = shop.customers.select("customer_id", F.trunc(F.to_date("created_at"), "month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (shop.shop_orders.select("customer_id", F.trunc(F.to_date("order_date"), "month").alias("order_month"))
+              .distinct())
+    since = F.months_between("order_month", "cohort_month").cast("int")
+    return (cohorts.join(active, "customer_id")
+            .where(F.col("order_month") >= F.col("cohort_month"))
+            .groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("active_customers"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "order_month", since.alias("months_since"), "cohort_size", "active_customers",
+                    (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention")))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH s AS (SELECT o.order_id, count(DISTINCT i.product_id) AS n
+           FROM shop_orders o LEFT JOIN order_items i ON i.order_id = o.order_id GROUP BY o.order_id)
+SELECT CAST(n AS BIGINT) AS distinct_products, CAST(count(*) AS BIGINT) AS order_count FROM s GROUP BY 1
+"""
+
+
+def basket_size_distribution(shop: Shop) -> DataFrame:
+    """Number of orders per count of distinct products on their lines (0 for orders without lines)."""
+    per_order = (shop.order_items.select("order_id", "product_id").distinct()
+                 .groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")))
+    return (shop.shop_orders.select("order_id").join(per_order, "order_id", "left")
+            .groupBy(F.coalesce("_n", F.lit(0)).cast("bigint").alias("distinct_products"))
+            .agg(F.count(F.lit(1)).alias("order_count")))

@@ -183,6 +183,14 @@ def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
     return trends.stock_cover_days(load_shop(spark, folder))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.customer_cohort_retention(load_shop(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.basket_size_distribution(load_shop(spark, folder))
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.table_row_counts(load_shop(spark, folder))
 
