@@ -27,16 +27,19 @@ def next_id_base(existing: DataFrame, id_col: str) -> Column:
 
 
 def assign_ids(rows: DataFrame, base: Column, id_col: str, order_by: str = "request_id",
-               bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+               bucket_rows: int = BUCKET_ROWS, stored: bool = False) -> DataFrame:
     """Add ``id_col = base + rank of order_by`` (1-based) to every row.
 
-    ``order_by`` must be unique among ``rows``.  The rows are materialised once (reliable
-    checkpoint) so the statistics and the numbering read the same stored rows.  With more
+    ``order_by`` must be unique among ``rows``.  Unless the caller says the rows are already
+    ``stored`` (read from a checkpoint or table, through deterministic steps only), they are
+    materialised once (reliable checkpoint) so the statistics and the numbering read the same
+    stored rows.  With more
     than ``bucket_rows`` rows, ``count / bucket_rows`` range boundaries come from one
     approximate-quantile pass (a list of that many values, bounded by construction), and rows
     are placed in ranges by binary search.  The offsets table (one row per range) is broadcast.
     """
-    rows = cut_lineage(rows)
+    if not stored:
+        rows = cut_lineage(rows)
     n = rows.count()
     if not n:
         return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False))

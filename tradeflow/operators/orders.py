@@ -40,12 +40,15 @@ def _verdict(checks: list[tuple[Column, int, str]]) -> tuple[Column, Column]:
 
 
 def _with_new_order_ids(verdicts: DataFrame, shop_orders: DataFrame, base: Column | None = None) -> DataFrame:
-    """Give accepted requests order ids above ``base`` (default: the current maximum), in request_id order."""
+    """Give accepted requests order ids above ``base`` (default: the current maximum), in request_id order.
+
+    ``verdicts`` must be stored (checkpointed) rows; the accepted ones are numbered straight from them.
+    """
     accepted = verdicts.where(F.col("error_number").isNull())
     rejected = verdicts.where(F.col("error_number").isNotNull()).withColumn("new_order_id", F.lit(None).cast("bigint"))
     if base is None:
         base = next_id_base(shop_orders, "order_id")
-    numbered = assign_ids(accepted, base, "new_order_id")
+    numbered = assign_ids(accepted, base, "new_order_id", stored=True)
     return numbered.unionByName(rejected)
 
 
