@@ -117,9 +117,14 @@ def seed_shop(base: Shop, now: datetime | str, seed: int, database: str) -> Data
 
 
 def _materialised(change: Change) -> Change:
-    """Checkpoint the changed tables so the next step starts from stored rows, not a long plan."""
-    stored = {name: cut_lineage(change.shop.table(name)) for name in change.changed_tables}
-    return Change(change.shop.with_tables(**stored), cut_lineage(change.applied),
+    """Checkpoint a step's per-request outcome, which the summary and later steps read again.
+
+    The changed tables themselves stay plans: each step stores its own intermediate results
+    (new ids, verdicts, priced lines), so a table's plan is a scan, those stored rows and keyed
+    joins, and writing whole tables after every step would multiply the output written by the
+    number of steps.  They are written once, in the new version.
+    """
+    return Change(change.shop, cut_lineage(change.applied),
                   None if change.rejected is None else cut_lineage(change.rejected), change.changed_tables)
 
 
