@@ -6,6 +6,8 @@ import os
 import tempfile
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +121,27 @@ def test_hourly_stream_covers_every_paid_row(spark, small):
     got = run_in_two_phases(files, run)
     want = [tuple(map(normalise, r)) for r in duck(small).execute(HOURLY_SQL).fetchall()]
     assert same_rows([tuple(map(normalise, r)) for r in got.collect()], want)
+
+
+def test_hourly_stream_counts_rows_that_arrive_after_their_window_closed(spark, small):
+    # The payments are fed newest first, so every later file is far behind the watermark.
+    table = pq.read_table(os.path.join(small, "payments.parquet"))
+    table = table.take(pa.compute.sort_indices(table, sort_keys=[("paid_at", "descending")]))
+    out = tempfile.mkdtemp(prefix="stream-late-")
+    step = -(-table.num_rows // 4)
+    files = []
+    for i in range(4):
+        path = os.path.join(out, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        files.append(path)
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    stream = payments.HourlyStream(spark, root, "6 hours")
+
+    def run(src, drain):
+        return payments.hourly_paid_amount_stream(spark, src, root, max_files_per_trigger=1, drain=drain)
+
+    got = run_in_two_phases(files, run)
+    want = [tuple(map(normalise, r)) for r in duck(small).execute(HOURLY_SQL).fetchall()]
+    assert same_rows([tuple(map(normalise, r)) for r in got.collect()], want)
+    declared = stream.declared()
+    assert declared.count() == declared.select("window_start").distinct().count() == len(want)

@@ -2,10 +2,9 @@
 
 Paid sales per name is a stateful aggregation in update mode: each micro-batch emits the names
 whose totals changed, and the report is the latest committed total per name.  The hourly report
-is an event-time aggregation over tumbling one-hour windows of ``paid_at`` in append mode: a
-window is emitted once, when the watermark passes its end.  When a bounded replay ends, the
-windows the watermark has not passed yet are computed from the table itself and kept apart as
-still-open windows, so the final report covers every row.
+sums tumbling one-hour windows of ``paid_at`` per micro-batch and keeps the partial sums in a
+batch ledger; a window is declared final once, when the event-time watermark passes its end,
+and rows that arrive later still add to its total, so no row is ever dropped as late.
 """
 
 from __future__ import annotations
@@ -99,28 +98,81 @@ def hourly_paid_amounts(events: DataFrame) -> DataFrame:
                     "paid_amount", "payment_count"))
 
 
+PROGRESS = T.StructType([T.StructField("max_event_time", T.TimestampNTZType())])
+WINDOW_KEY = ["window_start", "window_end"]
+
+
+class HourlyStream:
+    """Per-window partial sums of each micro-batch, and the windows declared final, under ``root``.
+
+    Every micro-batch adds its own sums per window (late rows included) and moves the watermark
+    to ``newest paid_at - lateness``; windows whose end the watermark has passed are declared
+    final once, with their totals so far.  The report sums the partials of every committed
+    batch, so a row that arrives after its window was declared final is still counted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lateness: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.lateness = lateness
+        self.batches = BatchLedger(spark, f"{self.root}/batches")
+        self.drained = BatchLedger(spark, f"{self.root}/drained")
+
+    def totals(self) -> DataFrame:
+        """Every window with the sums of all committed partials."""
+        return (self.batches.read("partials", WINDOWS).groupBy(*WINDOW_KEY)
+                .agg(F.sum("paid_amount").cast(MONEY_SUM).alias("paid_amount"),
+                     F.sum("payment_count").alias("payment_count")))
+
+    def declared(self) -> DataFrame:
+        """Windows declared final so far (each once), including by a drain."""
+        return self.batches.read("final", WINDOWS).drop("batch_id").unionByName(
+            self.drained.read("final", WINDOWS).drop("batch_id"))
+
+    def _newly_final(self, totals: DataFrame, watermark) -> DataFrame:
+        ready = totals if watermark is None else totals.where(F.col("window_end") <= F.lit(watermark))
+        return ready.join(self.declared().select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` function: add the batch's sums and declare passed windows final, once."""
+        if self.batches.is_committed(batch_id):
+            return
+        events = paid_events(batch.select(*PAYMENTS.fieldNames()))
+        partials = hourly_paid_amounts(events)
+        last = self.batches.last_batch()
+        before = self.batches.read_batch("progress", PROGRESS, last).first()
+        newest = [t for t in (before and before[0], events.agg(F.max("paid_at")).first()[0]) if t is not None]
+        seen = max(newest, default=None)
+        watermark = None if seen is None else self.spark.sql(
+            f"SELECT TIMESTAMP_NTZ '{seen.isoformat(sep=' ')}' - INTERVAL {self.lateness}").first()[0]
+        totals = self.totals().unionByName(partials.select(*WINDOW_KEY, "paid_amount", "payment_count"))
+        merged = (totals.groupBy(*WINDOW_KEY).agg(F.sum("paid_amount").cast(MONEY_SUM).alias("paid_amount"),
+                                                  F.sum("payment_count").alias("payment_count")))
+        final = self._newly_final(merged, watermark) if watermark is not None else merged.where(F.lit(False))
+        progress = self.spark.createDataFrame([(seen,)], PROGRESS)
+        self.batches.commit(batch_id, {"partials": partials, "progress": progress, "final": final})
+
+    def drain(self) -> None:
+        """Declare every remaining window final: the input of a bounded replay is exhausted."""
+        last = self.batches.last_batch()
+        marker = -1 if last is None else last
+        if not self.drained.is_committed(marker):
+            self.drained.commit(marker, {"final": self._newly_final(self.totals(), None)})
+
+
 def hourly_paid_amount_stream(spark: SparkSession, source_path: str, root: str, lateness: str = "6 hours",
                               max_files_per_trigger: int | None = None, drain: bool = True) -> DataFrame:
-    """Money collected per hour of paid_at over the payment stream; returns every window.
+    """Money collected per hour of paid_at over the payment stream; returns every window's total.
 
-    Windows are emitted once final (watermark ``lateness`` behind the newest paid_at).  With
-    ``drain``, windows still open when the available input is exhausted are computed from the
-    source and stored as open windows beside the final ones.
+    Windows are declared final once the watermark (``lateness`` behind the newest paid_at seen)
+    passes their end; no row is dropped as late, since the totals sum every batch's partials.
+    With ``drain``, the windows still open when the available input is exhausted are declared
+    final too.  Resumable with the same ``root``.
     """
-    root = root.rstrip("/")
-    ledger = BatchLedger(spark, f"{root}/batches")
-    open_windows = BatchLedger(spark, f"{root}/open")
-    events = paid_events(_reader(spark, max_files_per_trigger).parquet(source_path)).withWatermark("event_time", lateness)
-    _run(hourly_paid_amounts(events), "append", ledger, f"{root}/checkpoint")
-    final = ledger.read("rows", WINDOWS).drop("batch_id")
-    if not drain:
-        return final
-    last = ledger.last_batch()
-    marker = -1 if last is None else last
-    if not open_windows.is_committed(marker):
-        closed_until = final.agg(F.max("window_end")).first()[0]
-        rows = spark.read.schema(PAYMENTS).parquet(source_path)
-        if closed_until is not None:
-            rows = rows.where(F.col("paid_at") >= F.lit(closed_until))
-        open_windows.commit(marker, {"rows": hourly_paid_amounts(paid_events(rows))})
-    return final.unionByName(open_windows.read_batch("rows", WINDOWS, marker))
+    job = HourlyStream(spark, root, lateness)
+    query = (_reader(spark, max_files_per_trigger).parquet(source_path).writeStream.foreachBatch(job.process)
+             .option("checkpointLocation", f"{job.root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if drain:
+        job.drain()
+    return job.totals()
