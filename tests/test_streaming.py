@@ -6,8 +6,7 @@ import os
 import tempfile
 from datetime import datetime
 
-import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -126,7 +125,7 @@ def test_hourly_stream_covers_every_paid_row(spark, small):
 def test_hourly_stream_counts_rows_that_arrive_after_their_window_closed(spark, small):
     # The payments are fed newest first, so every later file is far behind the watermark.
     table = pq.read_table(os.path.join(small, "payments.parquet"))
-    table = table.take(pa.compute.sort_indices(table, sort_keys=[("paid_at", "descending")]))
+    table = table.take(pc.sort_indices(table, sort_keys=[("paid_at", "descending")]))
     out = tempfile.mkdtemp(prefix="stream-late-")
     step = -(-table.num_rows // 4)
     files = []
