@@ -1,7 +1,8 @@
 """Reports for retention, order flow, payments and stock planning.
 
 Customer lifetime value, sign-up cohort retention, orders per day and status, basket sizes, the
-mix of payment options, and how many days the stock on hand lasts at the historical sales rate.  Each is a set of map-side-combined
+mix of payment options, category revenue per month, and how many days the stock on hand lasts at
+the historical sales rate.  Each is a set of map-side-combined
 aggregations joined on keys, so a hot customer, day or product costs no more than any other.
 """
 
@@ -169,3 +170,37 @@ def basket_size_distribution(shop: Shop) -> DataFrame:
     return (shop.shop_orders.select("order_id").join(per_order, "order_id", "left")
             .groupBy(F.coalesce("_n", F.lit(0)).cast("bigint").alias("distinct_products"))
             .agg(F.count(F.lit(1)).alias("order_count")))
+
+
+CATEGORY_REVENUE_TREND_SQL = """
+WITH links AS (SELECT DISTINCT product_id, category_id FROM product_categories),
+     m AS (SELECT l.category_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+                  sum(i.line_total) AS revenue
+           FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+           JOIN links l ON l.product_id = i.product_id
+           GROUP BY 1, 2)
+SELECT m.category_id, c.name AS category_name, m.month, CAST(m.revenue AS DECIMAL(20,2)) AS revenue,
+       CAST(m.revenue - p.revenue AS DECIMAL(20,2)) AS change_from_previous_month
+FROM m JOIN categories c ON c.category_id = m.category_id
+LEFT JOIN m p ON p.category_id = m.category_id AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+
+def category_revenue_trend(shop: Shop) -> DataFrame:
+    """Revenue of lines of known orders per category and calendar month of order_date, with the
+    change against the calendar month before (NULL when the category sold nothing that month).
+
+    A product linked to a category twice counts once.  The month before is found with an
+    equi-join on (category, month), not a window over the category's months.
+    """
+    links = shop.product_categories.select("product_id", "category_id").distinct()
+    lines = (shop.order_items.select("order_id", "product_id", "line_total")
+             .join(shop.shop_orders.select("order_id", F.trunc(F.to_date("order_date"), "month").alias("month")),
+                   "order_id"))
+    monthly = (lines.join(links, "product_id")
+               .groupBy("category_id", "month").agg(F.sum("line_total").alias("revenue")))
+    before = monthly.select("category_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("_prev"))
+    return (monthly.join(before, ["category_id", "month"], "left")
+            .join(shop.categories.select("category_id", F.col("name").alias("category_name")), "category_id")
+            .select("category_id", "category_name", "month", F.col("revenue").cast(MONEY_SUM).alias("revenue"),
+                    (F.col("revenue") - F.col("_prev")).cast(MONEY_SUM).alias("change_from_previous_month")))

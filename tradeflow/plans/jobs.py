@@ -191,6 +191,10 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return trends.basket_size_distribution(load_shop(spark, folder))
 
 
+def category_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.category_revenue_trend(load_shop(spark, folder))
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.table_row_counts(load_shop(spark, folder))
 
