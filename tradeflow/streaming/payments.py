@@ -129,6 +129,11 @@ class HourlyStream:
         return self.batches.read("final", WINDOWS).drop("batch_id").unionByName(
             self.drained.read("final", WINDOWS).drop("batch_id"))
 
+    def _behind(self, moment):
+        """``moment`` minus the allowed lateness."""
+        stamp = moment.isoformat(sep=" ")
+        return self.spark.sql(f"SELECT TIMESTAMP_NTZ '{stamp}' - INTERVAL {self.lateness}").first()[0]
+
     def _newly_final(self, totals: DataFrame, watermark) -> DataFrame:
         ready = totals if watermark is None else totals.where(F.col("window_end") <= F.lit(watermark))
         return ready.join(self.declared().select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
@@ -141,14 +146,23 @@ class HourlyStream:
         partials = hourly_paid_amounts(events)
         last = self.batches.last_batch()
         before = self.batches.read_batch("progress", PROGRESS, last).first()
-        newest = [t for t in (before and before[0], events.agg(F.max("paid_at")).first()[0]) if t is not None]
+        seen_before = None if before is None else before[0]
+        newest = [t for t in (seen_before, events.agg(F.max("paid_at")).first()[0]) if t is not None]
         seen = max(newest, default=None)
-        watermark = None if seen is None else self.spark.sql(
-            f"SELECT TIMESTAMP_NTZ '{seen.isoformat(sep=' ')}' - INTERVAL {self.lateness}").first()[0]
-        totals = self.totals().unionByName(partials.select(*WINDOW_KEY, "paid_amount", "payment_count"))
-        merged = (totals.groupBy(*WINDOW_KEY).agg(F.sum("paid_amount").cast(MONEY_SUM).alias("paid_amount"),
-                                                  F.sum("payment_count").alias("payment_count")))
-        final = self._newly_final(merged, watermark) if watermark is not None else merged.where(F.lit(False))
+        if seen is None:
+            final = partials.where(F.lit(False))
+        else:
+            watermark = self._behind(seen)
+            # Windows that ended by the previous watermark were declared then; earlier partials
+            # are only needed for the windows this batch's watermark passes.
+            earlier = self.batches.read("partials", WINDOWS).drop("batch_id").where(
+                F.col("window_end") <= F.lit(watermark))
+            if seen_before is not None:
+                earlier = earlier.where(F.col("window_end") > F.lit(self._behind(seen_before)))
+            merged = (earlier.unionByName(partials.where(F.col("window_end") <= F.lit(watermark)))
+                      .groupBy(*WINDOW_KEY).agg(F.sum("paid_amount").cast(MONEY_SUM).alias("paid_amount"),
+                                                F.sum("payment_count").alias("payment_count")))
+            final = self._newly_final(merged, watermark)
         progress = self.spark.createDataFrame([(seen,)], PROGRESS)
         self.batches.commit(batch_id, {"partials": partials, "progress": progress, "final": final})
 
