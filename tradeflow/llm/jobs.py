@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm import language, packing, quality, simhash, token_files
+from tradeflow.llm import language, packing, quality, simhash, token_files, toxicity
 from tradeflow.session import checkpoint_root
 
 
@@ -64,3 +64,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", (remainder(3) == 1).alias("held_out"),
                         language.language(spark, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a third of the labels is held out of training."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.train_toxicity(docs, table(spark, folder, "labels").where(remainder(3) != 1))
+    scored = docs.select("doc_id", (remainder(3) == 1).alias("held_out"),
+                         toxicity.toxicity(spark, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
