@@ -95,6 +95,14 @@ def words_in(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return begins, ends, np.searchsorted(starts, begins, side="right") - 1
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; by sorting, which large arrays take far less time for."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    return values[first]
+
+
 def text_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's Unicode code points end to end, and where each row starts."""
     data, ends = text_bytes(column)

@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm import language, packing, quality, simhash, token_files, toxicity
+from tradeflow.llm import (decontaminate, language, packing, parsing, quality, reputation, simhash, token_files,
+                           toxicity)
+from tradeflow.llm.reputation import Rule
 from tradeflow.session import checkpoint_root
 
 
@@ -73,3 +75,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", (remainder(3) == 1).alias("held_out"),
                          toxicity.toxicity(spark, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+URL_RULES = [Rule(True, "org", "/"), Rule(False, "example.org", "/es/"), Rule(False, "example.org", "/en/1"),
+             Rule(True, "com", "/fr/"), Rule(False, "com", "/de/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the reputation of its host."""
+    return reputation.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint beside that of an edited copy, which should stay near."""
+    return parsing.edited_fingerprints(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages: one row for each document and passage."""
+    found = decontaminate.passages_in(spark, table(spark, folder, "benchmark"))
+    return table(spark, folder, "documents").select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.arrays import lower_ascii, parts, span_hashes, text_bytes, words_in
+from tradeflow.llm.arrays import distinct, lower_ascii, parts, span_hashes, text_bytes, words_in
 from tradeflow.llm.quality import BoostedTrees
 
 ROWS_PER_LABEL = 2_000
@@ -105,7 +105,7 @@ def toxic_windows(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, list[byt
     ``toxic`` marks the texts.  A text counts once for each distinct word.  A stem's rate must be
     ``LEAST_RATIO`` times the ordinary one and its evidence ``LEAST_SHARE`` of the strongest stem's.
     """
-    pairs = np.unique(words.of_word.astype(np.int64) * words.rows + words.row)
+    pairs = distinct(words.of_word.astype(np.int64) * words.rows + words.row)
     window, bad = pairs // words.rows, toxic[pairs % words.rows]
     in_toxic = np.bincount(window[bad], minlength=len(words.windows))
     in_all = np.bincount(window, minlength=len(words.windows))
