@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm import (decontaminate, language, packing, parsing, quality, reputation, simhash, token_files,
+from tradeflow.llm import (decontaminate, language, mixing, packing, parsing, quality, reputation, simhash, token_files,
                            toxicity)
 from tradeflow.llm.reputation import Rule
 from tradeflow.session import checkpoint_root
@@ -95,3 +95,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark passages: one row for each document and passage."""
     found = decontaminate.passages_in(spark, table(spark, folder, "benchmark"))
     return table(spark, folder, "documents").select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability by two models; a tenth of the documents is held out."""
+    docs = table(spark, folder, "documents")
+    scored = mixing.score(docs, *mixing.fit(docs.where(remainder(10) != 0)))
+    return scored.withColumn("held_out", remainder(10) == 0)

@@ -93,3 +93,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     of_bits = groups.join(smallest, "component").select("bits", "component_id")
     return marked.join(of_bits, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that with the smallest doc_id.
+
+    Of repeated rows with that doc_id one stays.  Rows with a null doc_id cannot be told apart and
+    all stay.
+    """
+    groups = near_duplicates(docs, shingle, distance).where("doc_id = component_id")
+    kept = groups.select("doc_id", F.lit(True).alias("__kept")).distinct()
+    # The join has sorted the rows by doc_id, so numbering them moves nothing again.
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    found = docs.join(kept, "doc_id", "left").withColumn("__copy", copy)
+    return found.where("doc_id IS NULL OR (__kept AND __copy = 1)").select(*docs.columns)
