@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tradeflow.llm import decontaminate, parsing, reputation
@@ -76,18 +77,20 @@ def test_edited_texts_and_likeness(spark, odd_docs):
 
 def test_next_text_across_many_ranges(spark):
     docs = spark.range(0, 3000, 3).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
-    rows = parsing.with_next(docs.repartition(7, "text"), rows=50).collect()
+
+    def next_texts(texts):
+        return [pa.array(texts[:-1]), pa.array(texts[1:])]
+
+    rows = parsing.with_next(docs.repartition(7, "text"), next_texts, "text string, next string", rows=50).collect()
     assert {(r.text, r.next) for r in rows} == {(str(i), str((i + 3) % 3000)) for i in range(0, 3000, 3)}
     assert len(rows) == 1000
 
 
-def test_shared_passages_have_like_fingerprints(spark):
+def test_shared_passages_have_like_fingerprints():
     draw = random.Random(4)
     text, other = made_up_text(draw, 600), made_up_text(draw, 600)
-    rows = [(text, text), (text, "pre" + text), (text, other), (text, text[:2000] + other[:800])]
-    pairs = spark.createDataFrame(rows, "a string, b string").select(
-        parsing.likeness(parsing.fingerprint("a"), parsing.fingerprint("b")).alias("x"))
-    same, moved, apart, partly = [r.x for r in pairs.collect()]
+    own, *others = parsing.sketches(pa.array([text, text, "pre" + text, other, text[:2000] + other[:800]]))
+    same, moved, apart, partly = [parsing.likeness(own[None], o[None])[0] for o in others]
     assert same == 1 and moved > 0.9 and apart < 0.1 and 0.2 < partly < 0.9
 
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,6 +133,15 @@ def bit_slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return slots.astype(np.int64), byte[:, None] >> shift & 1
 
 
+def pressed(array: np.ndarray) -> tuple[bytes, str]:
+    """An array as it is sent to executors: mostly zeros at first, so compressed."""
+    return zstandard.compress(array.tobytes(), 1), array.dtype.str
+
+
+def unpressed(held: tuple[bytes, str]) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(held[0]), held[1])
+
+
 @dataclass
 class Mixer:
     """Zeros and ones per slot, the gates' weights, and the refining table."""
@@ -140,6 +150,12 @@ class Mixer:
     weights: np.ndarray = field(default_factory=lambda: np.full((24 * (ORDERS + 1), ORDERS), 1.2 / ORDERS))
     refined: np.ndarray = field(default_factory=lambda: np.zeros((8 * STEPS, 2)))
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"counts": pressed(self.counts)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state | {"counts": unpressed(state["counts"]).reshape(-1, 2)})
+
     def inputs(self, keys: np.ndarray, left_out: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Stretched predictions, gates and bits; ``left_out`` is taken from the counts of each bit."""
         slots, bits = bit_slots(keys)
@@ -208,10 +224,12 @@ class LanguageScorer:
         self.cached = np.zeros(1 << CACHE_BITS, np.uint64), np.zeros(1 << CACHE_BITS)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "cached"}
+        words = {"word_key": pressed(self.word_key), "word_value": pressed(self.word_value)}
+        return {k: v for k, v in self.__dict__.items() if k != "cached"} | words
 
     def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
+        words = {k: unpressed(state[k]) for k in ("word_key", "word_value")}
+        self.__dict__.update(state | words)
         self.__post_init__()
 
     def bytes_scores(self, keys: np.ndarray) -> np.ndarray:
@@ -255,6 +273,7 @@ def fit(docs: DataFrame) -> tuple[LanguageScorer, DataFrame]:
 
         held_mixer = docs.sparkSession.sparkContext.broadcast(mixer)
         rows = grams.repartition(TRAINERS, "key").mapInArrow(run, "found array<double>").toArrow()
+        held_mixer.destroy()
         return [np.array(r) for r in rows["found"].to_pylist()]
 
     def weights(own: Mixer, keys: np.ndarray, times: np.ndarray) -> np.ndarray:

@@ -7,13 +7,15 @@ Texts that share a passage therefore share the names inside it, wherever the pas
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tradeflow.llm.arrays import mix, parts, span_hashes, text_points
+from tradeflow.llm.arrays import BATCH_BYTES, bounded, mix, span_hashes, text_points
 
 LEVELS = 3
 SLOTS = 64
@@ -87,24 +89,29 @@ def sketches(texts: pa.Array, levels: int = LEVELS) -> np.ndarray:
     return found.reshape(len(texts), SLOTS)
 
 
-@F.arrow_udf(T.BinaryType())
-def fingerprint(texts: pa.Array) -> pa.Array:
-    """The fingerprint of each text; equal texts have equal ones, a null text that of an empty one."""
-    texts = texts.fill_null("")
-    return pa.array([row.tobytes() for part in parts(texts) for row in sketches(texts.slice(*part))], pa.binary())
+def likeness(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The share of phrases that two sketches have in common, from 0 to 1; 1 for two empty texts."""
+    used = (some != EMPTY) | (others != EMPTY)
+    same = ((some == others) & used).sum(1)
+    return np.where(used.any(1), same / np.maximum(used.sum(1), 1), 1.0)
+
 
+def describe(texts: list[str]) -> list[pa.Array]:
+    """The columns of :func:`edited_fingerprints` for all texts but the last, each with the one after it."""
+    sizes = [len(t) for t in texts[:-1]]
+    edited = [t[:n - n // 4] + after[:n // 4] for t, after, n in zip(texts, texts[1:], sizes, strict=False)]
+    own, other = sketches(pa.array(texts, pa.string())), sketches(pa.array(edited, pa.string()))
+    return [pa.array(sizes, pa.int64()), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
+            pa.array([row.tobytes().hex() for row in own[:-1]], pa.string()),
+            pa.array([row.tobytes().hex() for row in other], pa.string()),
+            pa.array(likeness(own[:-1], other)), pa.array(likeness(own[:-1], own[1:]))]
 
-@F.arrow_udf(T.DoubleType())
-def likeness(some: pa.Array, others: pa.Array) -> pa.Array:
-    """The share of phrases that two fingerprints have in common, from 0 to 1; 1 for two empty texts."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), ">u2").reshape(-1, SLOTS) for x in (some, others))
-    used = (a != EMPTY) | (b != EMPTY)
-    same = ((a == b) & used).sum(1)
-    return pa.array(np.where(used.any(1), same / np.maximum(used.sum(1), 1), 1.0))
 
+def with_next(docs: DataFrame, work: Callable[[list[str]], list[pa.Array]], columns: str,
+              rows: int = ROWS_PER_RANGE) -> DataFrame:
+    """Apply ``work`` to texts in order of doc_id, each with the next one; the last is next to the first.
 
-def with_next(docs: DataFrame, rows: int = ROWS_PER_RANGE) -> DataFrame:
-    """Give every row the text of the next one by doc_id, as ``next``; the last gets the first's.
+    ``work`` gets some texts that follow each other and returns ``columns`` for all but the last.
 
     The ids are cut into ranges of about ``rows``; each range also receives the first row of the
     range after it, so a single shuffle of the texts is enough and no task sees more than its ranges.
@@ -133,17 +140,16 @@ def with_next(docs: DataFrame, rows: int = ROWS_PER_RANGE) -> DataFrame:
         at = np.minimum(np.searchsorted(heads, keys), len(heads) - 1)
         return pa.array(ranges_before[at].astype(np.int32), mask=heads[at] != keys)
 
-    def pair(batches):
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
-            table = batch if held is None else pa.concat_batches([held, batch])
-            n = table.num_rows - 1
-            if n > 0:
-                now, then = table.slice(0, n), table.slice(1)
+        for batch in bounded(batches, most=BATCH_BYTES // 4):
+            both = batch if held is None else pa.concat_batches([held, batch])
+            n = both.num_rows - 1
+            if n:
                 found = pa.RecordBatch.from_arrays(
-                    [now.column("doc_id"), now.column("text"), then.column("text")], ["doc_id", "text", "next"])
-                yield found.filter(pa.array(~now.column("copy").to_numpy(zero_copy_only=False)))
-            held = table.slice(n)
+                    [both.column("doc_id").slice(0, n), *work(both.column("text").to_pylist())], names)
+                yield found.filter(pa.array(~both.column("copy").to_numpy(zero_copy_only=False)[:n]))
+            held = both.slice(n)
 
     placed = keyed.select("*", range_of("key").alias("range"), also_in("key").alias("also"))
     placed = placed.select("doc_id", "text", "key", F.explode(F.array_compact(F.array(
@@ -151,8 +157,9 @@ def with_next(docs: DataFrame, rows: int = ROWS_PER_RANGE) -> DataFrame:
         F.when(F.col("also").isNotNull(), F.struct(F.col("also").alias("range"), F.lit(True).alias("copy")))))).alias("to"))
     placed = placed.select("doc_id", "text", "key", "to.range", "to.copy")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
     return placed.repartition("range").sortWithinPartitions("range", "copy", "key", "text").mapInArrow(
-        pair, f"doc_id {kind}, text string, next string")
+        pair, f"doc_id {kind}, {columns}")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -163,12 +170,5 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     is an empty one.  Rows with a null doc_id come first, and rows with one doc_id follow each other
     by text.  Other columns are ignored; an empty table gives no rows.
     """
-    length = F.length("text")
-    moved = F.floor(length / 4).cast("int")
-    pairs = with_next(docs).select("doc_id", "text", length.cast("long").alias("n_chars"), "next", F.concat(
-        F.substring("text", F.lit(1), length - moved), F.substring("next", F.lit(1), moved)).alias("edited"))
-    marked = pairs.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                          fingerprint("text").alias("a"), fingerprint("edited").alias("b"), fingerprint("next").alias("c"))
-    return marked.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("a")).alias("fingerprint"),
-                         F.lower(F.hex("b")).alias("edited_fingerprint"),
-                         likeness("a", "b").alias("near_edited"), likeness("a", "c").alias("near_next"))
+    return with_next(docs, describe, "n_chars long, edited_sha256 string, fingerprint string, "
+                     "edited_fingerprint string, near_edited double, near_next double")
