@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_500_000
+# ASCII punctuation that the tokenizer always cuts off the letters before it.
+CLOSING = ".,;:!?|#$%&*"
 
 
 class WordEncoder:
@@ -37,12 +40,9 @@ class WordEncoder:
         self.starts = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 18, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _store(self, words: list[str], lengths: np.ndarray, flat: np.ndarray) -> None:
         first = len(self.slots)
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ends = self.starts[first] + np.cumsum(lengths)
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
         while first + len(words) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         while ends[-1] > len(self.ids):
@@ -51,6 +51,32 @@ class WordEncoder:
         self.starts[first + 1:first + 1 + len(words)] = ends
         self.slots.update(zip(words, range(first, first + len(words)), strict=True))
 
+    def _ids_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stored ids of these slots end to end, and how many each has."""
+        begins = self.starts[places]
+        lengths = self.starts[places + 1] - begins
+        ends = np.cumsum(lengths)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + lengths, lengths)], lengths
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; letters with punctuation after them are put together from both parts."""
+        whole, joined, halves = [], [], []
+        for word in words:
+            core = word.rstrip(CLOSING)
+            if core.isalpha() and (len(core) < len(word) or core.isascii() and not core.islower()):
+                joined.append(word)
+                halves += (core.lower() if core.isascii() else core, word[len(core):])
+            else:
+                whole.append(word)
+        if new := [w for w in dict.fromkeys([*whole, *halves]) if w not in self.slots]:
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            self._store(new, lengths, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum())))
+        if joined := [(w, i) for i, w in enumerate(joined) if w not in self.slots]:
+            places = np.fromiter((self.slots[h] for _, i in joined for h in halves[2 * i:2 * i + 2]), np.int64, 2 * len(joined))
+            flat, lengths = self._ids_of(places)
+            self._store([w for w, _ in joined], lengths.reshape(-1, 2).sum(1), flat)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text's ids start (one more entry than texts).
 
@@ -66,12 +92,10 @@ class WordEncoder:
         if new := [w for w in distinct if w not in self.slots]:
             self._learn(new)
         known = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
-        begins = self.starts[known][codes]
-        lengths = (self.starts[known + 1] - self.starts[known])[codes]
+        flat, lengths = self._ids_of(known[codes])
         ends = np.zeros(len(codes) + 1, np.int64)
         np.cumsum(lengths, out=ends[1:])
-        places = np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)
-        return self.ids[places], ends[bounds - bounds[0]]
+        return flat, ends[bounds - bounds[0]]
 
 
 @lru_cache(maxsize=2)
