@@ -54,21 +54,36 @@ def run_in_two_phases(files, run):
     return run(src, True)
 
 
-def test_streaming_checkout_matches_batch_checkout(spark, small):
-    shop = load_shop(spark, small)
-    _, files = split_table(small, "checkout_lines", 6)
-    root = tempfile.mkdtemp(prefix="stream-root-")
+def test_split_baskets_match_the_batch_checkout_and_keep_their_order_ids(spark, odd_dir):
+    """Lines dealt over three files at random, so that most baskets are decided more than once."""
+    shop = load_shop(spark, odd_dir)
+    table = pq.read_table(os.path.join(odd_dir, "checkout_lines.parquet"))
+    files, out = [], tempfile.mkdtemp(prefix="stream-lines-")
+    for i in range(3):
+        files.append(os.path.join(out, f"part-{i}.parquet"))
+        pq.write_table(table.take([r for r in range(table.num_rows) if r * 7919 % 3 == i]), files[-1])
+    root, runs = tempfile.mkdtemp(prefix="stream-root-"), []
 
-    def run(src, drain):
-        return checkout.streaming_checkout(spark, shop, src, root, NOW, max_files_per_trigger=1, drain=drain)
-
-    got = run_in_two_phases(files, run).collect()
-    want = orders.place_orders(shop, load_feed(spark, small, "checkout_lines"), NOW).applied.collect()
-    assert sorted(map(outcome, got)) == sorted(map(outcome, want))
-    ids = [r["new_order_id"] for r in got if r["new_order_id"] is not None]
-    start = shop.shop_orders.agg(F.max("order_id")).first()[0]
-    assert len(ids) == len(set(ids)) and min(ids) > start
-    assert len(got) == len({r["request_id"] for r in got})
+    def run(src, _final):
+        runs.append({r["request_id"]: r for r in checkout.streaming_checkout(
+            spark, shop, src, root, NOW, max_files_per_trigger=1).collect()})
+
+    run_in_two_phases(files, run)
+    first, last = runs
+    lines = load_feed(spark, odd_dir, "checkout_lines")
+    want = orders.place_orders(shop, lines, NOW)
+    assert sorted(map(outcome, last.values()), key=str) == sorted(map(outcome, want.applied.collect()), key=str)
+    ids = [r["new_order_id"] for r in last.values() if r["new_order_id"] is not None]
+    assert len(ids) == len(set(ids)) and min(ids) > shop.shop_orders.agg(F.max("order_id")).first()[0]
+    both = [i for i in first if first[i]["new_order_id"] and last[i]["new_order_id"]]
+    assert both and all(first[i]["new_order_id"] == last[i]["new_order_id"] for i in both)
+
+    job = checkout.CheckoutStream(spark, shop, root, NOW)
+    for name in ("shop_orders", "order_items", "payments"):
+        added = want.shop.table(name).count() - shop.table(name).count()
+        assert job.new_rows(name).count() == added > 0
+    headers = {r["order_id"]: r["total_amount"] for r in job.new_rows("shop_orders").collect()}
+    assert headers == {r["new_order_id"]: r["total_amount"] for r in last.values() if r["new_order_id"]}
 
 
 def test_streaming_status_updates_match_batch(spark, small):

@@ -138,27 +138,15 @@ JOIN categories c ON c.name = r.category_name
 """
 
 
-def category_rules(spark: SparkSession, rules=None) -> DataFrame:
-    return spark.createDataFrame(rules if rules is not None else DEFAULT_CATEGORY_RULES, CATEGORY_RULES_SCHEMA)
-
-
-# A rules table passed in is broadcast only up to this many rows; the default rules are seven.
-MAX_BROADCAST_RULES = 10_000
-
-
-def categorize_products(products: DataFrame, categories: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+def categorize_products(products: DataFrame, categories: DataFrame, rules: list[tuple] = DEFAULT_CATEGORY_RULES) -> DataFrame:
     """Distinct (product_id, category_id) links from name and status rules.
 
-    The rules table is a handful of literal rows, so it is broadcast (after a row-count check
-    when the caller supplies one) and the rule test runs as a nested-loop join that scans
-    products once.  Category names resolve by exact name with an equi-join whose strategy the
-    adaptive planner picks from the measured size of categories; a rule whose category does
-    not exist adds nothing.
+    The rules are written in code, so their number is known and they are broadcast; the rule test
+    runs as a nested-loop join that scans products once.  Category names resolve by exact name with
+    an equi-join whose strategy the adaptive planner picks from the measured size of categories; a
+    rule whose category does not exist adds nothing.
     """
-    if rules is None:
-        rules = category_rules(products.sparkSession)
-    elif rules.count() > MAX_BROADCAST_RULES:
-        raise ValueError(f"at most {MAX_BROADCAST_RULES} category rules are supported")
+    rules = products.sparkSession.createDataFrame(rules, CATEGORY_RULES_SCHEMA)
     r = F.broadcast(rules.select(F.lower("name_pattern").alias("_pattern"), F.col("is_active").alias("_active"),
                                  "category_name"))
     cond = ((F.col("_pattern").isNull() | F.lower(F.col("name")).contains(F.col("_pattern")))

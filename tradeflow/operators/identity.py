@@ -4,7 +4,7 @@ The graph is kept bipartite (customer - key), so a key held by many customers is
 all pairs of its holders.  Labels propagate by alternating two aggregations until no label
 changes: every key takes the smallest label of its customers, every customer the smallest label
 of its keys.  Each round is two shuffles of the membership rows; lineage is cut by a reliable
-checkpoint every round, and a round count bounds the run.
+checkpoint every round.  Labels only ever get smaller, so the rounds end.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from tradeflow.functions.keys import match_key, phone_key
 from tradeflow.session import cut_lineage
 
-MAX_ROUNDS = 64
-
 CUSTOMER_IDENTITY_CLUSTERS_COLUMNS = ("customer_id", "cluster_id", "cluster_size")
 
 
@@ -27,11 +25,11 @@ def identity_keys(customers: DataFrame) -> DataFrame:
     return emails.unionByName(phones).where(F.col("key").isNotNull()).distinct()
 
 
-def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """One row per customer: the smallest customer_id of its component and the component size."""
     members = cut_lineage(identity_keys(customers))
     labels = cut_lineage(customers.select("customer_id", F.col("customer_id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         key_label = (members.join(labels, "customer_id")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         proposed = (members.join(key_label, "key")
@@ -48,8 +46,6 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUND
                              .select("customer_id", F.least("label", F.coalesce("_grand", "label")).alias("label")))
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))

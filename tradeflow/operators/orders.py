@@ -39,17 +39,23 @@ def _verdict(checks: list[tuple[Column, int, str]]) -> tuple[Column, Column]:
     return number.cast("int"), reason
 
 
-def _with_new_order_ids(verdicts: DataFrame, shop_orders: DataFrame, base: Column | None = None) -> DataFrame:
+def _with_new_order_ids(verdicts: DataFrame, shop_orders: DataFrame, base: Column | None = None,
+                        issued: DataFrame | None = None) -> DataFrame:
     """Give accepted requests order ids above ``base`` (default: the current maximum), in request_id order.
 
+    Requests in ``issued`` (request_id, new_order_id) keep the id that they have.
+
     ``verdicts`` must be stored (checkpointed) rows; the accepted ones are numbered straight from them.
     """
     accepted = verdicts.where(F.col("error_number").isNull())
     rejected = verdicts.where(F.col("error_number").isNotNull()).withColumn("new_order_id", F.lit(None).cast("bigint"))
     if base is None:
         base = next_id_base(shop_orders, "order_id")
-    numbered = assign_ids(accepted, base, "new_order_id", stored=True)
-    return numbered.unionByName(rejected)
+    if issued is None:
+        return assign_ids(accepted, base, "new_order_id", stored=True).unionByName(rejected)
+    kept = accepted.join(issued, "request_id")
+    fresh = cut_lineage(accepted.join(issued, "request_id", "left_anti"))
+    return assign_ids(fresh, base, "new_order_id", stored=True).unionByName(kept).unionByName(rejected)
 
 
 def _order_rows(decided: DataFrame, priced_lines: DataFrame, now: datetime | str) -> dict[str, DataFrame]:
@@ -147,15 +153,18 @@ def place_orders(shop: Shop, checkout_lines: DataFrame, now: datetime | str, id_
 
 
 def decide_baskets(shop: Shop, checkout_lines: DataFrame, now: datetime | str,
-                   id_base: Column | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+                   id_base: Column | None = None,
+                   issued: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Decide every basket and build the new rows of the accepted ones.
 
+    New order ids start above ``id_base``; baskets in ``issued`` keep theirs.
+
     Returns the per-basket decisions (with ``new_order_id``) and the header, line and payment
     rows to append, all derived from the same decisions.
     """
     priced = cut_lineage(priced_basket_lines(shop, checkout_lines))
     verdicts = cut_lineage(checkout_verdicts(shop, checkout_lines, priced))
-    decided = _with_new_order_ids(verdicts, shop.shop_orders, id_base)
+    decided = _with_new_order_ids(verdicts, shop.shop_orders, id_base, issued)
     return decided, _order_rows(decided, priced, now)
 
 

@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 from tradeflow.model import Shop
 from tradeflow.session import cut_lineage
 
-# Relative standard deviation of the distinct-count sketch: HyperLogLog++ with 2^13 registers
-# (about 6 KB per product), so a 5% error is more than four standard deviations away.
-BUYERS_RSD = 0.015
+# Registers of the distinct-count sketch, as a power of two: the estimate's standard deviation is
+# about 1.2%, so a 5% error is four of them away.
+BUYERS_SKETCH_BITS = 13
 
 # Rank accuracy of the percentile sketch: the returned value's rank is within 1/accuracy of the
 # group size from the exact rank.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_buyers_per_product(shop: Shop, rsd: float = BUYERS_RSD) -> DataFrame:
+def approx_distinct_buyers_per_product(shop: Shop, bits: int = BUYERS_SKETCH_BITS) -> DataFrame:
     """Estimated number of distinct customers per product (lines of missing orders ignored).
 
-    Each task builds one HyperLogLog++ sketch per product and only sketches are shuffled, so a
+    Each task builds one HyperLogLog sketch, which stays small for few buyers, per product and only sketches are shuffled, so a
     product holding a tenth of all lines costs no more than any other.
     """
     buyers = shop.order_items.select("order_id", "product_id").join(
         shop.shop_orders.select("order_id", "customer_id"), "order_id")
     return buyers.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd=rsd).cast("double").alias("approx_buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(bits))).cast("double").alias("approx_buyers"))
 
 
 def order_total_percentiles(shop: Shop, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

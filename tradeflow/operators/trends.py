@@ -197,8 +197,9 @@ def category_revenue_trend(shop: Shop) -> DataFrame:
     lines = (shop.order_items.select("order_id", "product_id", "line_total")
              .join(shop.shop_orders.select("order_id", F.trunc(F.to_date("order_date"), "month").alias("month")),
                    "order_id"))
-    monthly = (lines.join(links, "product_id")
-               .groupBy("category_id", "month").agg(F.sum("line_total").alias("revenue")))
+    # Summed per product first, so a product with many lines meets its links once a month.
+    sold = lines.groupBy("product_id", "month").agg(F.sum("line_total").alias("revenue"))
+    monthly = sold.join(links, "product_id").groupBy("category_id", "month").agg(F.sum("revenue").alias("revenue"))
     before = monthly.select("category_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("_prev"))
     return (monthly.join(before, ["category_id", "month"], "left")
             .join(shop.categories.select("category_id", F.col("name").alias("category_name")), "category_id")

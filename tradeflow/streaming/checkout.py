@@ -1,18 +1,19 @@
 """Continuous checkout: baskets from a stream of checkout lines, with the batch checkout's outcomes.
 
-A basket's lines may arrive in different micro-batches, so lines wait in a *pending* set until
-the basket is complete: its newest line is older than the event-time watermark (the newest
-``requested_at`` seen, minus the allowed lateness).  Complete baskets are decided as a whole by
-the same code as the batch checkout, against the shop as it stood before the stream.  New order
-ids continue above the largest id handed out so far.  Every micro-batch commits its decisions,
-new rows and the remaining pending lines through a :class:`BatchLedger`, so a restart neither
-loses nor repeats a basket.  For a bounded replay, :meth:`CheckoutStream.drain` decides the
-baskets still pending once the input is exhausted.
+No line is ever too late.  Every micro-batch decides the baskets that it brings lines of, each over
+all its lines so far, by the same code as the batch checkout and against the shop as it stood
+before the stream.  A basket whose lines arrive in several micro-batches is therefore decided
+several times; its latest decision counts and replaces the earlier ones with all their rows.  It
+keeps the order id that it was once given.  Results do not depend on how the lines are split over
+micro-batches, on their order or on restarts.
+
+Lines, decisions and rows are kept in a :class:`BatchLedger`.  Request ids rise with time, so the
+earlier lines of a micro-batch's baskets are read from the files that hold its range of ids.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ from tradeflow.session import cut_lineage
 from tradeflow.streaming.ledger import BatchLedger
 
 LINES = FEED_SCHEMAS["checkout_lines"]
-PROGRESS = T.StructType([T.StructField("max_seen_at", T.TimestampNTZType()),
-                         T.StructField("max_order_id", T.LongType())])
+PROGRESS = T.StructType([T.StructField("max_order_id", T.LongType())])
 RESULTS = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("new_order_id", T.LongType()),
     T.StructField("total_amount", T.DecimalType(10, 2)), T.StructField("error_number", T.IntegerType()),
@@ -35,83 +35,62 @@ RESULTS = T.StructType([
 class CheckoutStream:
     """State and outputs of one continuous checkout, kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, shop: Shop, root: str, now: datetime | str,
-                 lateness: timedelta = timedelta(days=1)):
-        self.spark, self.shop, self.now, self.lateness = spark, shop, now, lateness
+    def __init__(self, spark: SparkSession, shop: Shop, root: str, now: datetime | str):
+        self.spark, self.shop, self.now = spark, shop, now
         self.root = root.rstrip("/")
         self.batches = BatchLedger(spark, f"{self.root}/batches")
-        self.final = BatchLedger(spark, f"{self.root}/final")
         self.start_max_id = shop.shop_orders.agg(F.max("order_id")).first()[0] or 0
 
-    # -- state
-
-    def _progress(self, batch_id: int | None) -> tuple[datetime | None, int]:
-        row = self.batches.read_batch("progress", PROGRESS, batch_id).first()
-        return (None, self.start_max_id) if row is None else (row["max_seen_at"], row["max_order_id"])
-
-    def _decide(self, new_lines: DataFrame, final: bool) -> dict[str, DataFrame]:
-        last = self.batches.last_batch()
-        seen_before, max_id = self._progress(last)
-        decided_ids = self.batches.read("results", RESULTS).select("request_id")
-        fresh = new_lines.select(*LINES.fieldNames()).join(decided_ids, "request_id", "left_anti")
-        late = new_lines.select(*LINES.fieldNames()).join(decided_ids, "request_id", "left_semi")
-        pending = cut_lineage(self.batches.read_batch("pending", LINES, last).unionByName(fresh))
-        newest = new_lines.agg(F.max("requested_at")).first()[0]
-        seen = max([t for t in (seen_before, newest) if t is not None], default=None)
-        last_line = pending.groupBy("request_id").agg(F.max("requested_at").alias("_last"))
-        if final or seen is None:
-            ready = last_line.select("request_id")
-        else:
-            ready = last_line.where(F.col("_last") <= F.lit(seen - self.lateness)).select("request_id")
-        ready_lines = pending.join(ready, "request_id", "left_semi")
-        still = pending.join(ready, "request_id", "left_anti")
-        decided, rows = orders.decide_baskets(self.shop, ready_lines, self.now, F.lit(max_id).cast("bigint"))
+    def _decide(self, new_lines: DataFrame) -> dict[str, DataFrame]:
+        new_lines = cut_lineage(new_lines.select(*LINES.fieldNames()))
+        span = new_lines.agg(F.min("request_id"), F.max("request_id")).first()
+        touched = new_lines.select("request_id").distinct()
+
+        def of_touched(name: str, schema: T.StructType) -> DataFrame:
+            earlier = self.batches.read(name, schema).where(F.col("request_id").between(*map(F.lit, span)))
+            return earlier.drop("batch_id").join(touched, "request_id", "left_semi")
+
+        issued = cut_lineage(of_touched("results", RESULTS).groupBy("request_id").agg(
+            F.max("new_order_id").alias("new_order_id")).where("new_order_id IS NOT NULL"))
+        last = self.batches.read_batch("progress", PROGRESS, self.batches.last_batch()).first()
+        max_id = self.start_max_id if last is None else last["max_order_id"]
+        lines = cut_lineage(of_touched("lines", LINES).unionByName(new_lines))
+        decided, rows = orders.decide_baskets(self.shop, lines, self.now, F.lit(max_id).cast("bigint"), issued)
         decided = cut_lineage(decided)
-        new_max = decided.agg(F.max("new_order_id")).first()[0] or max_id
-        progress = self.spark.createDataFrame([(seen, new_max)], PROGRESS)
-        return {"pending": still, "progress": progress, "results": orders.basket_results(decided),
-                "rejected": orders.rejected_requests(decided), "late_lines": late, **rows}
-
-    # -- micro-batches
+        new_max = max(max_id, decided.agg(F.max("new_order_id")).first()[0] or 0)
+        return {"lines": new_lines, "results": orders.basket_results(decided),
+                "progress": self.spark.createDataFrame([(new_max,)], PROGRESS), **rows}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` function: decide complete baskets and commit, once per batch id."""
-        if self.batches.is_committed(batch_id):
-            return
-        self.batches.commit(batch_id, self._decide(batch, final=False))
-
-    def drain(self) -> None:
-        """Decide every basket still pending; the last step of a bounded replay."""
-        last = self.batches.last_batch()
-        marker = -1 if last is None else last
-        if not self.final.is_committed(marker):
-            empty = self.spark.createDataFrame([], LINES)
-            self.final.commit(marker, self._decide(empty, final=True))
-
-    # -- outputs
-
-    def table(self, name: str, schema: T.StructType) -> DataFrame:
-        """Committed rows of an output table, including the drain of the latest replay."""
-        last = self.batches.last_batch()
-        drained = self.final.read_batch(name, schema, -1 if last is None else last)
-        return self.batches.read(name, schema).drop("batch_id").unionByName(drained)
+        """``foreachBatch`` function: decide the batch's baskets and commit, once per batch id."""
+        if not self.batches.is_committed(batch_id):
+            self.batches.commit(batch_id, self._decide(batch))
+
+    def _latest(self) -> DataFrame:
+        """The decision that counts for each basket, with the ``batch_id`` that made it."""
+        made = F.struct("batch_id", *RESULTS.fieldNames()[1:])
+        latest = self.batches.read("results", RESULTS).groupBy("request_id").agg(F.max(made).alias("made"))
+        return latest.select("request_id", "made.*")
 
     def results(self) -> DataFrame:
-        return self.table("results", RESULTS)
+        """One row per basket, refused ones with their reason."""
+        return self._latest().select(*RESULTS.fieldNames())
 
     def new_rows(self, name: str) -> DataFrame:
-        return self.table(name, SHOP_SCHEMAS[name])
+        """Rows of accepted baskets for ``shop_orders``, ``order_items`` or ``payments``."""
+        current = self._latest().select(F.col("new_order_id").alias("order_id"), "batch_id")
+        rows = self.batches.read(name, SHOP_SCHEMAS[name]).join(current, ["order_id", "batch_id"], "left_semi")
+        return rows.select(*SHOP_SCHEMAS[name].fieldNames())
 
 
 def streaming_checkout(spark: SparkSession, shop: Shop, source_path: str, root: str, now: datetime | str,
-                       lateness: timedelta = timedelta(days=1), max_files_per_trigger: int | None = None,
-                       drain: bool = True) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the checkout stream over everything available at ``source_path`` and return the outcomes.
 
     The stream checkpoint lives in ``<root>/checkpoint``; running again with the same ``root``
     resumes where the previous run stopped.
     """
-    job = CheckoutStream(spark, shop, root, now, lateness)
+    job = CheckoutStream(spark, shop, root, now)
     reader = spark.readStream.schema(LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -119,6 +98,4 @@ def streaming_checkout(spark: SparkSession, shop: Shop, source_path: str, root:
              .option("checkpointLocation", f"{job.root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if drain:
-        job.drain()
     return job.results()

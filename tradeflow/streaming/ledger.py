@@ -41,7 +41,9 @@ class BatchLedger:
     def _read(self, path: str, schema: str | T.StructType) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def commits(self) -> DataFrame:
