@@ -241,6 +241,8 @@ def test_recommendations_fill_k_whatever_a_customer_bought(spark, small_dir, mon
     customers = {r.customer_id for r in strength.select("customer_id").distinct().collect()}
     want = {c: min(k, n_candidates - bought.get(c, 0)) for c in customers}
     assert {c: got.get(c, 0) for c in customers} == want
+    others = {r.customer_id for r in shop.customers.collect()} - customers
+    assert others and {got.get(c) for c in others} == {k}
 
 
 def test_payment_risk_scores_every_unpaid_order(spark, small_dir):
@@ -250,4 +252,16 @@ def test_payment_risk_scores_every_unpaid_order(spark, small_dir):
                                    "order_id", "left_anti")
     assert risk.count() == unpaid.count()
     assert risk.where((F.col("risk") < 0) | (F.col("risk") > 1) | F.col("risk").isNull()).count() == 0
-    assert 0.0 <= learning.holdout_auc(shop) <= 1.0
+
+
+def test_payment_risk_learns_a_planted_pattern(spark, small_dir):
+    # Made-up payments: invoices of large orders nearly always fail, cards nearly never.
+    shop = load_shop(spark, small_dir)
+    draw = F.pmod(F.xxhash64("order_id"), F.lit(100))
+    invoice = F.pmod(F.xxhash64("order_id", F.lit(1)), F.lit(2)) == 0
+    fails = draw < F.when(invoice, 90).otherwise(5)
+    payments = shop.shop_orders.select(
+        "order_id", F.when(invoice, "Invoice").otherwise("Card").alias("payment_option"),
+        F.lit(1).cast("decimal(10,2)").alias("amount"), F.when(fails, "Failed").otherwise("Paid").alias("payment_status"),
+        "order_date").withColumnRenamed("order_date", "paid_at")
+    assert learning.holdout_auc(shop.with_tables(payments=payments)) > 0.85

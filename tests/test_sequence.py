@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tradeflow.functions.sequence import last_earlier
+from tradeflow.functions.sequence import last_earlier, running_extremes
 
 
 def brute_force(rows):
@@ -33,3 +33,15 @@ def test_last_earlier_equals_a_scan_per_key(spark, range_rows):
     got = {r.o: (r.last_a, r.last_b)
            for r in last_earlier(df, "k", "o", {"last_a": "a", "last_b": "b"}, range_rows=range_rows).collect()}
     assert got == brute_force(rows)
+
+
+@pytest.mark.parametrize("range_rows", [50, 1 << 20])
+def test_running_extremes_equal_a_scan_per_key(spark, range_rows):
+    # Made-up changes, most of them to one key.
+    rng = random.Random(8)
+    rows = [("hot" if rng.random() < 0.7 else rng.choice("abc"), o, rng.randint(-9, 9)) for o in rng.sample(range(5000), 600)]
+    sums = {}
+    for key, _, value in sorted(rows, key=lambda r: r[1]):
+        sums.setdefault(key, [0]).append(sums[key][-1] + value if key in sums else value)
+    found = running_extremes(spark.createDataFrame(rows, "k string, o long, v long").repartition(3), "k", "o", "v", range_rows)
+    assert {r.k: (r.highest, r.lowest) for r in found.collect()} == {k: (max(s[1:]), min(s[1:])) for k, s in sums.items()}

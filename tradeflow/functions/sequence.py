@@ -1,12 +1,11 @@
-"""Per-key "latest earlier value" without gathering a key's rows in one task.
+"""What earlier rows of a key left behind, without gathering a key's rows in one task.
 
 A feed applied one request at a time needs, for every request, the state its key was left in
 by the requests before it.  ``Window.partitionBy(key).orderBy(order)`` computes that, but moves
 every row of a key to one task, so a key holding a third of the feed becomes one huge task.
-Here, once the input is larger than one range, the order column is cut into ranges at
-approximate quantiles, and each (key, range) is a window partition of bounded size.  The value a
-range inherits from earlier ranges of its key comes from a small table with one row per
-(key, range).
+Here the order column is cut into ranges at approximate quantiles, and each (key, range) is a
+window partition of bounded size.  What a range inherits from earlier ranges of its key comes
+from a small table with one row per (key, range).
 """
 
 from __future__ import annotations
@@ -15,31 +14,45 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per range of the order column; an input of at most this many rows is one range.
+# Rows per range of the order column; there are always at least two ranges.
 RANGE_ROWS = 1 << 20
 
 
+def in_ranges(df: DataFrame, order: str, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Add ``_le_range``, the range of ``order`` that a row falls into.
+
+    The boundaries come from one approximate-quantile pass, one for every ``range_rows`` rows, and a
+    row's range is a binary search over them, so every branch of a plan places a row alike.
+    """
+    ranges = max(2, -(-df.count() // range_rows))
+    probs = [i / ranges for i in range(1, ranges)]
+    accuracy = max(10_000, 10 * ranges)
+    bounds = df.agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy)).first()[0] or [0.0]
+    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    splitter = Bucketizer(splits=splits, inputCol="_le_key", outputCol="_le_range")
+    return splitter.transform(df.withColumn("_le_key", F.col(order).cast("double"))).drop("_le_key")
+
+
+def running_extremes(df: DataFrame, key: str, order: str, value: str, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """The highest and lowest running sum of ``value`` per key in ``order``: ``key``, ``highest``, ``lowest``."""
+    so_far = Window.partitionBy(key, "_le_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = in_ranges(df.select(key, order, value), order, range_rows).withColumn("_sum", F.sum(value).over(so_far))
+    ranges = within.groupBy(key, "_le_range").agg(
+        F.max("_sum").alias("_high"), F.min("_sum").alias("_low"), F.sum(value).alias("_all"))
+    earlier = Window.partitionBy(key).orderBy("_le_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_all").over(earlier), F.lit(0)))
+    return ranges.groupBy(key).agg(F.max(F.col("_before") + F.col("_high")).alias("highest"),
+                                   F.min(F.col("_before") + F.col("_low")).alias("lowest"))
+
+
 def last_earlier(df: DataFrame, key: str, order: str, values: dict[str, str],
                  range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add, for each ``out: value`` pair, ``out`` = the last non-null ``value`` among rows with the
     same ``key`` and a smaller ``order`` (NULL when there is none).
 
-    ``key`` must be non-null and ``order`` unique within a key.  The range boundaries are a
-    list of ``rows / range_rows`` values from one approximate-quantile pass, and a row's range
-    is a binary search over them, so every branch of the plan places a row in the same range.
+    ``key`` must be non-null and ``order`` unique within a key.
     """
-    n = df.count()
-    ranges = -(-n // range_rows)
-    if ranges <= 1:
-        before = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select("*", *[F.last(v, ignorenulls=True).over(before).alias(out) for out, v in values.items()])
-
-    probs = [i / ranges for i in range(1, ranges)]
-    accuracy = max(10_000, 10 * ranges)
-    bounds = sorted(set(df.agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy)).first()[0]))
-    splitter = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_le_key", outputCol="_le_range")
-    ranged = splitter.transform(df.withColumn("_le_key", F.col(order).cast("double"))).drop("_le_key")
-
+    ranged = in_ranges(df, order, range_rows)
     before = Window.partitionBy(key, "_le_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.select("*", *[F.last(v, ignorenulls=True).over(before).alias(f"_le_in_{out}")
                                   for out, v in values.items()])

@@ -56,6 +56,9 @@ def _top_items(model, users: DataFrame | None, n: int) -> DataFrame:
 def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> DataFrame:
     """Top ``k`` active products per customer that the customer has not bought yet.
 
+    Customers without any purchase get the ``k`` products that most customers bought; their score is
+    the share of buyers.
+
     Scores come from an implicit ALS model over units bought per customer and product; Spark
     scores users against items block-wise.  Already-bought and inactive products are removed
     from each customer's best-scored candidates with anti/semi joins.  The first round scores
@@ -90,9 +93,18 @@ def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> Data
         subset = short.select(F.col("_user").alias("user"))
         n = min(2 * n, n_items)
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("customer_id", "product_id", F.col("rank").cast("int").alias("rank"),
-                    F.col("score").cast("double").alias("score")))
+    known = (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+             .select("customer_id", "product_id", F.col("rank").cast("int").alias("rank"),
+                     F.col("score").cast("double").alias("score")))
+    popular = (bought.groupBy("product_id").agg(F.count("*").alias("buyers")).join(active, "product_id")
+               .orderBy(F.desc("buyers"), "product_id").limit(k).collect())
+    everybody = max(users.count(), 1)
+    listed = F.array(*[F.struct(F.lit(r.product_id).alias("product_id"), F.lit(i).alias("rank"),
+                                F.lit(r.buyers / everybody).alias("score")) for i, r in enumerate(popular, 1)])
+    if not popular:
+        return known
+    new = shop.customers.select("customer_id").join(bought, "customer_id", "left_anti")
+    return known.unionByName(new.select("customer_id", F.explode(listed).alias("p")).select("customer_id", "p.*"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -112,14 +124,16 @@ def _order_features(shop: Shop) -> DataFrame:
                     F.dayofweek("order_date").cast("double").alias("weekday")))
 
 
-FEATURES = ["log_total", "line_count", "log_units", "hour", "weekday", "log_amount"]
+FEATURES = ["log_total", "line_count", "log_units", "hour", "weekday"]
 
 
 def payment_attempts(shop: Shop) -> DataFrame:
-    """Failed (label 1) and Paid (label 0) payment rows with their order's features."""
+    """Failed (label 1) and Paid (label 0) payment rows with their order's features.
+
+    The paid amount is left out: only paid orders are ever split in halves, so it gives them away.
+    """
     pays = (shop.payments.where(F.col("payment_status").isin("Failed", "Paid"))
             .select("order_id", F.lower(F.trim("payment_option")).alias("option"),
-                    F.log1p(F.col("amount").cast("double")).alias("log_amount"),
                     (F.col("payment_status") == "Failed").cast("double").alias("label")))
     return pays.join(_order_features(shop), "order_id")
 
@@ -137,18 +151,15 @@ def payment_failure_risk(shop: Shop, seed: int = 42) -> DataFrame:
     """Probability that paying fails, for every order without a Paid payment row.
 
     Trained on all Failed-versus-Paid payment rows.  An unpaid order is scored with its own
-    features, the option of its latest payment attempt ("none" if it has none) and its total as
-    the amount.
+    features and the option of its payment attempts ("none" if it has none).  Attempts that were not
+    paid carry no time, so of several options the first by name is taken.
     """
     model = risk_model(seed).fit(payment_attempts(shop))
     paid = shop.payments.where(F.col("payment_status") == "Paid").select("order_id")
-    last_option = (shop.payments.groupBy("order_id")
-                   .agg(F.max_by(F.lower(F.trim("payment_option")), "paid_at").alias("_last"),
-                        F.first(F.lower(F.trim("payment_option"))).alias("_any")))
+    tried = shop.payments.groupBy("order_id").agg(F.min(F.lower(F.trim("payment_option"))).alias("option"))
     unpaid = (_order_features(shop).join(paid, "order_id", "left_anti")
-              .join(last_option, "order_id", "left")
-              .withColumn("option", F.coalesce("_last", "_any", F.lit("none")))
-              .withColumn("log_amount", F.col("log_total")))
+              .join(tried, "order_id", "left")
+              .withColumn("option", F.coalesce("option", F.lit("none"))))
     scored = model.transform(unpaid)
     return scored.select("order_id", "customer_id", "total_amount",
                          vector_to_array("probability")[1].alias("risk"))
