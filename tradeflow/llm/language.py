@@ -75,13 +75,16 @@ def train_languages(docs: DataFrame, most: int = DOCUMENTS_PER_LANGUAGE) -> Lang
                 chosen = np.repeat(rows == i, np.diff(starts))
                 for grams in found:
                     total[i] += np.bincount(grams[chosen], minlength=total.shape[1])
-        yield pa.RecordBatch.from_pydict({"place": list(range(len(languages))), "counts": list(total)})
-
-    counted = (known.where(part < F.element_at(share, F.col("lang"))).repartition(8, "doc_id")
-               .mapInArrow(count, "place long, counts array<long>").toPandas())
+        place, bucket = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(bucket), pa.array(total[place, bucket])],
+                                         ["place", "bucket", "times"])
+
+    # The sum has one row for each language and bucket at most, however many tasks counted.
+    counted = (known.where(part < F.element_at(share, F.col("lang")))
+               .mapInArrow(count, "place long, bucket long, times long")
+               .groupBy("place", "bucket").agg(F.sum("times").alias("times")).toArrow())
     total = np.full((len(languages), LONGEST << BUCKET_BITS), 0.5)
-    for place, counts in zip(counted["place"], counted["counts"], strict=True):
-        total[place] += counts
+    total[counted["place"].to_numpy(), counted["bucket"].to_numpy()] += counted["times"].to_numpy()
     each = total.reshape(len(languages), LONGEST, -1)
     return LanguageModel(languages, np.log(each / each.sum(2, keepdims=True)).reshape(total.shape).astype(np.float32))
 

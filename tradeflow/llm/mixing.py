@@ -35,6 +35,7 @@ STEPS = 24
 SPACE, END, PAD = 32, 255, 254
 END_KEY = 0
 TALLIED = 2 << 20
+PORTION = 1 << 14
 
 
 def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -190,23 +191,23 @@ class Mixer:
     def outcomes(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
         """Zeros and ones that followed predictions of each strength, for the refining table."""
         found = np.zeros((8 * STEPS, 2))
-        for at in range(0, len(keys), 1 << 16):
-            x, gates, bits = self.inputs(keys[at:at + (1 << 16)], 1)
+        for at in range(0, len(keys), PORTION):
+            x, gates, bits = self.inputs(keys[at:at + (PORTION)], 1)
             cells = self.cells(self.mixed(x, gates))
-            much = np.broadcast_to(times[at:at + (1 << 16), None], bits.shape)
+            much = np.broadcast_to(times[at:at + (PORTION), None], bits.shape)
             found += np.bincount((2 * cells + bits).ravel(), much.ravel(), 16 * STEPS).reshape(-1, 2)
         return found
 
     def log10_probability(self, keys: np.ndarray) -> np.ndarray:
         """Of each sequence's last byte after those before it."""
         result = np.empty(len(keys))
-        for at in range(0, len(keys), 1 << 16):
-            x, gates, bits = self.inputs(keys[at:at + (1 << 16)], 0)
+        for at in range(0, len(keys), PORTION):
+            x, gates, bits = self.inputs(keys[at:at + (PORTION)], 0)
             total = self.mixed(x, gates)
             one = 1 / (1 + np.exp(-total))
             zeros, ones = self.refined[self.cells(total)].transpose(2, 0, 1)
             one = (one + (ones + 20 * one) / (zeros + ones + 20)) / 2
-            result[at:at + (1 << 16)] = np.log10(np.where(bits == 1, one, 1 - one)).sum(1)
+            result[at:at + (PORTION)] = np.log10(np.where(bits == 1, one, 1 - one)).sum(1)
         return result
 
 
@@ -253,8 +254,8 @@ def fit(docs: DataFrame) -> tuple[LanguageScorer, DataFrame]:
 
     def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1 << 16):
-                part = batch.slice(at, 1 << 16)
+            for at in range(0, batch.num_rows, PORTION):
+                part = batch.slice(at, PORTION)
                 found, bits = bit_slots(part.column("key").to_numpy().astype(np.uint64))
                 places = (2 * found + bits[:, :, None]).ravel()
                 order = np.argsort(places)
