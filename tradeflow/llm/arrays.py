@@ -64,7 +64,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     step = np.full(size, MULTIPLIER, np.uint64)
     back = np.full(size, pow(MULTIPLIER, -1, 1 << 64), np.uint64)
@@ -74,7 +74,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``codes[start:end]``; equal spans hash alike wherever they stand."""
-    size = 1 << max(16, int(len(codes) + 1).bit_length())
+    size = 1 << max(20, int(len(codes) + 1).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[:len(codes)], out=sums[1:])

@@ -34,7 +34,9 @@ TRAINERS = 16
 STEPS = 24
 SPACE, END, PAD = 32, 255, 254
 END_KEY = 0
-TALLIED = 2 << 20
+TALLIED = 1 << 20
+COUNTED_BYTES = 2 << 20
+SCORED_BYTES = 1 << 20
 PORTION = 1 << 14
 
 
@@ -99,7 +101,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     """How often each word (``word`` true) and each byte sequence occurs in ``docs``: ``key``, ``times``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams, ends = Tally(), Tally(), 0
-        for batch in bounded(batches):
+        for batch in bounded(batches, most=COUNTED_BYTES):
             data, _ = plain_bytes(batch.column("text"))
             words.add(word_keys(data)[0])
             grams.add(sequences(data)[data != PAD].astype(np.int64))
@@ -192,9 +194,9 @@ class Mixer:
         """Zeros and ones that followed predictions of each strength, for the refining table."""
         found = np.zeros((8 * STEPS, 2))
         for at in range(0, len(keys), PORTION):
-            x, gates, bits = self.inputs(keys[at:at + (PORTION)], 1)
+            x, gates, bits = self.inputs(keys[at:at + PORTION], 1)
             cells = self.cells(self.mixed(x, gates))
-            much = np.broadcast_to(times[at:at + (PORTION), None], bits.shape)
+            much = np.broadcast_to(times[at:at + PORTION, None], bits.shape)
             found += np.bincount((2 * cells + bits).ravel(), much.ravel(), 16 * STEPS).reshape(-1, 2)
         return found
 
@@ -202,12 +204,12 @@ class Mixer:
         """Of each sequence's last byte after those before it."""
         result = np.empty(len(keys))
         for at in range(0, len(keys), PORTION):
-            x, gates, bits = self.inputs(keys[at:at + (PORTION)], 0)
+            x, gates, bits = self.inputs(keys[at:at + PORTION], 0)
             total = self.mixed(x, gates)
             one = 1 / (1 + np.exp(-total))
             zeros, ones = self.refined[self.cells(total)].transpose(2, 0, 1)
             one = (one + (ones + 20 * one) / (zeros + ones + 20)) / 2
-            result[at:at + (PORTION)] = np.log10(np.where(bits == 1, one, 1 - one)).sum(1)
+            result[at:at + PORTION] = np.log10(np.where(bits == 1, one, 1 - one)).sum(1)
         return result
 
 
@@ -316,7 +318,7 @@ def score(docs: DataFrame, scorer: LanguageScorer, words: DataFrame) -> DataFram
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row = held.value, TaskContext.get().partitionId() << 33
-        for batch in bounded(batches):
+        for batch in bounded(batches, most=SCORED_BYTES):
             data, starts = plain_bytes(batch.column("text"))
             rows, starts = batch.num_rows, starts[:-1]
             real = data != PAD
