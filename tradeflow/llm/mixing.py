@@ -29,7 +29,7 @@ from tradeflow.session import cut_lineage
 ORDERS = 5
 SLOT_BITS = 23
 WORD_BITS = 20
-CACHE_BITS = 21
+CACHE_BITS = 20
 TRAINERS = 16
 STEPS = 24
 SPACE, END, PAD = 32, 255, 254
@@ -163,7 +163,7 @@ class Mixer:
         """Stretched predictions, gates and bits; ``left_out`` is taken from the counts of each bit."""
         slots, bits = bit_slots(keys)
         flat, places = self.counts.reshape(-1), 2 * slots + bits[:, :, None]
-        right, wrong = np.maximum(flat[places] - np.float32(left_out), 0), flat[places ^ 1]
+        right, wrong = np.maximum(flat[places].astype(np.float32) - np.float32(left_out), 0), flat[places ^ 1].astype(np.float32)
         total = right + wrong
         known = (total > 0).sum(2)
         longest = np.take_along_axis(total, np.maximum(known - 1, 0)[:, :, None], 2)[:, :, 0]
@@ -288,7 +288,10 @@ def fit(docs: DataFrame) -> tuple[LanguageScorer, DataFrame]:
         F.sum("times").cast("float").alias("times")).toArrow()
     seen = np.zeros(2 << SLOT_BITS, np.float32)
     seen[table["place"].to_numpy()] = table["times"].to_numpy()
-    mixer = Mixer(seen.reshape(-1, 2))
+    # Half precision is exact up to 2048; larger pairs are scaled down together, which keeps their ratio.
+    seen = seen.reshape(-1, 2)
+    seen *= np.minimum(1, 60_000 / np.maximum(seen.max(axis=1, keepdims=True), 1))
+    mixer = Mixer(seen.astype(np.float16))
     if parts := trained(weights):
         mixer.weights = np.mean(parts, axis=0).reshape(mixer.weights.shape)
         mixer.refined = np.sum(trained(Mixer.outcomes), axis=0).reshape(mixer.refined.shape)
