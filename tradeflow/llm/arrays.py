@@ -25,10 +25,14 @@ def parts(column: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int, int]
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text",
             most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``most`` bytes of ``column``, or one long row."""
+    """Cut batches so that each holds at most ``most`` bytes of ``column``, or one long row.
+
+    Arrow keeps freed memory for later use, in every worker process; here it goes back after each batch.
+    """
     for batch in batches:
         for at, rows in parts(batch.column(column), most):
             yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ from tradeflow.llm.arrays import bounded
 from tradeflow.llm.tokens import definition_of, encoder, with_end
 
 BLOCK_TOKENS = 8 << 20
+OUTPUT_BYTES = 4 << 20
 PIECE = ("doc_id {id}, start long, length long, doc_tokens long, sequence_id long, offset long, "
          "ids binary")
 
@@ -101,7 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
         doc, start, length = cut(tokens, size)
         window, offset = best_fit_decreasing(length, size)
         order = np.lexsort((offset, window))
-        for part in np.array_split(order, max(1, len(ids) * 4 // (16 << 20))):
+        for part in np.array_split(order, max(1, len(ids) * 4 // OUTPUT_BYTES)):
             at, n = (begins[doc] + start)[part], length[part]
             ends = np.zeros(len(part) + 1, np.int64)
             np.cumsum(n, out=ends[1:])
@@ -118,7 +119,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
         first, block, held = TaskContext.get().partitionId() << 33, [], 0
         for batch in bounded(batches):
             ids, starts = with_end(*words.encode(batch.column("text")), end_id)
-            block.append((batch.column("doc_id"), ids, starts))
+            # A copy, since a column of a batch keeps the whole batch with its texts in memory.
+            block.append((batch.column("doc_id").take(pa.array(np.arange(batch.num_rows))), ids, starts))
             held += len(ids)
             if held >= block_tokens:
                 yield from pack(block, first)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 1_000_000
 # ASCII punctuation that the tokenizer always cuts off the letters before it.
 CLOSING = ".,;:!?|#$%&*"
 
