@@ -160,10 +160,12 @@ class Change:
 
     ``shop`` holds the tables after the change, ``applied`` the requests that took effect (with
     the ids they created or the values they set) and ``rejected`` the refused requests as
-    ``(request_id, error_number, reason)`` or None when the operation never refuses.
+    ``(request_id, error_number, reason)`` or None when the operation never refuses.  ``added`` has the
+    new rows by table when the change does nothing but append rows.
     """
 
     shop: Shop
     applied: DataFrame
     rejected: DataFrame | None = None
     changed_tables: tuple[str, ...] = ()
+    added: dict[str, DataFrame] | None = None

@@ -52,29 +52,36 @@ def add_customers(shop: Shop, requests: DataFrame, now: datetime | str) -> Chang
     rows = new.withColumn("created_at", ts(now))
     customers, applied = append_rows(shop.customers, rows, "customer_id",
                                      ["email", "full_name", "phone", "created_at"])
-    return Change(shop.with_tables(customers=customers), applied, None, ("customers",))
+    return Change(shop.with_tables(customers=customers), applied, None, ("customers",),
+                  {"customers": applied.select(*shop.customers.columns)})
 
 
 def add_categories(shop: Shop, requests: DataFrame) -> Change:
-    """Insert requested categories (``category_name``) whose name is new."""
-    new = first_new_per_key(requests.select("request_id", F.col("category_name").alias("name")), "name",
-                             shop.categories, "name")
+    """Insert requested categories (``category_name``) whose name is new; a null name is refused."""
+    named = requests.select("request_id", F.col("category_name").alias("name")).where(F.col("name").isNotNull())
+    new = first_new_per_key(named, "name", shop.categories, "name")
     categories, applied = append_rows(shop.categories, new, "category_id", ["name"])
-    return Change(shop.with_tables(categories=categories), applied, None, ("categories",))
+    return Change(shop.with_tables(categories=categories), applied, None, ("categories",),
+                  {"categories": applied.select(*shop.categories.columns)})
 
 
 def add_products(shop: Shop, requests: DataFrame) -> Change:
-    """Insert requested products whose SKU is new.  No inventory row is created."""
-    new = first_new_per_key(requests.select("request_id", "name", "sku", "price", "is_active"), "sku",
-                             shop.products, "sku")
+    """Insert requested products whose SKU is new.  No inventory row is created.
+
+    A request that lacks a name, SKU, price or active flag is refused and doesn't hold its SKU.
+    """
+    whole = requests.select("request_id", "name", "sku", "price", "is_active").dropna()
+    new = first_new_per_key(whole, "sku", shop.products, "sku")
     products, applied = append_rows(shop.products, new, "product_id", ["name", "sku", "price", "is_active"])
-    return Change(shop.with_tables(products=products), applied, None, ("products",))
+    return Change(shop.with_tables(products=products), applied, None, ("products",),
+                  {"products": applied.select(*shop.products.columns)})
 
 
 def append_products(shop: Shop, requests: DataFrame) -> Change:
     """Append every requested product as given, with no check on its SKU."""
     products, applied = append_rows(shop.products, requests, "product_id", ["name", "sku", "price", "is_active"])
-    return Change(shop.with_tables(products=products), applied, None, ("products",))
+    return Change(shop.with_tables(products=products), applied, None, ("products",),
+                  {"products": applied.select(*shop.products.columns)})
 
 
 def link_product_categories(shop: Shop, requests: DataFrame) -> Change:
@@ -90,7 +97,8 @@ def link_product_categories(shop: Shop, requests: DataFrame) -> Change:
              .select("product_id", "category_id").distinct()
              .join(shop.product_categories, ["product_id", "category_id"], "left_anti"))
     links = shop.product_categories.unionByName(pairs)
-    return Change(shop.with_tables(product_categories=links), pairs, None, ("product_categories",))
+    return Change(shop.with_tables(product_categories=links), pairs, None, ("product_categories",),
+                  {"product_categories": pairs})
 
 
 def update_phones(shop: Shop, requests: DataFrame) -> Change:
@@ -219,7 +227,7 @@ def delete_categories(shop: Shop, requests: DataFrame) -> Change:
 # The results of the jobs above, stated in SQL over the shop tables and request feeds.
 
 _ADD_SQL = """
-WITH r AS (SELECT *, lower(trim({col})) AS k FROM {feed} WHERE action = '{action}'),
+WITH r AS (SELECT *, lower(trim({col})) AS k FROM {feed} WHERE action = '{action}'{given}),
 keep AS (
   SELECT * FROM r
   WHERE k IS NULL OR (request_id = (SELECT min(r2.request_id) FROM r r2 WHERE r2.k = r.k)
@@ -231,14 +239,15 @@ FROM keep
 """
 
 ADD_CUSTOMERS_SQL = _ADD_SQL.format(
-    col="email", feed="customer_requests", action="signup", table="customers", table_col="email", id="customer_id",
+    given="", col="email", feed="customer_requests", action="signup", table="customers", table_col="email", id="customer_id",
     columns="email, full_name, phone, TIMESTAMP '2025-02-01 00:00:00' AS created_at")
 
 ADD_CATEGORIES_SQL = _ADD_SQL.format(
-    col="category_name", feed="catalog_changes", action="add_category", table="categories", table_col="name",
+    given=" AND category_name IS NOT NULL", col="category_name", feed="catalog_changes", action="add_category", table="categories", table_col="name",
     id="category_id", columns="category_name AS name")
 
 ADD_PRODUCTS_SQL = _ADD_SQL.format(
+    given=" AND name IS NOT NULL AND sku IS NOT NULL AND price IS NOT NULL AND is_active IS NOT NULL",
     col="sku", feed="catalog_changes", action="add_product", table="products", table_col="sku", id="product_id",
     columns="name, sku, price, is_active")
 

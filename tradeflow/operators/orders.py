@@ -149,7 +149,7 @@ def place_orders(shop: Shop, checkout_lines: DataFrame, now: datetime | str, id_
     """
     decided, rows = decide_baskets(shop, checkout_lines, now, id_base)
     return Change(_append_orders(shop, rows), basket_results(decided), rejected_requests(decided),
-                  ("shop_orders", "order_items", "payments"))
+                  ("shop_orders", "order_items", "payments"), rows)
 
 
 def decide_baskets(shop: Shop, checkout_lines: DataFrame, now: datetime | str,
@@ -214,7 +214,7 @@ def place_single_item_orders(shop: Shop, requests: DataFrame, now: datetime | st
     priced = decided.select("request_id", "product_id", "quantity", "price", "amount")
     rows = _order_rows(decided, priced, now)
     return Change(_append_orders(shop, rows), basket_results(decided), rejected_requests(decided),
-                  ("shop_orders", "order_items", "payments"))
+                  ("shop_orders", "order_items", "payments"), rows)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -8,7 +8,7 @@ aggregations joined on keys, so a hot customer, day or product costs no more tha
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.model import MONEY_SUM, Shop
@@ -205,3 +205,51 @@ def category_revenue_trend(shop: Shop) -> DataFrame:
             .join(shop.categories.select("category_id", F.col("name").alias("category_name")), "category_id")
             .select("category_id", "category_name", "month", F.col("revenue").cast(MONEY_SUM).alias("revenue"),
                     (F.col("revenue") - F.col("_prev")).cast(MONEY_SUM).alias("change_from_previous_month")))
+
+
+MONTH_END_RECEIVABLES_SQL = """
+WITH months AS (SELECT unnest(generate_series(date_trunc('month', min(order_date)), max(order_date),
+                                              INTERVAL 1 MONTH)) AS month FROM shop_orders),
+owed AS (SELECT m.month, o.order_id, o.total_amount - coalesce(sum(p.amount), 0) AS amount
+         FROM months m JOIN shop_orders o ON o.order_date < m.month + INTERVAL 1 MONTH
+         LEFT JOIN payments p ON p.order_id = o.order_id AND p.payment_status = 'Paid'
+              AND coalesce(p.paid_at, o.order_date) < m.month + INTERVAL 1 MONTH
+         GROUP BY m.month, o.order_id, o.total_amount)
+SELECT CAST(m.month AS DATE) AS month, count(*) FILTER (amount > 0) AS open_orders,
+       CAST(coalesce(sum(amount) FILTER (amount > 0), 0) AS DECIMAL(20,2)) AS amount_owed
+FROM months m LEFT JOIN owed ON owed.month = m.month GROUP BY m.month
+"""
+
+
+def month_end_receivables(shop: Shop) -> DataFrame:
+    """What customers still owed at the end of each month: ``month, open_orders, amount_owed``.
+
+    An order owes its total less the Paid rows received by then, and never less than nothing.  Each
+    order gives only the months in which what it owes changes; running sums over the calendar do
+    the rest, so orders are never repeated for every month.
+    """
+    placed = F.trunc(F.col("order_date").cast("date"), "month")
+    paid = (shop.payments.where(F.col("payment_status") == "Paid")
+            .groupBy("order_id", F.trunc(F.col("paid_at").cast("date"), "month").alias("month"))
+            .agg(F.sum("amount").alias("_paid")))
+    orders = shop.shop_orders.where(F.col("total_amount").isNotNull()).select(
+        "order_id", "total_amount", placed.alias("_placed"))
+    received = paid.join(orders, "order_id").withColumn("month", F.greatest("month", "_placed"))
+    events = orders.select("*", F.col("_placed").alias("month"), F.lit(0).cast(MONEY_SUM).alias("_paid")).unionByName(
+        received)
+    monthly = events.groupBy("order_id", "total_amount", "month").agg(F.sum("_paid").alias("_paid"))
+    by_month = Window.partitionBy("order_id").orderBy("month")
+    owed = monthly.withColumn("_owed", F.greatest(
+        F.col("total_amount") - F.sum("_paid").over(by_month), F.lit(0)).cast(MONEY_SUM))
+    before = F.coalesce(F.lag("_owed").over(by_month), F.lit(0))
+    changes = (owed.select("month", (F.col("_owed") - before).alias("_more"),
+                           ((F.col("_owed") > 0).cast("int") - (before > 0).cast("int")).alias("_opened"))
+               .groupBy("month").agg(F.sum("_more").alias("_more"), F.sum("_opened").alias("_opened")))
+    calendar = (shop.shop_orders.agg(F.min(placed).alias("_first"), F.max(placed).alias("_last"))
+                .where(F.col("_first").isNotNull())
+                .select(F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("month")))
+    # One row per calendar month, so a window over all of them stays small.
+    so_far = Window.orderBy("month")
+    return calendar.join(changes, "month", "left").select(
+        "month", F.coalesce(F.sum("_opened").over(so_far), F.lit(0)).cast("bigint").alias("open_orders"),
+        F.coalesce(F.sum("_more").over(so_far), F.lit(0)).cast(MONEY_SUM).alias("amount_owed"))

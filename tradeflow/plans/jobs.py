@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.model import Change
-from tradeflow.operators import audit, changes, derive, identity, learning, orders, reports, sketches, trends
-from tradeflow.plans import feeds, output, workflows
+from tradeflow.operators import (allotment, audit, changes, derive, identity, learning, orders, reports, sketches,
+                                 trends)
+from tradeflow.plans import feeds, output, stored, workflows
 from tradeflow.plans.output import new_database, write_table, write_tables
+from tradeflow.plans.stored import StoredShop
 from tradeflow.session import checkpoint_root, run_token
 from tradeflow.sources.tables import load_feed, load_shop
 from tradeflow.streaming import checkout as checkout_stream
@@ -211,6 +213,14 @@ def checkout_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Derived rows (read only)
 
 
+def month_end_receivables(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.month_end_receivables(load_shop(spark, folder))
+
+
+def allot_stock_to_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return allotment.allot_stock_to_orders(load_shop(spark, folder))
+
+
 def initial_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return derive.initial_inventory(load_shop(spark, folder).products, NOW)
 
@@ -357,6 +367,21 @@ def apply_all_requests(spark: SparkSession, folder: str) -> DataFrame:
     return workflows.apply_all_requests(spark, load_shop(spark, folder), feeds_in, NOW, live_database="tf_live_shop")
 
 
+def run_change_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the shop and run all insert, update and delete steps on it, one after another."""
+    shop = StoredShop.create(load_shop(spark, folder), new_database(spark, "tf_scripts"))
+    feeds_in = {name: load_feed(spark, folder, name)
+                for name in ("customer_requests", "catalog_changes", "checkout_lines", "status_requests")}
+    return stored.run_change_scripts(shop, feeds_in, NOW)
+
+
+def query_live_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the shop with its views and show how the views follow changes of the tables."""
+    shop = StoredShop.create(load_shop(spark, folder), new_database(spark, "tf_live_views"))
+    return stored.query_live_views(shop, _catalog_requests(spark, folder, "restock"),
+                                   load_feed(spark, folder, "checkout_lines"), NOW)
+
+
 def publish_shop(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the eight tables into a new database and count them back."""
     database = new_database(spark, "tf_published")
