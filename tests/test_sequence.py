@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tradeflow.functions.ids import assign_ids
 from tradeflow.functions.sequence import last_earlier, running_extremes
 
 
@@ -45,3 +47,9 @@ def test_running_extremes_equal_a_scan_per_key(spark, range_rows):
         sums.setdefault(key, [0]).append(sums[key][-1] + value if key in sums else value)
     found = running_extremes(spark.createDataFrame(rows, "k string, o long, v long").repartition(3), "k", "o", "v", range_rows)
     assert {r.k: (r.highest, r.lowest) for r in found.collect()} == {k: (max(s[1:]), min(s[1:])) for k, s in sums.items()}
+
+
+def test_no_rows_get_no_ids(spark):
+    none = spark.range(0).withColumnRenamed("id", "request_id")
+    found = assign_ids(none, F.lit(7), "new_id")
+    assert found.columns == ["request_id", "new_id"] and found.count() == 0

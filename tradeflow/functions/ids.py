@@ -11,10 +11,10 @@ equals the global numbering and does not depend on how the input is split.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.sequence import in_ranges
 from tradeflow.session import cut_lineage
 
 # Target number of rows per key range; each range is numbered by one task.
@@ -32,39 +32,24 @@ def assign_ids(rows: DataFrame, base: Column, id_col: str, order_by: str = "requ
 
     ``order_by`` must be unique among ``rows``.  Unless the caller says the rows are already
     ``stored`` (read from a checkpoint or table, through deterministic steps only), they are
-    materialised once (reliable checkpoint) so the statistics and the numbering read the same
-    stored rows.  With more
-    than ``bucket_rows`` rows, ``count / bucket_rows`` range boundaries come from one
-    approximate-quantile pass (a list of that many values, bounded by construction), and rows
-    are placed in ranges by binary search.  The offsets table (one row per range) is broadcast.
+    materialised once (reliable checkpoint), so the statistics and the numbering read the same rows.
+    The offsets table has one row per range of ``bucket_rows`` rows, so Spark decides how to join it.
     """
     if not stored:
         rows = cut_lineage(rows)
-    n = rows.count()
-    if not n:
-        return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False))
-    ranges = -(-n // bucket_rows)
-    if ranges == 1:
-        bucketed = rows.withColumn("_ids_range", F.lit(0.0))
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        accuracy = max(10_000, 10 * ranges)
-        bounds = sorted(set(rows.agg(F.percentile_approx(F.col(order_by).cast("double"), probs, accuracy)).first()[0]))
-        splitter = Bucketizer(splits=[float("-inf"), *bounds, float("inf")],
-                              inputCol="_ids_key", outputCol="_ids_range")
-        bucketed = splitter.transform(rows.withColumn("_ids_key", F.col(order_by).cast("double"))).drop("_ids_key")
-    counts = bucketed.groupBy("_ids_range").agg(F.count(F.lit(1)).alias("_ids_n"))
+    bucketed = in_ranges(rows, order_by, bucket_rows)
+    counts = bucketed.groupBy("_le_range").agg(F.count(F.lit(1)).alias("_ids_n"))
     # One row per non-empty range: the running count of all rows in earlier ranges.
     offsets = counts.select(
-        "_ids_range",
+        "_le_range",
         F.coalesce(
-            F.sum("_ids_n").over(Window.orderBy("_ids_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_ids_n").over(Window.orderBy("_le_range").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).cast("bigint").alias("_ids_offset"),
     )
-    within = Window.partitionBy("_ids_range").orderBy(order_by)
+    within = Window.partitionBy("_le_range").orderBy(order_by)
     return (
-        bucketed.join(F.broadcast(offsets), "_ids_range")
+        bucketed.join(offsets, "_le_range")
         .withColumn(id_col, (base + F.col("_ids_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_ids_range", "_ids_offset")
+        .drop("_le_range", "_ids_offset")
     )

@@ -434,35 +434,40 @@ def payment_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Streaming (each run keeps its stream state in a new folder under the checkpoint location)
+# Streaming (a run with the ``root`` folder of an earlier one resumes it; by default each starts anew)
 
 
 def _stream_root(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/streams/{job}_{run_token()}"
 
 
-def streaming_checkout(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_checkout(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Place the checkout feed as a stream; returns one outcome per basket."""
-    root = _stream_root(spark, "streaming_checkout")
+    root = root or _stream_root(spark, "streaming_checkout")
     return checkout_stream.streaming_checkout(spark, load_shop(spark, folder), stream_path(folder, "checkout_lines"),
                                               root, NOW)
 
 
-def streaming_status_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the status feed as a stream; returns the current status of every changed order."""
-    root = _stream_root(spark, "streaming_status_updates")
+def streaming_status_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply the status feed as a stream; returns the current status of every changed order.
+
+    Also writes the orders table with these statuses, and the refused requests with their reason.
+    """
+    root = root or _stream_root(spark, "streaming_status_updates")
     job = status_stream.streaming_status_updates(spark, load_shop(spark, folder).shop_orders,
                                                  stream_path(folder, "status_requests"), root)
+    write_tables({"shop_orders": job.current_orders(), "refused_requests": job.refused()},
+                 new_database(spark, "tf_streamed_statuses"))
     return job.statuses()
 
 
-def streaming_paid_sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_paid_sales_by_customer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shop = load_shop(spark, folder)
-    root = _stream_root(spark, "streaming_paid_sales_by_customer")
+    root = root or _stream_root(spark, "streaming_paid_sales_by_customer")
     return payment_streams.streaming_paid_sales_by_customer(spark, shop.shop_orders, shop.customers,
                                                             stream_path(folder, "payments"), root)
 
 
-def hourly_paid_amount_stream(spark: SparkSession, folder: str) -> DataFrame:
-    root = _stream_root(spark, "hourly_paid_amount_stream")
+def hourly_paid_amount_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or _stream_root(spark, "hourly_paid_amount_stream")
     return payment_streams.hourly_paid_amount_stream(spark, stream_path(folder, "payments"), root)
