@@ -51,3 +51,25 @@ def test_probabilities_of_all_next_bytes_add_up(spark):
     before = mixing.sequences(data)[10] & ~np.uint64(255)
     every = scorer.mixer.log10_probability(before | np.arange(256, dtype=np.uint64))
     assert abs((10 ** every).sum() - 1) < 1e-6
+
+
+def test_no_context_gets_the_counts_of_another(spark):
+    # Made up for the test: random letters, which have very many different contexts.
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(600)]
+    scorer, _ = mixing.fit(spark.createDataFrame([*enumerate(texts[:500])], "doc_id long, text string"))
+
+    def sequences(some):
+        data, _ = mixing.plain_bytes(pa.array(some))
+        return mixing.sequences(data)[data != mixing.PAD]
+
+    def contexts(key):
+        byte, before = key & 255, key >> 8
+        for bit in range(7, -1, -1):
+            yield [(n, before % 256 ** n, (256 | byte) >> (bit + 1)) for n in range(1, 6)], byte >> bit & 1
+
+    seen = Counter((c, bit) for key in sequences(texts[:500]).tolist() for found, bit in contexts(key) for c in found)
+    new = sequences(texts[400:])
+    wanted = [[[math.log((seen[c, 1] + 0.03) / (seen[c, 0] + 0.03)) for c in found] for found, _ in contexts(key)]
+              for key in new.tolist()]
+    assert np.allclose(scorer.mixer.inputs(new, 0)[0], wanted, atol=0.002)

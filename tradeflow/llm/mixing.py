@@ -1,7 +1,8 @@
 """Language-model scores by logistic context mixing, beside those of plain word counts.
 
 Each bit of a text is predicted from the bytes before it.  For contexts of one to five bytes, a
-hashed table counts the zeros and ones that followed in the training texts.  Their predictions are
+table counts the zeros and ones that followed in the training texts; it grows with the number of
+contexts, and every process that scores holds it, at 16 bytes a context.  Their predictions are
 combined in the logistic domain with weights that a gate selects; the weights are learned online,
 from bits that are taken out of the counts first, as if they had not been seen.  A last table
 refines the mixed probability by how often such predictions came true.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from tradeflow.llm.arrays import bounded, lower_ascii, mix, span_hashes, text_by
 from tradeflow.session import cut_lineage
 
 ORDERS = 5
-SLOT_BITS = 23
+PART_BITS = 9
+PLACE_BITS = 32 - PART_BITS
 WORD_BITS = 20
 CACHE_BITS = 20
 TRAINERS = 16
@@ -126,14 +129,13 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     return found.groupBy("word", "key").agg(F.sum("times").alias("times")).where("times > 0")
 
 
-def bit_slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each sequence and bit of its last byte: the table slot of every context, and the bit."""
+def bit_contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each sequence and bit of its last byte: a different number for every context, and the bit."""
     byte, before = (keys & np.uint64(255)).astype(np.int64), keys >> np.uint64(8)
     shift = np.arange(7, -1, -1)
     node = (256 | byte[:, None]) >> (shift + 1)
     context = np.stack([before & np.uint64((1 << 8 * n) - 1) | np.uint64(n << 8 * ORDERS) for n in range(1, ORDERS + 1)], axis=1)
-    slots = mix(context[:, None, :] | node[:, :, None].astype(np.uint64) << np.uint64(48)) >> np.uint64(64 - SLOT_BITS)
-    return slots.astype(np.int64), byte[:, None] >> shift & 1
+    return mix(context[:, None, :] | node[:, :, None].astype(np.uint64) << np.uint64(48)), byte[:, None] >> shift & 1
 
 
 def pressed(array: np.ndarray) -> tuple[bytes, str]:
@@ -145,31 +147,92 @@ def unpressed(held: tuple[bytes, str]) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(held[0]), held[1])
 
 
+def place_in_part(contexts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Where the slot of each context is looked for first, by the bits between its part and its lower half."""
+    spread = contexts >> np.uint64(32) & np.uint64((1 << PLACE_BITS) - 1)
+    return (spread.astype(np.int64) * sizes) >> PLACE_BITS
+
+
+def own_slots(contexts: np.ndarray, seen: np.ndarray) -> tuple[int, np.ndarray]:
+    """A slot for each of the different ``contexts`` of a part, with its row of zeros and ones in ``seen``.
+
+    It is the first free one from its place on; half of the slots stay free, and so does the last.
+    Also returns the size that places are reckoned by.
+    """
+    # Half precision is exact up to 2048; larger pairs are scaled down together, which keeps their ratio.
+    seen = seen * np.minimum(1, 60_000 / seen.max(axis=1, keepdims=True))
+    pairs = np.ascontiguousarray(seen, np.float16).view(np.uint32).ravel().astype(np.uint64)
+    held, size = contexts & np.uint64(0xFFFFFFFF) | pairs << np.uint64(32), 2 * len(contexts)
+    slots = np.zeros(size + len(contexts) + 1, np.uint64)
+    at, left = place_in_part(contexts, size), np.arange(len(contexts))
+    while len(left):
+        free = left[slots[at[left]] == 0]
+        slots[at[free]] = held[free]
+        left = left[slots[at[left]] != held[left]]
+        at[left] += 1
+    return size, slots[:max(size, int(np.flatnonzero(slots)[-1]) + 2)]
+
+
 @dataclass
-class Mixer:
-    """Zeros and ones per slot, the gates' weights, and the refining table."""
+class ContextCounts:
+    """The zeros and ones that followed each context, in a slot of its own.
 
-    counts: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.full((24 * (ORDERS + 1), ORDERS), 1.2 / ORDERS))
-    refined: np.ndarray = field(default_factory=lambda: np.zeros((8 * STEPS, 2)))
+    A slot holds the lower half of the context's number, to know it by, and both counts.  The
+    slots come in parts by the number's highest bits; they stay compressed until they are used.
+    """
+
+    parts: list[tuple[int, int, tuple[bytes, str]]]
+
+    @cached_property
+    def slots(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All slots after a free one, and where each part begins and its size."""
+        begins, sizes = np.zeros((2, 1 << PART_BITS), np.int64)
+        slots, end = np.zeros(1 + sum(zstandard.frame_content_size(held) for *_, (held, _) in self.parts) // 8, np.uint64), 1
+        for part, size, held in self.parts:
+            own = unpressed(held)
+            slots[end:end + len(own)] = own
+            begins[part], sizes[part], end = end, size, end + len(own)
+        return slots, begins, sizes
+
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """Zeros and ones of each context, in a last dimension; none for one that never occurred."""
+        slots, begins, sizes = self.slots
+        flat = contexts.ravel()
+        part, half = (flat >> np.uint64(64 - PART_BITS)).astype(np.int64), flat.astype(np.uint32)
+        at = begins[part] + place_in_part(flat, sizes[part])
+        found = slots[at]
+        other = np.flatnonzero((found.astype(np.uint32) != half) & (found != 0))
+        while len(other):
+            at[other] += 1
+            now = found[other] = slots[at[other]]
+            other = other[(now.astype(np.uint32) != half[other]) & (now != 0)]
+        pairs = (found >> np.uint64(32)).astype(np.uint32).view(np.float16)
+        return pairs.astype(np.float32).reshape(*contexts.shape, 2)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"counts": pressed(self.counts)}
+        return {"parts": self.parts}
 
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state | {"counts": unpressed(state["counts"]).reshape(-1, 2)})
+
+@dataclass
+class Mixer:
+    """Zeros and ones per context, the gates' weights, and the refining table."""
+
+    counts: ContextCounts
+    weights: np.ndarray = field(default_factory=lambda: np.full((24 * (ORDERS + 1), ORDERS), 1.2 / ORDERS))
+    refined: np.ndarray = field(default_factory=lambda: np.zeros((8 * STEPS, 2)))
 
     def inputs(self, keys: np.ndarray, left_out: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Stretched predictions, gates and bits; ``left_out`` is taken from the counts of each bit."""
-        slots, bits = bit_slots(keys)
-        flat, places = self.counts.reshape(-1), 2 * slots + bits[:, :, None]
-        right, wrong = np.maximum(flat[places].astype(np.float32) - np.float32(left_out), 0), flat[places ^ 1].astype(np.float32)
+        contexts, bits = bit_contexts(keys)
+        zeros, ones = np.moveaxis(self.counts.find(contexts), -1, 0)
+        one = bits[:, :, None] == 1
+        right, wrong = np.maximum(np.where(one, ones, zeros) - np.float32(left_out), 0), np.where(one, zeros, ones)
         total = right + wrong
         known = (total > 0).sum(2)
         longest = np.take_along_axis(total, np.maximum(known - 1, 0)[:, :, None], 2)[:, :, 0]
         gates = (np.arange(8) * (ORDERS + 1) + known) * 3 + (longest > 2) + (longest > 20)
         sure = np.log((right + np.float32(0.03)) / (wrong + np.float32(0.03)))
-        return np.where(bits[:, :, None] == 1, sure, -sure), gates, bits
+        return np.where(one, sure, -sure), gates, bits
 
     def mixed(self, stretched: np.ndarray, gates: np.ndarray) -> np.ndarray:
         return np.clip((stretched * self.weights[gates]).sum(-1), -12, 12)
@@ -254,17 +317,18 @@ def fit(docs: DataFrame) -> tuple[LanguageScorer, DataFrame]:
     counts = cut_lineage(count_corpus(docs))
     words, grams = counts.where("word").select("key", "times"), counts.where("NOT word").select("key", "times")
 
-    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, PORTION):
                 part = batch.slice(at, PORTION)
-                found, bits = bit_slots(part.column("key").to_numpy().astype(np.uint64))
-                places = (2 * found + bits[:, :, None]).ravel()
-                order = np.argsort(places)
-                first = np.flatnonzero(np.append(True, np.diff(places[order]) != 0))
+                found, bits = bit_contexts(part.column("key").to_numpy().astype(np.uint64))
+                found, ones = found.ravel(), np.repeat(bits.ravel(), ORDERS)
+                order = np.argsort(found)
+                first = np.flatnonzero(np.append(True, np.diff(found[order]) != 0))
                 times = np.repeat(part.column("times").to_numpy(), 8 * ORDERS)
-                yield pa.RecordBatch.from_arrays([pa.array(places[order][first].astype(np.int32)), pa.array(
-                    np.add.reduceat(times[order], first))], ["place", "times"])
+                yield pa.RecordBatch.from_arrays([pa.array(found[order][first].view(np.int64)), *(pa.array(
+                    np.add.reduceat((times * which)[order], first)) for which in (1 - ones, ones))],
+                    ["context", "zeros", "ones"])
 
     def trained(task) -> list[np.ndarray]:
         """Run ``task`` on the sequences and their numbers, in a fixed number of parts."""
@@ -284,14 +348,18 @@ def fit(docs: DataFrame) -> tuple[LanguageScorer, DataFrame]:
         own.learn(keys, times)
         return own.weights
 
-    table = grams.mapInArrow(slots, "place int, times long").groupBy("place").agg(
-        F.sum("times").cast("float").alias("times")).toArrow()
-    seen = np.zeros(2 << SLOT_BITS, np.float32)
-    seen[table["place"].to_numpy()] = table["times"].to_numpy()
-    # Half precision is exact up to 2048; larger pairs are scaled down together, which keeps their ratio.
-    seen = seen.reshape(-1, 2)
-    seen *= np.minimum(1, 60_000 / np.maximum(seen.max(axis=1, keepdims=True), 1))
-    mixer = Mixer(seen.astype(np.float16))
+    def stored(part: pa.Table) -> pa.Table:
+        seen = np.column_stack([part["zeros"].to_numpy(), part["ones"].to_numpy()])
+        size, slots = own_slots(part["context"].to_numpy().view(np.uint64), seen)
+        held, kind = pressed(slots)
+        return pa.table({"part": part["part"][:1], "size": [size], "held": [held], "kind": [kind]})
+
+    # Each part's slots are filled where its counts are summed, so only compressed slots are collected.
+    counted = grams.mapInArrow(followed, "context long, zeros long, ones long").withColumn(
+        "part", F.shiftrightunsigned("context", 64 - PART_BITS)).repartition("part").groupBy("part", "context").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    rows = counted.groupBy("part").applyInArrow(stored, "part long, size long, held binary, kind string").toArrow()
+    mixer = Mixer(ContextCounts([(r["part"], r["size"], (r["held"], r["kind"])) for r in rows.to_pylist()]))
     if parts := trained(weights):
         mixer.weights = np.mean(parts, axis=0).reshape(mixer.weights.shape)
         mixer.refined = np.sum(trained(Mixer.outcomes), axis=0).reshape(mixer.refined.shape)
