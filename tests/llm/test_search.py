@@ -111,3 +111,16 @@ def test_rules_and_reputation(spark):
     assert rows[9] == ("h.bad", "/c", None, "block")
     assert rows[10][:3] == ("notbad", "/a", None)
     assert reputation.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_reputation_of_registered_domains(spark):
+    # Made-up hosts: of two sites under one suffix of two labels, the judged pages of one were all blocked.
+    rules = [Rule(False, "site.co.uk", "/a"), Rule(True, "fine.co.uk", "/a")]
+    judged = [f"http://h{i % 5}.site.co.uk/a/{i}" for i in range(60)] + [f"http://h{i % 9}.fine.co.uk/a/{i}" for i in range(600)]
+    new = ["http://news.site.co.uk/c", "http://news.site.co.uk:8080/c", "http://me@h1.site.co.uk:80/c", "http://news.fine.co.uk:80/c",
+           "http://other.co.uk/c"]
+    pages = spark.createDataFrame([*enumerate(new + judged)], "page_id long, url string")
+    rows = {r.page_id: r for r in reputation.judge_urls(pages, rules).collect()}
+    assert len(rows) == len(new + judged)
+    assert [rows[i].verdict for i in range(5)] == ["block"] * 3 + ["allow"] * 2
+    assert rows[1].host == "news.site.co.uk:8080"

@@ -7,7 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = ("suffix", "domain", "host")
+LEVELS = ("suffix", "domain", "server")
+# Suffixes of two labels under which domains are registered.
+LONG_SUFFIXES = [f"{label}.{country}" for country, labels in {
+    "ar": "com edu gob net org", "au": "asn com edu gov id net org", "bd": "com edu gov net org",
+    "br": "blog com edu gov net org", "cn": "ac com edu gov net org", "co": "com edu gov net org", "cy": "com gov net org",
+    "eg": "com edu gov net org", "hk": "com edu gov net org", "id": "ac co go or sch web", "il": "ac co gov net org",
+    "in": "ac co edu gov net nic org", "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or",
+    "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov net org", "ng": "com edu gov net org",
+    "nz": "ac co geek govt net org school", "pe": "com edu gob net org", "ph": "com edu gov net org",
+    "pk": "com edu gov net org", "pl": "com edu gov net org", "sa": "com edu gov net org", "sg": "com edu gov net org",
+    "th": "ac co go in or", "tr": "com edu gov net org", "tw": "com edu gov net org", "ua": "com edu gov net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub net org", "ve": "co com edu gob net org",
+    "vn": "com edu gov net org", "za": "ac co gov net org web"}.items() for label in labels.split()]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,8 +56,14 @@ def by_rules(rules: list[Rule], host: Column, path: Column) -> tuple[Column, Col
 
 
 def with_levels(df: DataFrame) -> DataFrame:
-    """Add the registered domain (the last two labels of ``host``) and the suffix (the last)."""
-    return df.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    """Add the server (``host`` without user, port and last dot), its registered domain and its suffix.
+
+    A suffix is the last label, or the last two if they are in ``LONG_SUFFIXES``; a domain has one more.
+    """
+    named = df.withColumn("server", F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", ""))
+    one, two, three = (F.substring_index("server", ".", -n) for n in (1, 2, 3))
+    long = two.isin(LONG_SUFFIXES)
+    return named.withColumns({"domain": F.when(long, three).otherwise(two), "suffix": F.when(long, two).otherwise(one)})
 
 
 def spread(groups: DataFrame, parent_share: Column) -> float:
@@ -64,10 +82,10 @@ def spread(groups: DataFrame, parent_share: Column) -> float:
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame:
-    """Posterior share of good pages for every host, domain and suffix in ``outcomes``.
+    """Posterior share of good pages for every server, domain and suffix in ``outcomes``.
 
     ``outcomes`` has ``host`` and ``good`` (boolean).  A suffix is drawn towards the overall share,
-    a domain towards its suffix and a host towards its domain, each by a beta prior whose strength
+    a domain towards its suffix and a server towards its domain, each by a beta prior whose strength
     the groups themselves show.  Returns ``level``, ``name``, ``share`` and ``upper``, the bound
     that the true share exceeds only with the chance that ``deviations`` stands for.
     """
@@ -97,8 +115,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least: float = 0.5) -> DataF
 
     The longest fitting rule decides.  Pages without one are judged by their host's reputation,
     or their domain's or suffix's if no page of the host has an outcome: blocked if even the upper
-    bound of its good share is below ``least``.  The outcomes are those of the pages that rules
-    judge.  Nothing known means allowed.
+    bound of its good share is below ``least``.  User and port do not matter to it.  The outcomes
+    are those of the pages that rules judge.  Nothing known means allowed.
 
     Returns page_id, host, path, rule (null if none fits) and verdict.  A null URL, or one without
     ``://``, has an empty host and path and is allowed.  Repeated rows and null ids stay; other
@@ -110,11 +128,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least: float = 0.5) -> DataF
     known = with_levels(split.select("*", rule.alias("rule"), allow.alias("allow")))
     # Every host gets its verdict once, so pages are joined to one small row for each host.
     reputation = host_reputation(known.select("host", F.col("allow").alias("good")))
-    hosts = known.select(*LEVELS).distinct()
+    hosts = known.select("host", *LEVELS).distinct()
     for level in LEVELS:
         named = reputation.where(F.col("level") == level)
         hosts = hosts.join(named.select(F.col("name").alias(level), F.col("upper").alias(f"{level}_upper")), level, "left")
-    bound = F.coalesce("host_upper", "domain_upper", "suffix_upper", F.lit(1.0))
+    bound = F.coalesce("server_upper", "domain_upper", "suffix_upper", F.lit(1.0))
     good = F.coalesce("allow", "reputed", F.lit(True))
     return known.join(hosts.select("host", (bound >= least).alias("reputed")), "host", "left").select(
         "page_id", "host", "path", "rule", F.when(good, "allow").otherwise("block").alias("verdict"))
