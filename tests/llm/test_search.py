@@ -113,6 +113,16 @@ def test_rules_and_reputation(spark):
     assert reputation.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_passages_in_late_rows_of_a_large_batch():
+    draw = random.Random(7)
+    letters = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=900_000))
+    short = [letters[at:at + 10] for at in range(0, 600_000, 10)]
+    block = decontaminate.Passages([*range(60_001)], [*short, letters[600_000:]], 0.1)
+    found = block.find(pa.array(["nothing here"] * 20_000 + short[-500:]))
+    assert not any(found[:20_000])
+    assert [[f["item_id"] for f in row] for row in found[20_000:]] == [[i] for i in range(59_500, 60_000)]
+
+
 def test_reputation_of_registered_domains(spark):
     # Made-up hosts: of two sites under one suffix of two labels, the judged pages of one were all blocked.
     rules = [Rule(False, "site.co.uk", "/a"), Rule(True, "fine.co.uk", "/a")]

@@ -87,18 +87,23 @@ class Passages:
     def candidates(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Row, passage and lowest diagonal of each band with enough shared q-grams."""
         row, item, place, diagonal = self.shared(points, starts)
+        need = np.maximum(self.sizes - GRAM + 1 - GRAM * self.edits, 1)
+        # Pairs of row and passage, then their bands, are numbered as they occur: one key of all
+        # columns can exceed 64 bits.  A pair with too few shared q-grams has no band with enough.
+        pairs, pair, many = np.unique(row * len(self.ids) + item, return_inverse=True, return_counts=True)
+        likely = many[pair] >= need[item]
+        pair, item, place, diagonal = pair[likely], item[likely], place[likely], diagonal[likely]
         longest = int(self.sizes.max(initial=0)) + 1
         band = (diagonal + longest) // (self.edits[item] + 1)
         span = int(band.max(initial=0)) + 2
         # A band and the next one count together; a place in the passage counts once.
-        key = ((row * len(self.ids) + item) * span + band + 1) * longest + place
-        keys = distinct(np.concatenate([key, key - longest])) // longest
-        keys, counts = np.unique(keys, return_counts=True)
-        item = keys // span % len(self.ids)
-        need = np.maximum(self.sizes[item] - GRAM + 1 - GRAM * self.edits[item], 1)
-        keys, item = keys[counts >= need], item[counts >= need]
-        band = keys % span - 1
-        return keys // span // len(self.ids), item, band * (self.edits[item] + 1) - longest
+        own = pair * span + band + 1
+        bands, number = np.unique(np.concatenate([own, own - 1]), return_inverse=True)
+        counts = np.bincount(distinct(number * longest + np.tile(place, 2)) // longest, minlength=len(bands))
+        row, item = np.divmod(pairs[bands // span], len(self.ids))
+        enough = counts >= need[item]
+        row, item, band = row[enough], item[enough], bands[enough] % span - 1
+        return row, item, band * (self.edits[item] + 1) - longest
 
     def align(self, points: np.ndarray, starts: np.ndarray, row: int, item: int, diagonal: int) -> tuple[int, int]:
         """Fewest edits that turn the passage into a part of the text in this band, and its start."""
