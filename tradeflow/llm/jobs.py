@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm import (decontaminate, language, mixing, packing, parsing, quality, reputation, simhash, token_files,
-                           toxicity)
+from tradeflow.llm import (blend, decontaminate, language, mixing, packing, parsing, quality, ranking, reputation, simhash,
+                           token_files, toxicity)
 from tradeflow.llm.reputation import Rule
 from tradeflow.session import checkpoint_root
 
@@ -102,3 +102,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scored = mixing.score(docs, *mixing.fit(docs.where(remainder(10) != 0)))
     return scored.withColumn("held_out", remainder(10) == 0)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix half as large again, with weights by source."""
+    return blend.mix_sources(table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranking.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=10)
