@@ -53,3 +53,18 @@ def assign_ids(rows: DataFrame, base: Column, id_col: str, order_by: str = "requ
         .withColumn(id_col, (base + F.col("_ids_offset") + F.row_number().over(within)).cast("bigint"))
         .drop("_le_range", "_ids_offset")
     )
+
+
+def number_in_order(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add ``name``: each row's place from 1 in the order of any columns (nulls first), stored.
+
+    The rows are sorted over many tasks; each part is numbered on its own and shifted by the number
+    of rows in the parts before it.
+    """
+    ordered = cut_lineage(rows.orderBy(*order).withColumn("_ids_part", F.spark_partition_id()))
+    parts = ordered.groupBy("_ids_part").agg(F.count(F.lit(1)).alias("_ids_n"))
+    before = Window.orderBy("_ids_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_ids_part", F.coalesce(F.sum("_ids_n").over(before), F.lit(0)).alias("_ids_offset"))
+    within = Window.partitionBy("_ids_part").orderBy(*order)
+    placed = ordered.withColumn(name, F.row_number().over(within)).join(offsets, "_ids_part")
+    return placed.select(*rows.columns, (F.col(name) + F.col("_ids_offset")).cast("bigint").alias(name))

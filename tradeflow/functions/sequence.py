@@ -69,3 +69,21 @@ def last_earlier(df: DataFrame, key: str, order: str, values: dict[str, str],
     joined = within.join(carried, [key, "_le_range"])
     return joined.select(*df.columns, *[F.coalesce(f"_le_in_{out}", f"_le_carry_{out}").alias(out)
                                         for out in values])
+
+
+def sum_earlier(df: DataFrame, key: str, order: str, value: str, out: str, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows with the same ``key`` and a smaller ``order`` (0 if none).
+
+    Nulls in ``value`` add nothing.  Rows may share an ``order``; they don't count for each other.
+    """
+    total = F.coalesce(F.sum(value), F.lit(0))
+    ranged = in_ranges(df, order, range_rows)
+    # An order lies in one range, so earlier rows are those of earlier ranges and earlier ones within.
+    before = Window.partitionBy(key, "_le_range").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    level = Window.partitionBy(key, "_le_range", order)
+    within = ranged.withColumn("_le_in", F.coalesce(F.sum(value).over(before), F.lit(0))
+                               - F.coalesce(F.sum(value).over(level), F.lit(0)))
+    earlier = Window.partitionBy(key).orderBy("_le_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(key, "_le_range").agg(total.alias("_le_sum"))
+    carried = sums.select(key, "_le_range", F.coalesce(F.sum("_le_sum").over(earlier), F.lit(0)).alias("_le_carry"))
+    return within.join(carried, [key, "_le_range"]).select(*df.columns, (F.col("_le_in") + F.col("_le_carry")).alias(out))

@@ -40,8 +40,8 @@ def _verdict(checks: list[tuple[Column, int, str]]) -> tuple[Column, Column]:
 
 
 def _with_new_order_ids(verdicts: DataFrame, shop_orders: DataFrame, base: Column | None = None,
-                        issued: DataFrame | None = None) -> DataFrame:
-    """Give accepted requests order ids above ``base`` (default: the current maximum), in request_id order.
+                        issued: DataFrame | None = None, order_by: str = "request_id") -> DataFrame:
+    """Give accepted requests order ids above ``base`` (default: the current maximum), in order of ``order_by``.
 
     Requests in ``issued`` (request_id, new_order_id) keep the id that they have.
 
@@ -52,7 +52,7 @@ def _with_new_order_ids(verdicts: DataFrame, shop_orders: DataFrame, base: Colum
     if base is None:
         base = next_id_base(shop_orders, "order_id")
     if issued is None:
-        return assign_ids(accepted, base, "new_order_id", stored=True).unionByName(rejected)
+        return assign_ids(accepted, base, "new_order_id", order_by, stored=True).unionByName(rejected)
     kept = accepted.join(issued, "request_id")
     fresh = cut_lineage(accepted.join(issued, "request_id", "left_anti"))
     return assign_ids(fresh, base, "new_order_id", stored=True).unionByName(kept).unionByName(rejected)
@@ -168,6 +168,18 @@ def decide_baskets(shop: Shop, checkout_lines: DataFrame, now: datetime | str,
     return decided, _order_rows(decided, priced, now)
 
 
+def decide_in_order(shop: Shop, priced: DataFrame, order: DataFrame,
+                    now: datetime | str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Decide baskets whose lines are priced already; ``order`` (request_id, tick) says which runs first.
+
+    Returns the same as :func:`decide_baskets`, with ``tick``.
+    """
+    priced = cut_lineage(priced)
+    verdicts = cut_lineage(checkout_verdicts(shop, priced, priced).join(order, "request_id"))
+    decided = _with_new_order_ids(verdicts, shop.shop_orders, order_by="tick")
+    return decided, _order_rows(decided, priced, now)
+
+
 CHECKOUT_REJECTION_SUMMARY_COLUMNS = ("outcome", "error_number", "basket_count", "line_count")
 
 
