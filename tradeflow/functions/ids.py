@@ -27,17 +27,17 @@ def next_id_base(existing: DataFrame, id_col: str) -> Column:
 
 
 def assign_ids(rows: DataFrame, base: Column, id_col: str, order_by: str = "request_id",
-               bucket_rows: int = BUCKET_ROWS, stored: bool = False) -> DataFrame:
+               bucket_rows: int = BUCKET_ROWS, stored: bool = False, splits: list[float] | None = None) -> DataFrame:
     """Add ``id_col = base + rank of order_by`` (1-based) to every row.
 
     ``order_by`` must be unique among ``rows``.  Unless the caller says the rows are already
     ``stored`` (read from a checkpoint or table, through deterministic steps only), they are
     materialised once (reliable checkpoint), so the statistics and the numbering read the same rows.
-    The offsets table has one row per range of ``bucket_rows`` rows, so Spark decides how to join it.
+    ``splits`` are known range bounds of ``order_by``.  The offsets table has one row per range of ``bucket_rows`` rows, so Spark decides how to join it.
     """
     if not stored:
         rows = cut_lineage(rows)
-    bucketed = in_ranges(rows, order_by, bucket_rows)
+    bucketed = in_ranges(rows, order_by, bucket_rows, splits)
     counts = bucketed.groupBy("_le_range").agg(F.count(F.lit(1)).alias("_ids_n"))
     # One row per non-empty range: the running count of all rows in earlier ranges.
     offsets = counts.select(

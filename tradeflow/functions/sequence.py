@@ -18,25 +18,31 @@ from pyspark.sql import functions as F
 RANGE_ROWS = 1 << 20
 
 
-def in_ranges(df: DataFrame, order: str, range_rows: int = RANGE_ROWS) -> DataFrame:
-    """Add ``_le_range``, the range of ``order`` that a row falls into.
-
-    The boundaries come from one approximate-quantile pass, one for every ``range_rows`` rows, and a
-    row's range is a binary search over them, so every branch of a plan places a row alike.
-    """
+def range_splits(df: DataFrame, order: str, range_rows: int = RANGE_ROWS) -> list[float]:
+    """Bounds of ranges of ``order`` with about ``range_rows`` rows each, from one approximate-quantile pass."""
     ranges = max(2, -(-df.count() // range_rows))
     probs = [i / ranges for i in range(1, ranges)]
     accuracy = max(10_000, 10 * ranges)
     bounds = df.agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy)).first()[0] or [0.0]
-    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    return [float("-inf"), *sorted(set(bounds)), float("inf")]
+
+
+def in_ranges(df: DataFrame, order: str, range_rows: int = RANGE_ROWS, splits: list[float] | None = None) -> DataFrame:
+    """Add ``_le_range``, the range of ``order`` that a row falls into.
+
+    A row's range is a binary search over ``splits``, so every branch of a plan places a row alike.
+    Callers that range several parts of one table pass its splits, so that it is surveyed only once.
+    """
+    splits = splits or range_splits(df, order, range_rows)
     splitter = Bucketizer(splits=splits, inputCol="_le_key", outputCol="_le_range")
     return splitter.transform(df.withColumn("_le_key", F.col(order).cast("double"))).drop("_le_key")
 
 
-def running_extremes(df: DataFrame, key: str, order: str, value: str, range_rows: int = RANGE_ROWS) -> DataFrame:
+def running_extremes(df: DataFrame, key: str, order: str, value: str, range_rows: int = RANGE_ROWS,
+                     splits: list[float] | None = None) -> DataFrame:
     """The highest and lowest running sum of ``value`` per key in ``order``: ``key``, ``highest``, ``lowest``."""
     so_far = Window.partitionBy(key, "_le_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    within = in_ranges(df.select(key, order, value), order, range_rows).withColumn("_sum", F.sum(value).over(so_far))
+    within = in_ranges(df.select(key, order, value), order, range_rows, splits).withColumn("_sum", F.sum(value).over(so_far))
     ranges = within.groupBy(key, "_le_range").agg(
         F.max("_sum").alias("_high"), F.min("_sum").alias("_low"), F.sum(value).alias("_all"))
     earlier = Window.partitionBy(key).orderBy("_le_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,13 +52,13 @@ def running_extremes(df: DataFrame, key: str, order: str, value: str, range_rows
 
 
 def last_earlier(df: DataFrame, key: str, order: str, values: dict[str, str],
-                 range_rows: int = RANGE_ROWS) -> DataFrame:
+                 range_rows: int = RANGE_ROWS, splits: list[float] | None = None) -> DataFrame:
     """Add, for each ``out: value`` pair, ``out`` = the last non-null ``value`` among rows with the
     same ``key`` and a smaller ``order`` (NULL when there is none).
 
     ``key`` must be non-null and ``order`` unique within a key.
     """
-    ranged = in_ranges(df, order, range_rows)
+    ranged = in_ranges(df, order, range_rows, splits)
     before = Window.partitionBy(key, "_le_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.select("*", *[F.last(v, ignorenulls=True).over(before).alias(f"_le_in_{out}")
                                   for out, v in values.items()])

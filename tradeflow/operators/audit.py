@@ -60,9 +60,13 @@ def _duplicates(df: DataFrame, name: str, *keys) -> DataFrame:
 
 
 def _orphans(child: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
-    """Child rows whose key has no parent row (repeated rows count each time)."""
-    missing = child.select(key).join(parent.select(key).distinct(), key, "left_anti")
-    return missing.agg(F.lit(name).alias("check_name"), F.count(F.lit(1)).cast("bigint").alias("violation_count"))
+    """Child rows whose key has no parent row (repeated rows count each time).
+
+    Rows are counted per key before the join, so a best seller's lines are not moved.
+    """
+    rows = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    missing = rows.join(parent.select(key).distinct(), key, "left_anti")
+    return missing.agg(F.lit(name).alias("check_name"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violation_count"))
 
 
 def integrity_violations(shop: Shop) -> DataFrame:

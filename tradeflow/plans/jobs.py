@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradeflow.model import Change
 from tradeflow.operators import (allotment, audit, changes, derive, identity, learning, orders, reports, sketches,
                                  trends)
-from tradeflow.plans import feeds, output, stored, workflows
+from tradeflow.plans import feeds, output, repair, stored, timeline, workflows
 from tradeflow.plans.output import new_database, write_table, write_tables
 from tradeflow.plans.stored import StoredShop
 from tradeflow.session import checkpoint_root, run_token
@@ -367,6 +367,17 @@ def apply_all_requests(spark: SparkSession, folder: str) -> DataFrame:
     return workflows.apply_all_requests(spark, load_shop(spark, folder), feeds_in, NOW, live_database="tf_live_shop")
 
 
+def replay_all_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the four feeds as one timeline; returns what became of each basket."""
+    feeds_in = {name: load_feed(spark, folder, name) for name in timeline.FEED_ORDER}
+    return save_change(spark, "replay_all_requests", timeline.replay_all_requests(load_shop(spark, folder), feeds_in, NOW))
+
+
+def repair_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a mended copy of the shop and count what merged and what was set aside."""
+    return repair.repair_shop(load_shop(spark, folder), new_database(spark, "tf_repaired"))
+
+
 def run_change_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the shop and run all insert, update and delete steps on it, one after another."""
     shop = StoredShop.create(load_shop(spark, folder), new_database(spark, "tf_scripts"))
