@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,10 @@ def test_without_any_labels(spark, corpus, odd_docs):
     assert toxicity.train_toxicity(odd_docs, none) is None
     tongue = language.train_languages(none)
     assert odd_docs.select(language.language(spark, tongue).alias("l")).where("l.lang <> 'und'").count() == 0
+
+
+def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["c b a", "b a b a c", "", "a", None, "b a b a c", "x " * 50]
+    together = quality.text_statistics(pa.array(texts))
+    for place, text in enumerate(texts):
+        assert (together[place] == quality.text_statistics(pa.array([text], pa.string()))[0]).all()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def test_passages_within_the_edit_budget_are_found(spark):
         plain = " ".join(text.lower().split())
         for j, passage in enumerate(passages):
             edits = edit_distance_to_part(passage, plain)
-            if edits <= min(int(len(passage) * 0.1), len(passage) // 8 - 1):
+            if len(passage) >= 8 and edits <= int(len(passage) * 0.1):
                 best[i, j] = edits
     assert {(r.doc_id, r.item_id): r.edits for r in found} == best
 
@@ -116,7 +117,7 @@ def test_rules_and_reputation(spark):
 def test_passages_in_late_rows_of_a_large_batch():
     draw = random.Random(7)
     letters = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=900_000))
-    short = [letters[at:at + 10] for at in range(0, 600_000, 10)]
+    short = [letters[at:at + 9] for at in range(0, 600_000, 10)]
     block = decontaminate.Passages([*range(60_001)], [*short, letters[600_000:]], 0.1)
     found = block.find(pa.array(["nothing here"] * 20_000 + short[-500:]))
     assert not any(found[:20_000])
@@ -134,3 +135,28 @@ def test_reputation_of_registered_domains(spark):
     assert len(rows) == len(new + judged)
     assert [rows[i].verdict for i in range(5)] == ["block"] * 3 + ["allow"] * 2
     assert rows[1].host == "news.site.co.uk:8080"
+
+
+def test_short_passages_get_their_whole_edit_budget():
+    # Made up for the test: each copy has as many changed letters as a tenth of its length allows.
+    for size in (8, 10, 15, 20, 23, 30, 31, 40):
+        passage = "abcdefghijklmnopqrstuvwxyz0123456789äöüß"[:size]
+        edits = size // 10
+        copy = "".join("_" if edits and i % (size // edits) == size // edits // 2 else c for i, c in enumerate(passage))
+        found = [x for block in decontaminate.indexed([1], [passage], 0.1)
+                 for x in block.find(pa.array(["some text", f"before {copy} after"]))[1]]
+        assert found == [{"item_id": 1, "start": 7, "edits": sum(a != b for a, b in zip(passage, copy, strict=True))}]
+
+
+def test_repetitive_texts_take_bounded_memory(monkeypatch):
+    """A rule of dashes in a passage meets texts that are all dashes."""
+    block = decontaminate.Passages([1, 2], ["-" * 200, "a table " + "-" * 80 + " and its end"], 0.1)
+    text = pa.array(["-" * 160_000, "x" + "-" * 3000 + " some words a table " + "-" * 79 + " and its end", "-" * 150])
+    tracemalloc.start()
+    found = block.find(text)
+    assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    tracemalloc.stop()
+    assert [[(x["item_id"], x["edits"]) for x in row] for row in found] == [[(1, 0)], [(1, 0), (2, 1)], []]
+    # Slices of any size find the same.
+    monkeypatch.setattr(decontaminate, "MOST_SHARED", 500)
+    assert block.find(text.slice(1)) == found[1:]

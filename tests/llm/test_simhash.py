@@ -65,3 +65,14 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     found = components.connected_components(spark.createDataFrame(chain + star, "a long, b long"))
     rows = {r.node: r.component for r in found.collect()}
     assert rows == {i: 100 for i in range(100, 161)} | {i: 1 for i in [1, *range(1000, 1400)]}
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = ["the first text is about cats and dogs", "another one speaks of the weather at sea", "the first text is about cats and dogs"]
+    rows = [(5, texts[0], "a"), (5, texts[1], "b"), (7, texts[2], "c"), (None, texts[1], "d"), (None, "no id but its own words", "e"),
+            (None, "no id but its own words", "e"), (9, texts[1], "f"), (9, None, "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bits string").repartition(4)
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.bits for r in kept.collect()) == ["a", "b", "e", "g"]
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0

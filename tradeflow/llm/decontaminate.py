@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.arrays import distinct, mix, parts, text_points
 
-GRAM = 8
+# Characters of a q-gram; shorter ones serve passages that could not share any after all their edits.
+GRAM, SHORT_GRAM = 8, 4
+SHORTEST = 8
+# Shared q-grams that are looked at together; repetitive texts share very many with repetitive passages.
+MOST_SHARED = 1 << 20
 BLOCK_CHARACTERS = 2 << 20
 FILTER_BITS = 22
 STEP = 0x9E3779B97F4A7C15
@@ -36,10 +40,10 @@ def plain_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points[kept], np.concatenate([[0], np.cumsum(kept)])[starts]
 
 
-def grams(points: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` characters from every place on (a power of two of them)."""
+def grams(points: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """A hash of the ``size`` characters from every place on (a power of two of them)."""
     found, width, step = points.astype(np.uint64), 1, STEP
-    while width < GRAM:
+    while width < size:
         found = found[:-width] * np.uint64(step) + found[width:] if len(found) > width else found[:0]
         width, step = 2 * width, step * step % (1 << 64)
     return mix(found)
@@ -52,16 +56,19 @@ class Passages:
     ids: list
     texts: list[str]
     error: float
+    gram: int = GRAM
     sizes: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
         self.points, self.starts = plain_points(pa.array(self.texts, pa.string()))
         self.sizes = np.diff(self.starts)
-        self.edits = np.maximum(np.minimum((self.sizes * self.error).astype(np.int64), self.sizes // GRAM - 1), 0)
-        found = grams(self.points)
+        self.edits = (self.sizes * self.error).astype(np.int64)
+        # Of passages in which edits can change every q-gram, none is looked for here.
+        self.fit = (self.sizes >= SHORTEST) & (self.sizes >= self.gram * (self.edits + 1))
+        found = grams(self.points, self.gram)
         place = np.arange(len(found))
         item = np.searchsorted(self.starts, place, side="right") - 1
-        inside = place + GRAM <= self.starts[item + 1]
+        inside = (place + self.gram <= self.starts[item + 1]) & self.fit[item]
         found, self.item, self.place = found[inside], item[inside], (place - self.starts[item])[inside]
         order = np.argsort(found, kind="stable")
         self.item, self.place = self.item[order], self.place[order]
@@ -69,25 +76,38 @@ class Passages:
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.distinct >> np.uint64(64 - FILTER_BITS)] = True
 
-    def shared(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text row, passage, place in it and diagonal of every q-gram that a text shares with it."""
-        found = grams(points)
+    def shared(self, points: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text row, passage, place in it and diagonal of every q-gram that a text shares with it.
+
+        They come in slices of the texts.  Each slice goes back by more than the longest passage, so
+        that no passage is cut.
+        """
+        found = grams(points, self.gram)
         at = np.flatnonzero(self.filter[found >> np.uint64(64 - FILTER_BITS)])
         known = np.searchsorted(self.distinct, found[at])
         same = self.distinct[np.minimum(known, len(self.distinct) - 1)] == found[at]
         at, known = at[same], known[same]
         row = np.searchsorted(starts, at, side="right") - 1
-        inside = at + GRAM <= starts[row + 1]
+        inside = at + self.gram <= starts[row + 1]
         at, known, row = at[inside], known[inside], row[inside]
         times = self.count[known]
-        which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - self.first[known], times)
-        place = self.place[which]
-        return np.repeat(row, times), self.item[which], place, np.repeat(at, times) - place
-
-    def candidates(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row, passage and lowest diagonal of each band with enough shared q-grams."""
-        row, item, place, diagonal = self.shared(points, starts)
-        need = np.maximum(self.sizes - GRAM + 1 - GRAM * self.edits, 1)
+        total = np.cumsum(times)
+        reach = int((self.sizes + self.edits).max(initial=0)) + self.gram
+        begin, end = 0, 0
+        while end < len(at):
+            end = int(np.searchsorted(total, total[begin] - times[begin] + MOST_SHARED, side="right"))
+            end = max(end, int(np.searchsorted(at, at[begin] + 2 * reach)))
+            part = slice(begin, end)
+            many = times[part]
+            which = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - self.first[known[part]], many)
+            place = self.place[which]
+            yield np.repeat(row[part], many), self.item[which], place, np.repeat(at[part], many) - place
+            if end < len(at):
+                begin = int(np.searchsorted(at, at[end] - reach))
+
+    def candidates(self, row: np.ndarray, item: np.ndarray, place: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Row, passage and lowest diagonal of each band with enough of the shared q-grams."""
+        need = self.sizes - self.gram + 1 - self.gram * self.edits
         # Pairs of row and passage, then their bands, are numbered as they occur: one key of all
         # columns can exceed 64 bits.  A pair with too few shared q-grams has no band with enough.
         pairs, pair, many = np.unique(row * len(self.ids) + item, return_inverse=True, return_counts=True)
@@ -128,30 +148,40 @@ class Passages:
         points, starts = plain_points(texts)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         if len(self.distinct):
-            for row, item, diagonal in zip(*(x.tolist() for x in self.candidates(points, starts)), strict=True):
-                if best.get((row, item), (1, 0))[0]:
-                    edits, at = self.align(points, starts, row, item, diagonal)
-                    if edits <= self.edits[item]:
-                        best[row, item] = min(best.get((row, item), (edits, at)), (edits, at))
+            for shared in self.shared(points, starts):
+                for row, item, diagonal in zip(*(x.tolist() for x in self.candidates(*shared)), strict=True):
+                    if best.get((row, item), (1, 0))[0]:
+                        edits, at = self.align(points, starts, row, item, diagonal)
+                        if edits <= self.edits[item]:
+                            best[row, item] = min(best.get((row, item), (edits, at)), (edits, at))
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for (row, item), (edits, at) in sorted(best.items()):
             found[row].append({"item_id": self.ids[item], "start": at, "edits": edits})
         return found
 
 
+def indexed(ids: list, texts: list[str], error: float) -> Iterator[Passages]:
+    """Passages with long q-grams, and again with short ones those that need them."""
+    block = Passages(ids, texts, error)
+    yield block
+    short = np.flatnonzero(~block.fit & (block.sizes >= SHORTEST)).tolist()
+    if short:
+        yield Passages([ids[i] for i in short], [texts[i] for i in short], error, SHORT_GRAM)
+
+
 def blocks(benchmark: DataFrame, error: float, most: int = BLOCK_CHARACTERS) -> Iterator[Passages]:
     """The benchmark (item_id, text) in blocks of at most ``most`` characters, or one passage."""
     ids, texts, size = [], [], 0
     rows = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
     for item_id, text in rows.toLocalIterator():
         if texts and size + len(text) > most:
-            yield Passages(ids, texts, error)
+            yield from indexed(ids, texts, error)
             ids, texts, size = [], [], 0
         ids.append(item_id)
         texts.append(text)
         size += len(text)
     if texts:
-        yield Passages(ids, texts, error)
+        yield from indexed(ids, texts, error)
 
 
 def passages_in(spark: SparkSession, benchmark: DataFrame, text: str = "text", error: float = 0.1) -> Column:
@@ -161,8 +191,11 @@ def passages_in(spark: SparkSession, benchmark: DataFrame, text: str = "text", e
     added or missing.  ``start`` counts characters with runs of white space as one.  A passage is
     reported once for a text, where it fits best.  Null and empty texts hold nothing; null passages
     and those shorter than 8 characters are never found.  The benchmark is searched in blocks of
-    bounded size, every text against every block.
+    bounded size, every text against every block.  ``error`` is at most an eighth, so that even the
+    shortest passages share a few characters in a row with their edited copies.
     """
+    if not 0 <= error <= 1 / GRAM:
+        raise ValueError("error must lie between 0 and an eighth")
     kind = f"array<struct<item_id:{benchmark.schema['item_id'].dataType.simpleString()},start:long,edits:long>>"
     found = F.array().cast(kind)
     for block in blocks(benchmark, error):

@@ -101,7 +101,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability by two models; a tenth of the documents is held out."""
     docs = table(spark, folder, "documents")
     scored = mixing.score(docs, *mixing.fit(docs.where(remainder(10) != 0)))
-    return scored.withColumn("held_out", remainder(10) == 0)
+    rest = [c for c in scored.columns if c != "doc_id"]
+    return scored.select("doc_id", (remainder(10) == 0).alias("held_out"), *rest)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Language-model scores by logistic context mixing, beside those of plain word counts.
 
-Each bit of a text is predicted from the bytes before it.  For contexts of one to five bytes, a
-table counts the zeros and ones that followed in the training texts; it grows with the number of
-contexts, and every process that scores holds it, at 16 bytes a context.  Their predictions are
+Each bit of a text is predicted from the bytes before it.  For contexts of one to five bytes, tables
+say how often which byte followed in the training texts, and so how often each of its bits was one.
+They grow with the number of different sequences of six bytes; every process that scores holds them,
+at 16 bytes for each sequence and context size.  The contexts' predictions are
 combined in the logistic domain with weights that a gate selects; the weights are learned online,
 from bits that are taken out of the counts first, as if they had not been seen.  A last table
 refines the mixed probability by how often such predictions came true.
@@ -13,7 +14,7 @@ which repeat so much that a text's length hardly matters to what is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -25,15 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.arrays import bounded, lower_ascii, mix, span_hashes, text_bytes
+from tradeflow.llm.arrays import bounded, lower_ascii, span_hashes, text_bytes
 from tradeflow.session import cut_lineage
 
 ORDERS = 5
-PART_BITS = 9
-PLACE_BITS = 32 - PART_BITS
 WORD_BITS = 20
 CACHE_BITS = 20
-TRAINERS = 16
+SEQUENCES_PER_TASK = 1 << 17
 STEPS = 24
 SPACE, END, PAD = 32, 255, 254
 END_KEY = 0
@@ -129,17 +128,13 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     return found.groupBy("word", "key").agg(F.sum("times").alias("times")).where("times > 0")
 
 
-def bit_contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each sequence and bit of its last byte: a different number for every context, and the bit."""
-    byte, before = (keys & np.uint64(255)).astype(np.int64), keys >> np.uint64(8)
-    shift = np.arange(7, -1, -1)
-    node = (256 | byte[:, None]) >> (shift + 1)
-    context = np.stack([before & np.uint64((1 << 8 * n) - 1) | np.uint64(n << 8 * ORDERS) for n in range(1, ORDERS + 1)], axis=1)
-    return mix(context[:, None, :] | node[:, :, None].astype(np.uint64) << np.uint64(48)), byte[:, None] >> shift & 1
+def bits_of(keys: np.ndarray) -> np.ndarray:
+    """The eight bits of each sequence's last byte, highest first."""
+    return (keys[:, None] >> np.arange(7, -1, -1).astype(np.uint64) & np.uint64(1)).astype(np.int64)
 
 
 def pressed(array: np.ndarray) -> tuple[bytes, str]:
-    """An array as it is sent to executors: mostly zeros at first, so compressed."""
+    """An array as it is sent to executors."""
     return zstandard.compress(array.tobytes(), 1), array.dtype.str
 
 
@@ -147,70 +142,52 @@ def unpressed(held: tuple[bytes, str]) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(held[0]), held[1])
 
 
-def place_in_part(contexts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-    """Where the slot of each context is looked for first, by the bits between its part and its lower half."""
-    spread = contexts >> np.uint64(32) & np.uint64((1 << PLACE_BITS) - 1)
-    return (spread.astype(np.int64) * sizes) >> PLACE_BITS
-
-
-def own_slots(contexts: np.ndarray, seen: np.ndarray) -> tuple[int, np.ndarray]:
-    """A slot for each of the different ``contexts`` of a part, with its row of zeros and ones in ``seen``.
-
-    It is the first free one from its place on; half of the slots stay free, and so does the last.
-    Also returns the size that places are reckoned by.
-    """
-    # Half precision is exact up to 2048; larger pairs are scaled down together, which keeps their ratio.
-    seen = seen * np.minimum(1, 60_000 / seen.max(axis=1, keepdims=True))
-    pairs = np.ascontiguousarray(seen, np.float16).view(np.uint32).ravel().astype(np.uint64)
-    held, size = contexts & np.uint64(0xFFFFFFFF) | pairs << np.uint64(32), 2 * len(contexts)
-    slots = np.zeros(size + len(contexts) + 1, np.uint64)
-    at, left = place_in_part(contexts, size), np.arange(len(contexts))
-    while len(left):
-        free = left[slots[at[left]] == 0]
-        slots[at[free]] = held[free]
-        left = left[slots[at[left]] != held[left]]
-        at[left] += 1
-    return size, slots[:max(size, int(np.flatnonzero(slots)[-1]) + 2)]
-
-
 @dataclass
 class ContextCounts:
-    """The zeros and ones that followed each context, in a slot of its own.
+    """Which bytes followed each context how often, from all distinct sequences in order.
 
-    A slot holds the lower half of the context's number, to know it by, and both counts.  The
-    slots come in parts by the number's highest bits; they stay compressed until they are used.
+    Whatever the first bits of a byte are, the bytes that go on with a 0 and those that go on with a 1
+    are neighbours in that order.  Running totals therefore give the counts of every bit.
     """
 
-    parts: list[tuple[int, int, tuple[bytes, str]]]
+    keys: np.ndarray
+    times: np.ndarray
 
     @cached_property
-    def slots(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All slots after a free one, and where each part begins and its size."""
-        begins, sizes = np.zeros((2, 1 << PART_BITS), np.int64)
-        slots, end = np.zeros(1 + sum(zstandard.frame_content_size(held) for *_, (held, _) in self.parts) // 8, np.uint64), 1
-        for part, size, held in self.parts:
-            own = unpressed(held)
-            slots[end:end + len(own)] = own
-            begins[part], sizes[part], end = end, size, end + len(own)
-        return slots, begins, sizes
-
-    def find(self, contexts: np.ndarray) -> np.ndarray:
-        """Zeros and ones of each context, in a last dimension; none for one that never occurred."""
-        slots, begins, sizes = self.slots
-        flat = contexts.ravel()
-        part, half = (flat >> np.uint64(64 - PART_BITS)).astype(np.int64), flat.astype(np.uint32)
-        at = begins[part] + place_in_part(flat, sizes[part])
-        found = slots[at]
-        other = np.flatnonzero((found.astype(np.uint32) != half) & (found != 0))
-        while len(other):
-            at[other] += 1
-            now = found[other] = slots[at[other]]
-            other = other[(now.astype(np.uint32) != half[other]) & (now != 0)]
-        pairs = (found >> np.uint64(32)).astype(np.uint32).view(np.float16)
-        return pairs.astype(np.float32).reshape(*contexts.shape, 2)
+    def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For contexts of one byte and more: their sequences in order, and the running totals before each."""
+        keys, times, found = self.keys, self.times, []
+        for size in range(ORDERS, 0, -1):
+            keys = keys & np.uint64((1 << 8 * (size + 1)) - 1)
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            keys, times = keys[first], np.add.reduceat(times[order], first) if len(first) else times
+            found.append((keys, np.concatenate([[0], np.cumsum(times)])))
+        return found[::-1]
+
+    def find(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Zeros and ones seen at each bit of the last byte after contexts of every size."""
+        zeros, ones = np.zeros((2, len(sequences), 8, ORDERS), np.float32)
+        bits = bits_of(sequences) == 1
+        for n, (keys, totals) in enumerate(self.levels):
+            own = sequences & np.uint64((1 << 8 * (n + 2)) - 1)
+            start = own & ~np.uint64(255)
+            low, high = (totals[np.searchsorted(keys, start + np.uint64(more))] for more in (0, 256))
+            known = np.flatnonzero(low < high)
+            own, start, low, high, bit = own[known], start[known], low[known], high[known], bits[known]
+            for place in range(8):
+                start = start | np.where(bit[:, place - 1], np.uint64(256 >> place), np.uint64(0)) if place else start
+                middle = totals[np.searchsorted(keys, start + np.uint64(128 >> place))]
+                zeros[known, place, n], ones[known, place, n] = middle - low, high - middle
+                low, high = np.where(bit[:, place], middle, low), np.where(bit[:, place], high, middle)
+        return zeros, ones
 
     def __getstate__(self) -> dict:
-        return {"parts": self.parts}
+        return {"keys": pressed(self.keys), "times": pressed(self.times)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update({k: unpressed(v) for k, v in state.items()})
 
 
 @dataclass
@@ -223,8 +200,8 @@ class Mixer:
 
     def inputs(self, keys: np.ndarray, left_out: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Stretched predictions, gates and bits; ``left_out`` is taken from the counts of each bit."""
-        contexts, bits = bit_contexts(keys)
-        zeros, ones = np.moveaxis(self.counts.find(contexts), -1, 0)
+        bits = bits_of(keys)
+        zeros, ones = self.counts.find(keys)
         one = bits[:, :, None] == 1
         right, wrong = np.maximum(np.where(one, ones, zeros) - np.float32(left_out), 0), np.where(one, zeros, ones)
         total = right + wrong
@@ -240,11 +217,10 @@ class Mixer:
     def cells(self, total: np.ndarray) -> np.ndarray:
         return np.arange(8) * STEPS + ((total + 12) * (STEPS / 24.001)).astype(np.int64)
 
-    def learn(self, keys: np.ndarray, times: np.ndarray, rate: float = 0.05, rounds: int = 1) -> None:
+    def learn(self, keys: np.ndarray, times: np.ndarray, rate: float = 0.05) -> None:
         """Move the weights after each group of sequences, in proportion to the errors."""
-        order = np.argsort(mix(keys))
-        for at in [*range(0, len(keys), 1024)] * rounds:
-            part = order[at:at + 1024]
+        for at in range(0, len(keys), 1024):
+            part = slice(at, at + 1024)
             x, gates, bits = self.inputs(keys[part], 1)
             wrong = bits - 1 / (1 + np.exp(-self.mixed(x, gates)))
             much = np.broadcast_to(times[part, None], bits.shape).astype(float)
@@ -317,52 +293,35 @@ def fit(docs: DataFrame) -> tuple[LanguageScorer, DataFrame]:
     counts = cut_lineage(count_corpus(docs))
     words, grams = counts.where("word").select("key", "times"), counts.where("NOT word").select("key", "times")
 
-    def followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, PORTION):
-                part = batch.slice(at, PORTION)
-                found, bits = bit_contexts(part.column("key").to_numpy().astype(np.uint64))
-                found, ones = found.ravel(), np.repeat(bits.ravel(), ORDERS)
-                order = np.argsort(found)
-                first = np.flatnonzero(np.append(True, np.diff(found[order]) != 0))
-                times = np.repeat(part.column("times").to_numpy(), 8 * ORDERS)
-                yield pa.RecordBatch.from_arrays([pa.array(found[order][first].view(np.int64)), *(pa.array(
-                    np.add.reduceat((times * which)[order], first)) for which in (1 - ones, ones))],
-                    ["context", "zeros", "ones"])
-
-    def trained(task) -> list[np.ndarray]:
-        """Run ``task`` on the sequences and their numbers, in a fixed number of parts."""
+    held = grams.toArrow().sort_by("key")
+    mixer = Mixer(ContextCounts(held["key"].to_numpy().astype(np.uint64), held["times"].to_numpy()))
+    shares = -(-held.num_rows // SEQUENCES_PER_TASK) or 1
+
+    def trained(task: Callable[[Mixer, Iterator[tuple[np.ndarray, np.ndarray]]], np.ndarray]) -> list[np.ndarray]:
+        """Run ``task`` on shares of the sequences and their numbers, which it reads bit by bit."""
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = [(b.column("key").to_numpy().astype(np.uint64), b.column("times").to_numpy()) for b in batches]
-            if held:
-                found = task(held_mixer.value, *map(np.concatenate, zip(*held, strict=True)))
-                yield pa.RecordBatch.from_pydict({"found": [found.ravel()]})
-
-        held_mixer = docs.sparkSession.sparkContext.broadcast(mixer)
-        rows = grams.repartition(TRAINERS, "key").mapInArrow(run, "found array<double>").toArrow()
-        held_mixer.destroy()
+            read = ((b.column("key").to_numpy().astype(np.uint64), b.column("times").to_numpy()) for b in batches)
+            yield pa.RecordBatch.from_pydict({"found": [task(sent.value, read).ravel()]})
+
+        sent = docs.sparkSession.sparkContext.broadcast(mixer)
+        # In an order that mixes all kinds of sequences and is the same in every run.
+        mixed = grams.repartition(shares, "key").sortWithinPartitions(F.xxhash64("key"), "key")
+        rows = mixed.mapInArrow(run, "found array<double>").toArrow()
+        sent.destroy()
         return [np.array(r) for r in rows["found"].to_pylist()]
 
-    def weights(own: Mixer, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
-        own = Mixer(own.counts)
-        own.learn(keys, times)
+    def weights(sent: Mixer, read: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        own = Mixer(sent.counts)
+        for part in read:
+            own.learn(*part)
         return own.weights
 
-    def stored(part: pa.Table) -> pa.Table:
-        seen = np.column_stack([part["zeros"].to_numpy(), part["ones"].to_numpy()])
-        size, slots = own_slots(part["context"].to_numpy().view(np.uint64), seen)
-        held, kind = pressed(slots)
-        return pa.table({"part": part["part"][:1], "size": [size], "held": [held], "kind": [kind]})
-
-    # Each part's slots are filled where its counts are summed, so only compressed slots are collected.
-    counted = grams.mapInArrow(followed, "context long, zeros long, ones long").withColumn(
-        "part", F.shiftrightunsigned("context", 64 - PART_BITS)).repartition("part").groupBy("part", "context").agg(
-        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    rows = counted.groupBy("part").applyInArrow(stored, "part long, size long, held binary, kind string").toArrow()
-    mixer = Mixer(ContextCounts([(r["part"], r["size"], (r["held"], r["kind"])) for r in rows.to_pylist()]))
-    if parts := trained(weights):
-        mixer.weights = np.mean(parts, axis=0).reshape(mixer.weights.shape)
-        mixer.refined = np.sum(trained(Mixer.outcomes), axis=0).reshape(mixer.refined.shape)
+    def outcomes(sent: Mixer, read: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        return sum((sent.outcomes(*part) for part in read), np.zeros((8 * STEPS, 2)))
+
+    if held.num_rows:
+        mixer.weights = np.mean(trained(weights), axis=0).reshape(mixer.weights.shape)
+        mixer.refined = np.sum(trained(outcomes), axis=0).reshape(mixer.refined.shape)
 
     common = words.groupBy(F.shiftright("key", 63 - WORD_BITS).alias("slot")).agg(
         F.max(F.struct("times", "key")).alias("top")).select("slot", "top.*").toArrow()

@@ -57,7 +57,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         same[back:] = (hashes[back:] == hashes[:-back]) & (row[back:] == row[:-back])
         return same
 
-    pairs = hashes * np.uint64(3) + np.roll(hashes, 1)
+    # The first word of a text is paired with nothing, whatever text stands before it in the batch.
+    pairs = hashes * np.uint64(3)
+    pairs[1:] += np.where(row[1:] == row[:-1], hashes[:-1], np.uint64(0))
     return np.column_stack([
         np.log1p(size), np.log1p(words), *map(per_byte, (UPPER, DIGIT, SYMBOL, PUNCTUATION, NEWLINE, WIDE)),
         per_word(length), per_word(SYMBOL[data[ends - 1]] if len(ends) else length),

@@ -71,6 +71,14 @@ def links(bits: DataFrame, distance: int) -> DataFrame:
     return met.distinct().where(F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= distance)
 
 
+def fingerprint_groups(marked: DataFrame, distance: int) -> DataFrame:
+    """For each fingerprint in ``marked`` (doc_id, bits): ``first``, its smallest doc_id, and ``component``."""
+    distinct = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
+    linked = connected_components(links(distinct.select("bits"), distance))
+    groups = distinct.join(linked.withColumnRenamed("node", "bits"), "bits", "left")
+    return groups.select("bits", "first", F.coalesce("component", "bits").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose fingerprints are linked through chains of near ones.
 
@@ -85,10 +93,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     if distance < 0 or distance % 2:
         raise ValueError("distance must be even and not negative")
     marked = cut_lineage(fingerprints(docs, shingle))
-    distinct = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    linked = connected_components(links(distinct.select("bits"), distance))
-    groups = distinct.join(linked.withColumnRenamed("node", "bits"), "bits", "left")
-    groups = groups.select("bits", "first", F.coalesce("component", "bits").alias("component"))
+    groups = fingerprint_groups(marked, distance)
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     of_bits = groups.join(smallest, "component").select("bits", "component_id")
     return marked.join(of_bits, "bits").select(
@@ -96,14 +101,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest doc_id.
+    """``docs`` with one document of each near-duplicate group: that with the smallest doc_id.
 
-    Of repeated rows with that doc_id one stays.  Rows with a null doc_id cannot be told apart and
-    all stay.
+    If rows with that doc_id have several fingerprints, the smallest one decides; of repeated rows
+    one stays.  A null doc_id comes last.  Texts that are not near-duplicates all stay, whatever
+    their doc_id.
     """
-    groups = near_duplicates(docs, shingle, distance).where("doc_id = component_id")
-    kept = groups.select("doc_id", F.lit(True).alias("__kept")).distinct()
-    # The join has sorted the rows by doc_id, so numbering them moves nothing again.
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    found = docs.join(kept, "doc_id", "left").withColumn("__copy", copy)
-    return found.where("doc_id IS NULL OR (__kept AND __copy = 1)").select(*docs.columns)
+    if distance < 0 or distance % 2:
+        raise ValueError("distance must be even and not negative")
+
+    @F.arrow_udf("long")
+    def bits(texts: pa.Array) -> pa.Array:
+        found = [fingerprint_of(t or b"", shingle) for t in texts.to_pylist()]
+        return pa.array(np.array(found, np.uint64).view(np.int64))
+
+    groups = fingerprint_groups(cut_lineage(fingerprints(docs, shingle)), distance)
+    kept = groups.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "bits")).alias("kept"))
+    kept = kept.select(F.col("kept.first").alias("__first"), F.col("kept.bits").alias("__kept"))
+    marked = docs.withColumn("__bits", bits(F.col("text").cast("binary")))
+    found = marked.join(kept, F.col("doc_id").eqNullSafe(F.col("__first")) & (F.col("__bits") == F.col("__kept")))
+    return found.dropDuplicates(["__first", "__kept"]).select(*docs.columns)

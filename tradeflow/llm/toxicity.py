@@ -21,13 +21,10 @@ from tradeflow.llm.arrays import distinct, lower_ascii, parts, span_hashes, text
 from tradeflow.llm.quality import BoostedTrees
 
 ROWS_PER_LABEL = 2_000
+LONGEST_TEXT = 1 << 16
 CARRIER = b"\n0123456789ABCDEFGHIJKLMNOPQRSTUV\n"
-STEM = 6
-LEAST_RATIO = 20.0
-LEAST_SHARE = 0.1
-EXAMPLES = 3
-REPEATS = 60
-ORDINARY_WORDS = 200_000
+LEAST_TEXTS, LEAST_RATIO = 2, 10.0
+TOXIC_BYTES, ORDINARY_BYTES = 12 << 10, 64 << 10
 SAVED = (2, 3, 4, 5, 6, 7)
 FINDER = zstandard.ZstdCompressionParameters(
     min_match=3, strategy=zstandard.STRATEGY_LAZY, window_log=14, hash_log=12, chain_log=12, search_log=4,
@@ -97,66 +94,55 @@ class ToxicityModel:
         return self.thresholds.predict(self.tallies(Words.of(texts)))
 
 
-def toxic_windows(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Which windows hold a stem that toxic texts use far more than ordinary ones, and examples.
+def toxic_wording(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """Which windows several toxic texts hold, and ``LEAST_RATIO`` times as large a share of them as of others.
 
-    The examples are the commonest windows of each such start of a word.
-
-    ``toxic`` marks the texts.  A text counts once for each distinct word.  A stem's rate must be
-    ``LEAST_RATIO`` times the ordinary one and its evidence ``LEAST_SHARE`` of the strongest stem's.
+    ``toxic`` marks the texts.  All other wording says nothing, and would fill the toxic dictionary.
     """
     pairs = distinct(words.of_word.astype(np.int64) * words.rows + words.row)
     window, bad = pairs // words.rows, toxic[pairs % words.rows]
     in_toxic = np.bincount(window[bad], minlength=len(words.windows))
-    in_all = np.bincount(window, minlength=len(words.windows))
-    stems: dict[bytes, int] = {}
-    place, owner = [], []
-    for i, w in enumerate(words.windows):
-        for at in range(max(1, len(w) - STEM + 1)):
-            place.append(stems.setdefault(w[at:at + STEM], len(stems)))
-            owner.append(i)
-    place, owner = np.array(place, np.int64), np.array(owner, np.int64)
-    seen = np.bincount(place, in_toxic[owner], len(stems))
-    rest = np.bincount(place, in_all[owner], len(stems)) - seen
-    ratio = (seen + 0.5) / (rest + 0.5) * (in_all.sum() - in_toxic.sum() + 1) / (in_toxic.sum() + 1)
-    strength = seen * np.log(ratio)
-    strong = (ratio >= LEAST_RATIO) & (strength >= LEAST_SHARE * strength.max(initial=0)) & (seen >= 3)
-    chosen = np.bincount(owner, strong[place], len(words.windows)) > 0
-    groups: dict[bytes, list[tuple[int, bytes]]] = {}
-    for i in np.flatnonzero(chosen & (in_toxic > 0)).tolist():
-        groups.setdefault(words.windows[i][:STEM], []).append((int(in_toxic[i]), words.windows[i]))
-    return chosen, [w for group in groups.values() for _, w in sorted(group, reverse=True)[:EXAMPLES]]
+    in_rest = np.bincount(window[~bad], minlength=len(words.windows))
+    return (in_toxic >= LEAST_TEXTS) & (in_toxic / toxic.sum() > LEAST_RATIO * in_rest / (~toxic).sum())
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
-    """Train on texts and their marks; None if they show no wording of toxic texts."""
+    """Train on texts and their marks; None if they show no wording of toxic texts.
+
+    The toxic dictionary is trained on every use of toxic wording in toxic texts, the ordinary one
+    on every different word of the other texts.
+    """
     words = Words.of(texts)
     if not words.windows or not toxic.any() or toxic.all():
         return None
-    chosen, examples = toxic_windows(words, toxic)
-    plain = [words.windows[w] + CARRIER for w in words.of_word[~toxic[words.row]][:ORDINARY_WORDS]]
-    if not examples or len(plain) < 100:
+    own = toxic[words.row] & toxic_wording(words, toxic)[words.of_word]
+    bad = [words.windows[w] + CARRIER for w in words.of_word[own]]
+    plain = [words.windows[w] + CARRIER for w in distinct(words.of_word[~toxic[words.row]])]
+    try:
+        model = ToxicityModel(zstandard.train_dictionary(TOXIC_BYTES, bad).as_bytes(),
+                              zstandard.train_dictionary(ORDINARY_BYTES, plain).as_bytes())
+    except zstandard.ZstdError:
+        # There are too few words to train a dictionary.
         return None
-    model = ToxicityModel(
-        zstandard.train_dictionary(2048, [w + CARRIER for w in examples] * REPEATS).as_bytes(),
-        zstandard.train_dictionary(32768, plain).as_bytes())
     model.thresholds = BoostedTrees.fit(model.tallies(words), toxic.astype(float))
     return model
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = ROWS_PER_LABEL) -> ToxicityModel | None:
+def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = ROWS_PER_LABEL,
+                   longest: int = LONGEST_TEXT) -> ToxicityModel | None:
     """Learn from ``docs`` (doc_id, text) whose ``labels`` (doc_id, toxic) are 0 or 1.
 
     At most ``rows`` documents of each label are used, those with the smallest hash of their
-    doc_id.  Null labels, ids and texts are ignored.  None if nothing can be learned.
+    doc_id, and of those only texts of at most ``longest`` bytes.  Null labels, ids and texts are
+    ignored; repeated rows count each time.  None if nothing can be learned, as from empty tables.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int"))
     chosen = None
     for label in (0, 1):
         few = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
         chosen = few if chosen is None else chosen.union(few)
-    found = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL").join(
-        F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
+    found = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(
+        F.octet_length("text") <= longest).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     texts = pa.chunked_array(found["text"]).combine_chunks() if found.num_rows else pa.array([], pa.string())
     return fit_toxicity(texts, found["toxic"].to_numpy() == 1)
 
