@@ -108,7 +108,7 @@ def record_payments(shop: Shop, now: datetime | str, option: str = "Card") -> Ch
     unpaid = (shop.shop_orders.where(F.col("total_amount").isNotNull())
               .join(shop.payments.select("order_id"), "order_id", "left_anti"))
     new = payment_rows(unpaid, now, option)
-    return Change(shop.with_tables(payments=shop.payments.unionByName(new)), new, None, ("payments",))
+    return Change(shop.with_tables(payments=shop.payments.unionByName(new)), new, None, ("payments",), {"payments": new})
 
 
 # Rules that link products to categories: (name substring, required active flag, category).

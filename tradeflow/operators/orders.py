@@ -315,7 +315,7 @@ def seed_orders(shop: Shop, now: datetime | str, n: int = 30, seed: int = 0) ->
         "payments": seeded.select("order_id", "payment_option", F.col("total_amount").alias("amount"),
                                   "payment_status", "paid_at"),
     }
-    return Change(_append_orders(shop, rows), seeded, None, ("shop_orders", "order_items", "payments"))
+    return Change(_append_orders(shop, rows), seeded, None, ("shop_orders", "order_items", "payments"), rows)
 
 
 # ---------------------------------------------------------------------------------------------

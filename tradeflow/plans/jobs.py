@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tradeflow.model import Change
 from tradeflow.operators import (allotment, audit, changes, derive, identity, learning, orders, reports, sketches,
-                                 trends)
+                                 timing, trends)
 from tradeflow.plans import feeds, output, repair, stored, timeline, workflows
-from tradeflow.plans.output import new_database, write_table, write_tables
+from tradeflow.plans.output import new_database, write_added, write_table, write_tables
 from tradeflow.plans.stored import StoredShop
 from tradeflow.session import checkpoint_root, run_token
-from tradeflow.sources.tables import load_feed, load_shop
+from tradeflow.sources.tables import load_feed, load_shop, table_path
 from tradeflow.streaming import checkout as checkout_stream
 from tradeflow.streaming import payments as payment_streams
 from tradeflow.streaming import status as status_stream
@@ -38,12 +38,18 @@ def _customer_requests(spark: SparkSession, folder: str, action: str) -> DataFra
     return load_feed(spark, folder, "customer_requests").where(F.col("action") == action)
 
 
-def save_change(spark: SparkSession, job: str, change: Change, result: DataFrame | None = None) -> DataFrame:
-    """Write the changed tables, the rejected requests and the result; return the stored result."""
+def save_change(spark: SparkSession, job: str, change: Change, folder: str) -> DataFrame:
+    """Write the changed tables, the rejected requests and the result; return the stored result.
+
+    ``folder`` holds the tables as they were.  A change that only adds rows writes just those.
+    """
     database = new_database(spark, f"tf_{job}")
-    result = change.applied if result is None else result
-    stored = write_table(result, database, f"{job}_result")
-    write_tables({name: change.shop.table(name) for name in change.changed_tables}, database)
+    stored = write_table(change.applied, database, f"{job}_result")
+    if change.added is None:
+        write_tables({name: change.shop.table(name) for name in change.changed_tables}, database)
+    else:
+        write_added({name: df.select(*change.shop.table(name).columns) for name, df in change.added.items()},
+                    {name: table_path(folder, name) for name in change.added}, database)
     if change.rejected is not None:
         write_table(change.rejected, database, f"{job}_rejected")
     return stored
@@ -254,96 +260,96 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.append_products(load_shop(spark, folder), _catalog_requests(spark, folder, "add_product"))
-    return save_change(spark, "append_rows", change)
+    return save_change(spark, "append_rows", change, folder)
 
 
 def add_customers(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.add_customers(load_shop(spark, folder), _customer_requests(spark, folder, "signup"), NOW)
-    return save_change(spark, "add_customers", change)
+    return save_change(spark, "add_customers", change, folder)
 
 
 def add_categories(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.add_categories(load_shop(spark, folder), _catalog_requests(spark, folder, "add_category"))
-    return save_change(spark, "add_categories", change)
+    return save_change(spark, "add_categories", change, folder)
 
 
 def add_products(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.add_products(load_shop(spark, folder), _catalog_requests(spark, folder, "add_product"))
-    return save_change(spark, "add_products", change)
+    return save_change(spark, "add_products", change, folder)
 
 
 def link_product_categories(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.link_product_categories(load_shop(spark, folder),
                                              _catalog_requests(spark, folder, "link_category"))
-    return save_change(spark, "link_product_categories", change)
+    return save_change(spark, "link_product_categories", change, folder)
 
 
 def update_phones(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.update_phones(load_shop(spark, folder), _customer_requests(spark, folder, "phone"))
-    return save_change(spark, "update_phones", change)
+    return save_change(spark, "update_phones", change, folder)
 
 
 def adjust_prices(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.adjust_prices(load_shop(spark, folder), _catalog_requests(spark, folder, "reprice"))
-    return save_change(spark, "adjust_prices", change)
+    return save_change(spark, "adjust_prices", change, folder)
 
 
 def deactivate_products(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.deactivate_products(load_shop(spark, folder), _catalog_requests(spark, folder, "deactivate"))
-    return save_change(spark, "deactivate_products", change)
+    return save_change(spark, "deactivate_products", change, folder)
 
 
 def restock(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.restock(load_shop(spark, folder), _catalog_requests(spark, folder, "restock"), NOW)
-    return save_change(spark, "restock", change)
+    return save_change(spark, "restock", change, folder)
 
 
 def ship_orders(spark: SparkSession, folder: str) -> DataFrame:
     requests = changes.shipping_requests(load_feed(spark, folder, "status_requests"))
     change = changes.ship_orders(load_shop(spark, folder), requests)
-    return save_change(spark, "ship_orders", change)
+    return save_change(spark, "ship_orders", change, folder)
 
 
 def delete_orders(spark: SparkSession, folder: str) -> DataFrame:
     shop = load_shop(spark, folder)
     change = changes.delete_orders(shop, changes.cancelled_orders(shop.shop_orders))
-    return save_change(spark, "delete_orders", change)
+    return save_change(spark, "delete_orders", change, folder)
 
 
 def delete_categories(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.delete_categories(load_shop(spark, folder), _catalog_requests(spark, folder, "delete_category"))
-    return save_change(spark, "delete_categories", change)
+    return save_change(spark, "delete_categories", change, folder)
 
 
 def recompute_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     change = derive.recompute_order_totals(load_shop(spark, folder))
-    return save_change(spark, "recompute_order_totals", change)
+    return save_change(spark, "recompute_order_totals", change, folder)
 
 
 def record_payments(spark: SparkSession, folder: str) -> DataFrame:
     change = derive.record_payments(load_shop(spark, folder), NOW)
-    return save_change(spark, "record_payments", change)
+    return save_change(spark, "record_payments", change, folder)
 
 
 def place_orders(spark: SparkSession, folder: str) -> DataFrame:
     change = orders.place_orders(load_shop(spark, folder), load_feed(spark, folder, "checkout_lines"), NOW)
-    return save_change(spark, "place_orders", change)
+    return save_change(spark, "place_orders", change, folder)
 
 
 def place_single_item_orders(spark: SparkSession, folder: str) -> DataFrame:
     requests = orders.single_item_requests(load_feed(spark, folder, "checkout_lines"))
     change = orders.place_single_item_orders(load_shop(spark, folder), requests, NOW)
-    return save_change(spark, "place_single_item_orders", change)
+    return save_change(spark, "place_single_item_orders", change, folder)
 
 
 def update_order_statuses(spark: SparkSession, folder: str) -> DataFrame:
     change = orders.update_order_statuses(load_shop(spark, folder), load_feed(spark, folder, "status_requests"))
-    return save_change(spark, "update_order_statuses", change)
+    return save_change(spark, "update_order_statuses", change, folder)
 
 
 def seed_orders(spark: SparkSession, folder: str) -> DataFrame:
     change = orders.seed_orders(load_shop(spark, folder), NOW, n=30, seed=SEED)
-    return save_change(spark, "seed_orders", change)
+    return save_change(spark, "seed_orders", change, folder)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -352,12 +358,12 @@ def seed_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_customer_requests(spark: SparkSession, folder: str) -> DataFrame:
     change = feeds.apply_customer_requests(load_shop(spark, folder), load_feed(spark, folder, "customer_requests"), NOW)
-    return save_change(spark, "apply_customer_requests", change)
+    return save_change(spark, "apply_customer_requests", change, folder)
 
 
 def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     change = feeds.apply_catalog_changes(load_shop(spark, folder), load_feed(spark, folder, "catalog_changes"), NOW)
-    return save_change(spark, "apply_catalog_changes", change)
+    return save_change(spark, "apply_catalog_changes", change, folder)
 
 
 def apply_all_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,7 +376,8 @@ def apply_all_requests(spark: SparkSession, folder: str) -> DataFrame:
 def replay_all_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the four feeds as one timeline; returns what became of each basket."""
     feeds_in = {name: load_feed(spark, folder, name) for name in timeline.FEED_ORDER}
-    return save_change(spark, "replay_all_requests", timeline.replay_all_requests(load_shop(spark, folder), feeds_in, NOW))
+    change = timeline.replay_all_requests(load_shop(spark, folder), feeds_in, NOW)
+    return save_change(spark, "replay_all_requests", change, folder)
 
 
 def repair_shop(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,6 +419,27 @@ def seed_shop(spark: SparkSession, folder: str) -> DataFrame:
     return workflows.seed_shop(load_shop(spark, folder), NOW, SEED, new_database(spark, "tf_seeded"))
 
 
+# ---------------------------------------------------------------------------------------------
+# Prices, payments and buyers over time
+
+
+def price_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return timing.price_periods(load_shop(spark, folder).products, load_feed(spark, folder, "catalog_changes"),
+                                load_feed(spark, folder, "checkout_lines"))
+
+
+def time_to_payment(spark: SparkSession, folder: str) -> DataFrame:
+    shop = load_shop(spark, folder)
+    return timing.time_to_payment(shop.shop_orders, shop.payments, NOW)
+
+
+def active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary of buyers for each day, and report from these alone."""
+    summaries = write_table(timing.daily_buyers(load_shop(spark, folder).shop_orders), new_database(spark, "tf_buyers"),
+                            "daily_buyers")
+    return timing.active_buyers(summaries)
+
+
 # ---------------------------------------------------------------------------------------------
 # Sketches, graphs and models
 

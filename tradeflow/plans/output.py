@@ -53,6 +53,22 @@ def write_tables(tables: dict[str, DataFrame], database: str) -> dict[str, DataF
     return {name: write_table(df, database, name) for name, df in tables.items()}
 
 
+def write_added(added: dict[str, DataFrame], stored_in: dict[str, str], database: str) -> None:
+    """Store new rows only, as ``<table>_added``, and name each whole table in ``database``.
+
+    ``stored_in`` has the folder or file in which each table's earlier rows lie as Parquet; they are not
+    copied.  The names appear once the new rows of all tables are stored, so readers never meet an
+    order without its lines or payment.
+    """
+    written = write_tables({f"{name}_added": df for name, df in added.items()}, database)
+    for name in added:
+        rows = written[f"{name}_added"]
+        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        rows.sparkSession.sql(
+            f"CREATE VIEW `{database}`.`{name}` AS SELECT {columns} FROM parquet.`{stored_in[name]}` "
+            f"UNION ALL SELECT {columns} FROM `{database}`.`{name}_added`")
+
+
 def publish_shop(spark: SparkSession, shop: Shop, database: str) -> DataFrame:
     """Create ``database`` if absent and write the eight shop tables under their names.
 
