@@ -81,6 +81,8 @@ class Tally:
         self.keys, self.counts, self.pending = [], [], 0
 
     def add(self, keys: np.ndarray) -> None:
+        if not len(keys):
+            return
         keys, counts = np.unique(keys, return_counts=True)
         self.keys.append(keys)
         self.counts.append(counts)
