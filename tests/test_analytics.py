@@ -163,7 +163,7 @@ def test_pair_counts_with_heavy_orders_equal_brute_force(spark, heavy_orders):
             baskets.add((order, product))
     df = spark.createDataFrame(sorted(baskets), "order_id bigint, product_id bigint")
     got = {(r.product_a, r.product_b): r.order_count
-           for r in sketches.pair_counts(df, min_orders=3, heavy_size=8).collect()}
+           for r in sketches.pair_counts(df, min_orders=3, block=8).collect()}
     assert got == brute_force_pairs(baskets, 3)
 
 

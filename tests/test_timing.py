@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from tradeflow.operators import timing
-from tradeflow.plans import jobs
+from tradeflow.plans import jobs, output
 from tradeflow.sources.tables import load_shop
 
 from conftest import rows_of, same_rows, sql_rows
@@ -55,3 +55,20 @@ def test_inserts_write_new_rows_only(spark, small_dir):
         assert whole.schema.simpleString() == shop.table(name).schema.simpleString()
         assert whole.count() == shop.table(name).count() + 30
         assert whole.exceptAll(shop.table(name)).count() == 30
+
+
+def test_a_stop_between_two_tables_leaves_no_half_orders(spark, small_dir, monkeypatch):
+    """Made-up failure: the disk is full when the last of the three tables is written."""
+    write = output.write_table
+
+    def failing(df, database, table):
+        if table == "payments_added":
+            raise OSError("no space left")
+        return write(df, database, table)
+
+    before = {d.name for d in spark.catalog.listDatabases()}
+    monkeypatch.setattr(output, "write_table", failing)
+    with pytest.raises(OSError):
+        jobs.seed_orders(spark, small_dir)
+    database, = {d.name for d in spark.catalog.listDatabases()} - before
+    assert not any(spark.catalog.tableExists(f"{database}.{name}") for name in ("shop_orders", "order_items", "payments"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.model import Shop
-from tradeflow.session import cut_lineage
 
 # Registers of the distinct-count sketch, as a power of two: the estimate's standard deviation is
 # about 1.2%, so a 5% error is four of them away.
@@ -72,9 +71,8 @@ GROUP BY 1, 2 HAVING count(*) >= 20
 """
 
 
-# Orders with more distinct frequent products than this are "heavy": their pairs are never
-# formed all at once (see pair_counts).
-HEAVY_ORDER_PRODUCTS = 256
+# About how many products of one order are compared with each other in one place.
+BLOCK_PRODUCTS = 256
 
 
 def product_pair_counts(shop: Shop, min_orders: int = 20) -> DataFrame:
@@ -85,63 +83,27 @@ def product_pair_counts(shop: Shop, min_orders: int = 20) -> DataFrame:
     return pair_counts(baskets, min_orders)
 
 
-def _pairs_within(baskets: DataFrame) -> DataFrame:
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-
-
-def pair_counts(baskets: DataFrame, min_orders: int, heavy_size: int = HEAVY_ORDER_PRODUCTS) -> DataFrame:
+def pair_counts(baskets: DataFrame, min_orders: int, block: int = BLOCK_PRODUCTS) -> DataFrame:
     """Pairs of products in at least ``min_orders`` of the distinct (order_id, product_id) rows.
 
-    A pair can only reach the threshold if each of its products does, so products in fewer
-    orders are pruned first (the a-priori rule).  Orders with at most ``heavy_size`` remaining
-    products form their pairs directly (at most heavy_size^2 / 2 per order).  A heavy order
-    never forms all its pairs: for every pair seen in a light order, the heavy orders holding
-    both products are counted by joining membership rows on the product with fewer heavy
-    orders.  A pair seen in no light order can only qualify if at least ``min_orders`` heavy
-    orders hold it, so such pairs are formed only when there are that many heavy orders, and
-    then only among products that are themselves in ``min_orders`` heavy orders.
+    A pair can only reach the threshold if each of its products does, so products in fewer orders are
+    left out first.  An order's products are dealt into blocks of about ``block``, and every two blocks
+    meet in a cell of their own.  Most orders have one cell; the pairs of a very large one are
+    spread over many, so no task has to form them all.
     """
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
                 .where(F.col("_orders") >= min_orders).select("product_id"))
     kept = baskets.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    n_heavy = sizes.where(F.col("_size") > heavy_size).count()
-    if n_heavy == 0:
-        return (_pairs_within(kept).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count"))
-                .where(F.col("order_count") >= min_orders))
-
-    sized = cut_lineage(kept.join(sizes, "order_id"))
-    light = sized.where(F.col("_size") <= heavy_size).select("order_id", "product_id")
-    heavy = sized.where(F.col("_size") > heavy_size).select("order_id", "product_id")
-    light_pairs = _pairs_within(light).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_light"))
-    in_heavy = heavy.groupBy("product_id").agg(F.count(F.lit(1)).alias("_heavy_orders"))
-
-    # Pairs seen in a light order: add the heavy orders that hold both products, for the
-    # pairs that could still reach the threshold.
-    ha = in_heavy.select(F.col("product_id").alias("product_a"), F.col("_heavy_orders").alias("_ha"))
-    hb = in_heavy.select(F.col("product_id").alias("product_b"), F.col("_heavy_orders").alias("_hb"))
-    candidates = (light_pairs.join(ha, "product_a", "left").join(hb, "product_b", "left")
-                  .fillna(0, ["_ha", "_hb"])
-                  .where(F.col("_light") + F.least("_ha", "_hb") >= min_orders))
-    probe_a = F.col("_ha") <= F.col("_hb")
-    probed = (candidates.where(F.least("_ha", "_hb") > 0)
-              .select("product_a", "product_b",
-                      F.when(probe_a, F.col("product_a")).otherwise(F.col("product_b")).alias("product_id"),
-                      F.when(probe_a, F.col("product_b")).otherwise(F.col("product_a")).alias("_other")))
-    both = (probed.join(heavy, "product_id")
-            .join(heavy.select("order_id", F.col("product_id").alias("_other")), ["order_id", "_other"], "left_semi")
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_heavy")))
-    seen_light = (candidates.join(both, ["product_a", "product_b"], "left")
-                  .select("product_a", "product_b",
-                          (F.col("_light") + F.coalesce("_heavy", F.lit(0))).alias("order_count")))
-    result = seen_light
-    if n_heavy >= min_orders:
-        # Pairs only heavy orders hold: both products must be in min_orders heavy orders.
-        common = in_heavy.where(F.col("_heavy_orders") >= min_orders).select("product_id")
-        heavy_only = (_pairs_within(heavy.join(common, "product_id", "left_semi"))
-                      .join(light_pairs, ["product_a", "product_b"], "left_anti")
-                      .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count")))
-        result = result.unionByName(heavy_only)
-    return result.where(F.col("order_count") >= min_orders).withColumn("order_count", F.col("order_count").cast("bigint"))
+    sizes = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("_blocks"))
+    dealt = kept.join(sizes, "order_id").withColumn("_own", F.pmod(F.xxhash64("product_id"), "_blocks"))
+    met = dealt.withColumn("_met", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+    cells = met.select("order_id", F.least("_own", "_met").alias("_low"), F.greatest("_own", "_met").alias("_high"),
+                       "product_id", "_own")
+    cell = ["order_id", "_low", "_high"]
+    pairs = cells.withColumnsRenamed({"product_id": "product_a", "_own": "_own_a"}).join(
+        cells.withColumnsRenamed({"product_id": "product_b", "_own": "_own_b"}), cell)
+    # Products of one block are paired where their block meets itself, and nowhere else.
+    once = (F.col("_own_a") == F.col("_own_b")) == (F.col("_low") == F.col("_high"))
+    return (pairs.where((F.col("product_a") < F.col("product_b")) & once)
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count"))
+            .where(F.col("order_count") >= min_orders))

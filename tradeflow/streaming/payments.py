@@ -175,13 +175,13 @@ class HourlyStream:
 
 
 def hourly_paid_amount_stream(spark: SparkSession, source_path: str, root: str, lateness: str = "6 hours",
-                              max_files_per_trigger: int | None = None, drain: bool = True) -> DataFrame:
+                              max_files_per_trigger: int | None = None, drain: bool = False) -> DataFrame:
     """Money collected per hour of paid_at over the payment stream; returns every window's total.
 
     Windows are declared final once the watermark (``lateness`` behind the newest paid_at seen)
     passes their end; no row is dropped as late, since the totals sum every batch's partials.
-    With ``drain``, the windows still open when the available input is exhausted are declared
-    final too.  Resumable with the same ``root``.
+    Windows still open at the end of a run stay open for the next one; with ``drain``, for input
+    that is known to be complete, they are declared final too.  Resumable with the same ``root``.
     """
     job = HourlyStream(spark, root, lateness)
     query = (_reader(spark, max_files_per_trigger).parquet(source_path).writeStream.foreachBatch(job.process)
