@@ -41,16 +41,16 @@ def fingerprint_of(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``bits`` (the SimHash as a signed 64-bit number) of every row of ``docs``."""
+    """``doc_id``, ``bits`` (the SimHash as a signed 64-bit number) and ``digest`` (a hash of the text) of every row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             found = [fingerprint_of(t or b"", shingle) for t in batch.column("text").to_pylist()]
             bits = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits, batch.column("digest")], ["doc_id", "bits", "digest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, f"doc_id {kind}, bits long")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("digest"))
+    return texts.mapInArrow(run, f"doc_id {kind}, bits long, digest long")
 
 
 def links(bits: DataFrame, distance: int) -> DataFrame:
@@ -72,11 +72,12 @@ def links(bits: DataFrame, distance: int) -> DataFrame:
 
 
 def fingerprint_groups(marked: DataFrame, distance: int) -> DataFrame:
-    """For each fingerprint in ``marked`` (doc_id, bits): ``first``, its smallest doc_id, and ``component``."""
-    distinct = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
+    """For each fingerprint in ``marked``: its ``component``, ``first``, its smallest doc_id, and ``chosen``, that row."""
+    row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")
+    distinct = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first"), F.min(row).alias("chosen")))
     linked = connected_components(links(distinct.select("bits"), distance))
     groups = distinct.join(linked.withColumnRenamed("node", "bits"), "bits", "left")
-    return groups.select("bits", "first", F.coalesce("component", "bits").alias("component"))
+    return groups.select("bits", "first", "chosen", F.coalesce("component", "bits").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -103,21 +104,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest doc_id.
 
-    If rows with that doc_id have several fingerprints, the smallest one decides; of repeated rows
-    one stays.  A null doc_id comes last.  Texts that are not near-duplicates all stay, whatever
+    If several texts of the group have that doc_id, the one with the smallest hash stays; of repeated
+    rows one does.  A null doc_id comes last.  Texts that are not near-duplicates all stay, whatever
     their doc_id.
     """
     if distance < 0 or distance % 2:
         raise ValueError("distance must be even and not negative")
-
-    @F.arrow_udf("long")
-    def bits(texts: pa.Array) -> pa.Array:
-        found = [fingerprint_of(t or b"", shingle) for t in texts.to_pylist()]
-        return pa.array(np.array(found, np.uint64).view(np.int64))
-
     groups = fingerprint_groups(cut_lineage(fingerprints(docs, shingle)), distance)
-    kept = groups.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "bits")).alias("kept"))
-    kept = kept.select(F.col("kept.first").alias("__first"), F.col("kept.bits").alias("__kept"))
-    marked = docs.withColumn("__bits", bits(F.col("text").cast("binary")))
-    found = marked.join(kept, F.col("doc_id").eqNullSafe(F.col("__first")) & (F.col("__bits") == F.col("__kept")))
-    return found.dropDuplicates(["__first", "__kept"]).select(*docs.columns)
+    keys = ["__none", "__id", "__digest"]
+    kept = groups.groupBy("component").agg(F.min("chosen").alias("row")).select(
+        F.col("row.none").alias(keys[0]), F.hash("row.doc_id").alias(keys[1]), F.col("row.digest").alias(keys[2]),
+        F.col("row.doc_id").alias("__kept"))
+    keyed = docs.withColumns({keys[0]: F.col("doc_id").isNull(), keys[1]: F.hash("doc_id"), keys[2]: F.xxhash64("text")})
+    found = keyed.join(kept, keys).where(F.col("doc_id").eqNullSafe(F.col("__kept")))
+    # The join has brought equal rows together in order, so numbering them moves nothing again.
+    copy = F.row_number().over(Window.partitionBy(*keys, "__kept").orderBy("__kept"))
+    return found.withColumn("__copy", copy).where("__copy = 1").select(*docs.columns)
