@@ -9,12 +9,15 @@ on the same input produce the same rows.
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.model import Change
-from tradeflow.operators import (allotment, audit, changes, derive, identity, learning, orders, reports, sketches,
-                                 timing, trends)
+from tradeflow.operators import (allotment, audit, changes, derive, forecast, identity, learning, orders, pseudonyms,
+                                 reports, revenue, sketches, timing, trends)
 from tradeflow.plans import feeds, output, repair, stored, timeline, workflows
 from tradeflow.plans.output import new_database, write_added, write_table, write_tables
 from tradeflow.plans.stored import StoredShop
@@ -440,6 +443,40 @@ def active_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return timing.active_buyers(summaries)
 
 
+def collected_revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    shop = load_shop(spark, folder)
+    return revenue.collected_revenue_by_product(shop.order_items, shop.payments)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    shop = load_shop(spark, folder)
+    return forecast.demand_forecast(shop.order_items, shop.shop_orders)
+
+
+# ---------------------------------------------------------------------------------------------
+# Sharing data
+
+
+def pseudonymise_shop(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write copies of the tables with personal data in which pseudonyms stand for it; returns these.
+
+    Without a ``secret`` a random one is used and forgotten, so that nobody can compute pseudonyms again.
+    """
+    secret = secret or secrets.token_hex(32)
+    tables = {"customers": load_shop(spark, folder).customers,
+              "customer_requests": load_feed(spark, folder, "customer_requests"),
+              "checkout_lines": load_feed(spark, folder, "checkout_lines")}
+    stored_copies = write_tables({name: pseudonyms.pseudonymise(table, secret) for name, table in tables.items()},
+                                 new_database(spark, "tf_pseudonyms"))
+    rows = []
+    for name, table in stored_copies.items():
+        missing = {c: F.lit(None).cast("string") for c in pseudonyms.PSEUDONYMS if c not in table.columns}
+        row_id = "customer_id" if name == "customers" else "request_id"
+        rows.append(table.withColumns(missing).select(
+            F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), *pseudonyms.PSEUDONYMS))
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------------------------------------
 # Sketches, graphs and models
 
