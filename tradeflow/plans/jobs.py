@@ -23,6 +23,7 @@ from tradeflow.plans.output import new_database, write_added, write_table, write
 from tradeflow.plans.stored import StoredShop
 from tradeflow.session import checkpoint_root, run_token
 from tradeflow.sources.tables import load_feed, load_shop, table_path
+from tradeflow.streaming import alerts, matching
 from tradeflow.streaming import checkout as checkout_stream
 from tradeflow.streaming import payments as payment_streams
 from tradeflow.streaming import status as status_stream
@@ -547,3 +548,13 @@ def streaming_paid_sales_by_customer(spark: SparkSession, folder: str, root: str
 def hourly_paid_amount_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or _stream_root(spark, "hourly_paid_amount_stream")
     return payment_streams.hourly_paid_amount_stream(spark, stream_path(folder, "payments"), root)
+
+
+def streaming_payment_matching(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or _stream_root(spark, "streaming_payment_matching")
+    return matching.streaming_payment_matching(spark, stream_path(folder, "shop_orders"), stream_path(folder, "payments"), root)
+
+
+def unpaid_order_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or _stream_root(spark, "unpaid_order_alerts")
+    return alerts.unpaid_order_alerts(spark, stream_path(folder, "shop_orders"), stream_path(folder, "payments"), root, NOW)
