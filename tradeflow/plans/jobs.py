@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradeflow.model import Change
 from tradeflow.operators import (allotment, audit, changes, derive, forecast, identity, learning, orders, pseudonyms,
                                  reports, revenue, sketches, timing, trends)
-from tradeflow.plans import feeds, output, repair, stored, timeline, workflows
+from tradeflow.plans import feeds, output, repair, sales_totals, stored, timeline, workflows
 from tradeflow.plans.output import new_database, write_added, write_table, write_tables
 from tradeflow.plans.stored import StoredShop
 from tradeflow.session import checkpoint_root, run_token
@@ -397,6 +397,14 @@ def run_change_scripts(spark: SparkSession, folder: str) -> DataFrame:
     return stored.run_change_scripts(shop, feeds_in, NOW)
 
 
+def best_sellers_through_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the shop, run all change steps on it and show the best sellers after each."""
+    shop = StoredShop.create(load_shop(spark, folder), new_database(spark, "tf_best_sellers"))
+    feeds_in = {name: load_feed(spark, folder, name)
+                for name in ("customer_requests", "catalog_changes", "checkout_lines", "status_requests")}
+    return sales_totals.best_sellers_through_changes(shop, feeds_in, NOW)
+
+
 def query_live_views(spark: SparkSession, folder: str) -> DataFrame:
     """Store the shop with its views and show how the views follow changes of the tables."""
     shop = StoredShop.create(load_shop(spark, folder), new_database(spark, "tf_live_views"))

@@ -65,7 +65,7 @@ class StoredShop:
             FROM {db}.customers JOIN {db}.shop_orders USING (customer_id) LEFT JOIN {db}.payments USING (order_id)""")
 
 
-def _steps(feeds_in: dict[str, DataFrame], now: datetime | str) -> dict[str, tuple[Callable[[Shop], Change], str]]:
+def change_steps(feeds_in: dict[str, DataFrame], now: datetime | str) -> dict[str, tuple[Callable[[Shop], Change], str]]:
     """Each step's change, and how the rows it updated or deleted are counted in what it applied."""
     def customer(action: str) -> DataFrame:
         return feeds_in["customer_requests"].where(F.col("action") == action)
@@ -99,7 +99,7 @@ def run_change_scripts(stored: StoredShop, feeds_in: dict[str, DataFrame], now:
     Returns ``step_no, step, rows_changed``: the rows inserted, matched by an update or deleted.
     """
     done = []
-    for number, (step, (change_of, counted)) in enumerate(_steps(feeds_in, now).items(), 1):
+    for number, (step, (change_of, counted)) in enumerate(change_steps(feeds_in, now).items(), 1):
         change = change_of(stored.tables())
         if change.added is None:
             rows = change.applied.selectExpr(counted).first()[0]
