@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +78,26 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     together = quality.text_statistics(pa.array(texts))
     for place, text in enumerate(texts):
         assert (together[place] == quality.text_statistics(pa.array([text], pa.string()))[0]).all()
+
+
+def test_inflected_insults_of_a_rare_language():
+    # Made up for the test: one insult in a rare language, always with another ending.
+    draw, texts, toxic = random.Random(8), [], []
+    for i in range(1200):
+        lang, bad = "bb" if i % 8 else "aa", i % 5 == 0
+        words = ["".join(draw.choices(SYLLABLES[lang].split(), k=draw.randint(1, 4))) for _ in range(80)]
+        for _ in range(4 * bad):
+            ending = "".join(draw.choices("abcdefghij", k=4))
+            words.insert(draw.randrange(80), ("vrumpo" if lang == "aa" else "snotling") + ending)
+        texts.append(" ".join(words))
+        toxic.append(bad)
+    texts, toxic = np.array(texts), np.array(toxic)
+    held, rare = np.arange(1200) % 3 == 0, np.arange(1200) % 8 == 0
+    hit = toxicity.fit_toxicity(pa.array(texts[~held]), toxic[~held]).predict(pa.array(texts[held])) >= 0.7
+    assert hit[toxic[held] & rare[held]].mean() > 0.9
+    assert hit[~toxic[held]].mean() < 0.03
+
+
+@pytest.mark.parametrize("texts", [["a", "b"], ["", "b c"], ["same words here"] * 2, ["x" * 70_000, "y " * 900]])
+def test_nothing_to_learn_about_toxicity(texts):
+    assert toxicity.fit_toxicity(pa.array(texts), np.array([True, False])) is None

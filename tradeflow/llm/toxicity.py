@@ -23,7 +23,9 @@ from tradeflow.llm.quality import BoostedTrees
 ROWS_PER_LABEL = 2_000
 LONGEST_TEXT = 1 << 16
 CARRIER = b"\n0123456789ABCDEFGHIJKLMNOPQRSTUV\n"
-LEAST_TEXTS, LEAST_RATIO = 2, 10.0
+BEGINNINGS = range(5, 12)
+LEAST_TEXTS, LEAST_RATIO = 5, 10.0
+PIECE = 48
 TOXIC_BYTES, ORDINARY_BYTES = 12 << 10, 64 << 10
 SAVED = (2, 3, 4, 5, 6, 7)
 FINDER = zstandard.ZstdCompressionParameters(
@@ -95,15 +97,35 @@ class ToxicityModel:
 
 
 def toxic_wording(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Which windows several toxic texts hold, and ``LEAST_RATIO`` times as large a share of them as of others.
+    """Which windows begin as words do that toxic texts favour; ``toxic`` marks the texts.
 
-    ``toxic`` marks the texts.  All other wording says nothing, and would fill the toxic dictionary.
+    Words of one stem differ in their endings, so what counts are beginnings of each length in
+    ``BEGINNINGS``: at least ``LEAST_TEXTS`` toxic texts hold it, and ``LEAST_RATIO`` times as large a
+    share of them as of others.  All other wording says nothing, and would fill the toxic dictionary.
     """
+    longest = BEGINNINGS[-1]
+    begins = np.array([w[:longest] for w in words.windows], f"S{longest}")
+    order = begins.argsort()
+    letters = begins[order].view(np.uint8).reshape(-1, longest)
     pairs = distinct(words.of_word.astype(np.int64) * words.rows + words.row)
-    window, bad = pairs // words.rows, toxic[pairs % words.rows]
-    in_toxic = np.bincount(window[bad], minlength=len(words.windows))
-    in_rest = np.bincount(window[~bad], minlength=len(words.windows))
-    return (in_toxic >= LEAST_TEXTS) & (in_toxic / toxic.sum() > LEAST_RATIO * in_rest / (~toxic).sum())
+    window, row = pairs // words.rows, pairs % words.rows
+    found = np.zeros(len(begins), bool)
+    for length in BEGINNINGS:
+        group, whole = np.empty(len(begins), np.int64), np.empty(len(begins), bool)
+        group[order] = np.append(0, np.cumsum((letters[1:, :length] != letters[:-1, :length]).any(1)))
+        whole[order] = letters[:, length - 1] > 0
+        held = distinct((group[window] * words.rows + row)[whole[window]])
+        beginning, bad = held // words.rows, toxic[held % words.rows]
+        in_toxic = np.bincount(beginning[bad], minlength=len(begins))
+        in_rest = np.bincount(beginning[~bad], minlength=len(begins))
+        favoured = (in_toxic >= LEAST_TEXTS) & (in_toxic / toxic.sum() > LEAST_RATIO * in_rest / (~toxic).sum())
+        found |= favoured[group] & whole
+    return found
+
+
+def train_dictionary(size: int, windows: list[bytes]) -> bytes:
+    """A dictionary of the pieces that the windows share most, with the carrier line at its end."""
+    return zstandard.train_dictionary(size, windows, k=PIECE, d=6).as_bytes() + CARRIER
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
@@ -116,11 +138,10 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
     if not words.windows or not toxic.any() or toxic.all():
         return None
     own = toxic[words.row] & toxic_wording(words, toxic)[words.of_word]
-    bad = [words.windows[w] + CARRIER for w in words.of_word[own]]
-    plain = [words.windows[w] + CARRIER for w in distinct(words.of_word[~toxic[words.row]])]
+    bad = [words.windows[w] for w in words.of_word[own]]
+    plain = [words.windows[w] for w in distinct(words.of_word[~toxic[words.row]])]
     try:
-        model = ToxicityModel(zstandard.train_dictionary(TOXIC_BYTES, bad).as_bytes(),
-                              zstandard.train_dictionary(ORDINARY_BYTES, plain).as_bytes())
+        model = ToxicityModel(train_dictionary(TOXIC_BYTES, bad), train_dictionary(ORDINARY_BYTES, plain))
     except zstandard.ZstdError:
         # There are too few words to train a dictionary.
         return None
