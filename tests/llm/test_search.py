@@ -82,7 +82,7 @@ def test_next_text_across_many_ranges(spark):
     def next_texts(texts):
         return [pa.array(texts[:-1]), pa.array(texts[1:])]
 
-    rows = parsing.with_next(docs.repartition(7, "text"), next_texts, "text string, next string", rows=50).collect()
+    rows = parsing.with_next(docs.repartition(7, "text"), next_texts, "text string, next string", ranges=20).collect()
     assert {(r.text, r.next) for r in rows} == {(str(i), str((i + 3) % 3000)) for i in range(0, 3000, 3)}
     assert len(rows) == 1000
 
@@ -95,6 +95,15 @@ def test_shared_passages_have_like_fingerprints():
     assert same == 1 and moved > 0.9 and apart < 0.1 and 0.2 < partly < 0.9
 
 
+def test_short_texts_are_nearer_to_their_edited_copy():
+    draw = random.Random(6)
+    texts = [made_up_text(draw, words) for words in (3, 4, 5, 6, 8, 10, 15) * 20]
+    edited = [t[:len(t) - len(t) // 4] + after[:len(t) // 4] for t, after in zip(texts, texts[1:] + texts[:1], strict=True)]
+    own, other = parsing.sketches(pa.array(texts)), parsing.sketches(pa.array(edited))
+    near, apart = parsing.likeness(own, other), parsing.likeness(own, own[[*range(1, len(own)), 0]])
+    assert (near > apart).mean() > 0.97 and apart.max() < 0.2
+
+
 def test_rules_and_reputation(spark):
     # Made-up hosts: one suffix whose judged pages were all blocked, one where they were allowed.
     rules = [Rule(True, "good", "/a"), Rule(False, "bad", "/a"), Rule(True, "x.bad", "/a/b")]

@@ -19,7 +19,6 @@ from tradeflow.llm.arrays import BATCH_BYTES, bounded, mix, span_hashes, text_po
 
 LEVELS = 3
 SLOTS = 64
-ROWS_PER_RANGE = 5_000
 EMPTY = 0xFFFF
 HEAD = 255
 
@@ -72,20 +71,28 @@ def phrases(names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def sketches(texts: pa.Array, levels: int = LEVELS) -> np.ndarray:
-    """For each text, the smallest 16-bit phrase name in each of ``SLOTS`` slots."""
+    """For each text, the smallest 16-bit phrase name in each of ``SLOTS`` slots.
+
+    Slots that a text's longest phrases leave empty, as those of short texts do, are filled from the
+    phrases one level below, and so on.
+    """
     points, starts = text_points(texts)
-    names = mix(points.astype(np.uint64) + np.uint64(2))
+    parsed = [(mix(points.astype(np.uint64) + np.uint64(2)), starts)]
     for _ in range(levels):
-        names, starts = phrases(names, starts)
-    row = np.repeat(np.arange(len(texts)), np.diff(starts))
-    slot = (names >> np.uint64(58)).astype(np.int64) % SLOTS
-    value = ((names >> np.uint64(8)) % np.uint64(EMPTY)).astype(np.int64)
-    keys = np.sort((row * SLOTS + slot) << 16 | value)
-    place = keys >> 16
-    least = np.ones(len(keys), bool)
-    least[1:] = place[1:] != place[:-1]
+        parsed.append(phrases(*parsed[-1]))
     found = np.full(len(texts) * SLOTS, EMPTY, ">u2")
-    found[place[least]] = keys[least] & 0xFFFF
+    for names, starts in reversed(parsed[1:]):
+        row = np.repeat(np.arange(len(texts)), np.diff(starts))
+        unfilled = (found == EMPTY).reshape(len(texts), SLOTS).any(1)[row]
+        names, row = names[unfilled], row[unfilled]
+        slot = (names >> np.uint64(58)).astype(np.int64) % SLOTS
+        value = ((names >> np.uint64(8)) % np.uint64(EMPTY)).astype(np.int64)
+        keys = np.sort((row * SLOTS + slot) << 16 | value)
+        place = keys >> 16
+        least = np.ones(len(keys), bool)
+        least[1:] = place[1:] != place[:-1]
+        least &= found[place] == EMPTY
+        found[place[least]] = keys[least] & 0xFFFF
     return found.reshape(len(texts), SLOTS)
 
 
@@ -108,19 +115,19 @@ def describe(texts: list[str]) -> list[pa.Array]:
 
 
 def with_next(docs: DataFrame, work: Callable[[list[str]], list[pa.Array]], columns: str,
-              rows: int = ROWS_PER_RANGE) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """Apply ``work`` to texts in order of doc_id, each with the next one; the last is next to the first.
 
     ``work`` gets some texts that follow each other and returns ``columns`` for all but the last.
 
-    The ids are cut into ranges of about ``rows``; each range also receives the first row of the
-    range after it, so a single shuffle of the texts is enough and no task sees more than its ranges.
+    The ids are cut into ``ranges`` of about as many rows, by default one for each shuffle partition.
+    Each range also receives the first row of the range after it, so a single shuffle of the texts is
+    enough.  Tasks read their range in batches, so it may be of any size.
     """
     spark = docs.sparkSession
     keyed = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"))
-    count = keyed.count()
-    ranges = max(1, count // rows)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = keyed.approxQuantile("key", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
     bounds = spark.sparkContext.broadcast(np.unique(np.array(cuts, np.float64)).astype(np.int64))
 
@@ -158,7 +165,7 @@ def with_next(docs: DataFrame, work: Callable[[list[str]], list[pa.Array]], colu
     placed = placed.select("doc_id", "text", "key", "to.range", "to.copy")
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
-    return placed.repartition("range").sortWithinPartitions("range", "copy", "key", "text").mapInArrow(
+    return placed.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "copy", "key", "text").mapInArrow(
         pair, f"doc_id {kind}, {columns}")
 
 
