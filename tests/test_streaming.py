@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators import orders, reports
 from tradeflow.sources.tables import load_feed, load_shop
-from tradeflow.streaming import checkout, payments, status
+from tradeflow.streaming import checkout, lookups, payments, status
 
-from conftest import duck, normalise, same_rows
+from conftest import duck, normalise, rows_of, same_rows
 
 NOW = datetime(2025, 2, 1)
 
@@ -117,6 +117,14 @@ def test_streaming_paid_sales_matches_report(spark, small):
                      [tuple(map(normalise, r)) for r in want.collect()])
 
 
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_paid_sales_of_few_and_of_many_orders(spark, odd_dir, monkeypatch, most):
+    shop = load_shop(spark, odd_dir)
+    monkeypatch.setattr(payments, "sender", lambda keys: lookups.sender(keys, most))
+    got = payments.paid_sales(shop.payments, shop.shop_orders, shop.customers)
+    assert same_rows(rows_of(got), rows_of(reports.paid_sales_by_customer(shop)))
+
+
 HOURLY_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, paid_at) AS window_start,
        time_bucket(INTERVAL 1 HOUR, paid_at) + INTERVAL 1 HOUR AS window_end,

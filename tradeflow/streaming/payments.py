@@ -1,8 +1,7 @@
 """Continuous reports over the payment stream: paid sales per customer name, and money per hour.
 
-Paid sales per name is a stateful aggregation in update mode: each micro-batch emits the names
-whose totals changed, and the report is the latest committed total per name.  The hourly report
-sums tumbling one-hour windows of ``paid_at`` per micro-batch and keeps the partial sums in a
+Each micro-batch commits its own sales per name, and the report sums those of all batches.  The
+hourly report sums tumbling one-hour windows of ``paid_at`` per micro-batch and keeps the partial sums in a
 batch ledger; a window is declared final once, when the event-time watermark passes its end,
 and rows that arrive later still add to its total, so no row is ever dropped as late.
 """
@@ -15,6 +14,7 @@ from pyspark.sql import types as T
 
 from tradeflow.model import MONEY_SUM, SHOP_SCHEMAS
 from tradeflow.streaming.ledger import BatchLedger
+from tradeflow.streaming.lookups import sender
 
 PAYMENTS = SHOP_SCHEMAS["payments"]
 REPORT = T.StructType([T.StructField("full_name", T.StringType()), T.StructField("total_sales", MONEY_SUM)])
@@ -31,26 +31,21 @@ def _reader(spark: SparkSession, max_files_per_trigger: int | None):
     return reader
 
 
-def _run(df: DataFrame, mode: str, ledger: BatchLedger, checkpoint: str) -> None:
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if not ledger.is_committed(batch_id):
-            ledger.commit(batch_id, {"rows": batch})
-
-    query = (df.writeStream.outputMode(mode).foreachBatch(process)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 # ---------------------------------------------------------------------------------------------
 # Paid sales per customer name
 
 
-def paid_sales_stream(payments: DataFrame, shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Paid payment rows joined to their order and customer, summed per name (stream or batch)."""
-    return (payments.where(F.col("payment_status") == "Paid").select("order_id")
-            .join(shop_orders.select("order_id", "customer_id", "total_amount"), "order_id")
-            .join(customers.select("customer_id", "full_name"), "customer_id")
-            .groupBy("full_name").agg(F.sum("total_amount").cast(MONEY_SUM).alias("total_sales")))
+def paid_sales(payments: DataFrame, shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order totals per customer name, counted once for each Paid row of ``payments``.
+
+    Payments are counted per order, and totals summed per customer, before either is looked up.
+    """
+    paid = payments.where(F.col("payment_status") == "Paid").groupBy("order_id").agg(F.count("*").alias("times"))
+    send = sender(paid)
+    per_customer = (shop_orders.select("order_id", "customer_id", "total_amount").join(send(paid), "order_id")
+                    .groupBy("customer_id").agg(F.sum(F.col("total_amount") * F.col("times")).alias("sales")))
+    return (customers.select("customer_id", "full_name").join(send(per_customer), "customer_id")
+            .groupBy("full_name").agg(F.sum("sales").cast(MONEY_SUM).alias("total_sales")))
 
 
 def streaming_paid_sales_by_customer(spark: SparkSession, shop_orders: DataFrame, customers: DataFrame,
@@ -63,16 +58,21 @@ def streaming_paid_sales_by_customer(spark: SparkSession, shop_orders: DataFrame
     """
     root = root.rstrip("/")
     ledger = BatchLedger(spark, f"{root}/batches")
-    stream = paid_sales_stream(_reader(spark, max_files_per_trigger).parquet(source_path), shop_orders, customers)
-    _run(stream, "update", ledger, f"{root}/checkpoint")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not ledger.is_committed(batch_id):
+            ledger.commit(batch_id, {"sales": paid_sales(batch, shop_orders, customers)})
+
+    query = (_reader(spark, max_files_per_trigger).parquet(source_path).writeStream.foreachBatch(process)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
     return paid_sales_report(ledger)
 
 
 def paid_sales_report(ledger: BatchLedger) -> DataFrame:
-    """The latest committed total of every name."""
-    return (ledger.read("rows", REPORT)
-            .groupBy("full_name").agg(F.max_by(F.struct("total_sales"), "batch_id").alias("_latest"))
-            .select("full_name", F.col("_latest.total_sales").alias("total_sales")))
+    """Every name with its sales over all committed batches; null if no order of it has a total."""
+    return (ledger.read("sales", REPORT).groupBy("full_name")
+            .agg(F.sum("total_sales").cast(MONEY_SUM).alias("total_sales")))
 
 
 # ---------------------------------------------------------------------------------------------

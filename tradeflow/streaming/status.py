@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tradeflow.model import FEED_SCHEMAS
 from tradeflow.operators.orders import status_verdicts
 from tradeflow.streaming.ledger import BatchLedger
+from tradeflow.streaming.lookups import sender
 
 APPLIED = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("order_id", T.LongType()),
                         T.StructField("status", T.StringType())])
@@ -33,9 +34,10 @@ class StatusStream:
         if self.ledger.is_committed(batch_id):
             return
         verdicts = status_verdicts(batch)
-        applied = (verdicts.where(F.col("error_number").isNull())
-                   .join(self.shop_orders.select("order_id"), "order_id", "left_semi")
-                   .select("request_id", "order_id", "status"))
+        valid = verdicts.where(F.col("error_number").isNull())
+        asked = valid.select("order_id").distinct()
+        known = self.shop_orders.select("order_id").join(sender(asked)(asked), "order_id")
+        applied = valid.join(known, "order_id", "left_semi").select("request_id", "order_id", "status")
         refused = verdicts.where(F.col("error_number").isNotNull()).select(
             "request_id", "order_id", "error_number", "reason")
         self.ledger.commit(batch_id, {"applied": applied, "refused": refused})
