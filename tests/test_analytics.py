@@ -6,7 +6,8 @@ from __future__ import annotations
 import os
 import random
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -224,6 +225,23 @@ def test_recommendation_rows_are_new_active_products(spark, small_dir):
     assert recs.join(inactive, "product_id").count() == 0
 
 
+def test_companions_are_the_products_most_often_in_one_order(spark, small_dir):
+    shop = load_shop(spark, small_dir)
+    baskets = shop.order_items.select("order_id", "product_id").distinct()
+    orders, together = defaultdict(set), Counter()
+    for r in baskets.collect():
+        orders[r.order_id].add(r.product_id)
+    for products in orders.values():
+        together.update(permutations(products, 2))
+    wanted = {r.product_id for r in shop.products.where("is_active").collect()}
+    best = defaultdict(list)
+    for (one, other), n in sorted(together.items(), key=lambda pair: (-pair[1], pair[0])):
+        if n > 1 and other in wanted and len(best[one]) < 3:
+            best[one].append(other)
+    got = learning.companions(baskets, shop.products.where("is_active"), most=3).collect()
+    assert got and {tuple(r) for r in got} == {(one, other) for one in best for other in best[one]}
+
+
 @pytest.mark.parametrize("slack", [0, learning.CANDIDATE_SLACK])
 def test_recommendations_fill_k_whatever_a_customer_bought(spark, small_dir, monkeypatch, slack):
     # With no slack most buyers need more than one scoring round.

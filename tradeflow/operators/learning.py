@@ -12,8 +12,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.ids import number_in_order
 from tradeflow.model import Shop
 from tradeflow.operators.orders import numbered
+from tradeflow.operators.sketches import pair_counts
 from tradeflow.session import checkpoint_root, cut_lineage
 
 # ---------------------------------------------------------------------------------------------
@@ -42,15 +44,24 @@ def fit_recommender(strength: DataFrame, rank: int = 16, max_iter: int = 10, reg
     return als.fit(ratings), users, items
 
 
-# Candidates scored per customer in the first pass, beyond the k wanted.
+# Popular products scored for every customer at first, beyond the k wanted.
 CANDIDATE_SLACK = 20
+# Products scored for each one that a customer bought: those most often in one order with it.
+COMPANIONS = 50
 
 
-def _top_items(model, users: DataFrame | None, n: int) -> DataFrame:
-    """(_user, _item, score) for the ``n`` best items of every (or every listed) user."""
-    recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
-    return (recs.select(F.col("user").alias("_user"), F.explode("recommendations").alias("r"))
-            .select("_user", F.col("r.item").alias("_item"), F.col("r.rating").alias("score")))
+def companions(baskets: DataFrame, wanted: DataFrame, most: int = COMPANIONS) -> DataFrame:
+    """(product_id, companion): for each product the ``most`` of ``wanted`` that share most orders with it.
+
+    ``baskets`` holds distinct (order_id, product_id).  Pairs seen in a single order say nothing and are left out.
+    """
+    pairs = pair_counts(baskets, min_orders=2)
+    both = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("companion"), "order_count").union(
+        pairs.select("product_b", "product_a", "order_count"))
+    place = Window.partitionBy("product_id").orderBy(F.desc("order_count"), "companion")
+    return (both.join(wanted.select(F.col("product_id").alias("companion")), "companion", "left_semi")
+            .withColumn("_place", F.row_number().over(place)).where(F.col("_place") <= most)
+            .select("product_id", "companion"))
 
 
 def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> DataFrame:
@@ -59,52 +70,54 @@ def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> Data
     Customers without any purchase get the ``k`` products that most customers bought; their score is
     the share of buyers.
 
-    Scores come from an implicit ALS model over units bought per customer and product; Spark
-    scores users against items block-wise.  Already-bought and inactive products are removed
-    from each customer's best-scored candidates with anti/semi joins.  The first round scores
-    ``k + CANDIDATE_SLACK`` candidates for everybody; a customer left with fewer than ``k``
-    while unscored items remain is scored again with twice as many candidates, round after
-    round (at most log2(items) rounds), so every customer gets an exact top ``k`` without raising
-    the candidate count of all the others.
+    An implicit ALS model over units bought per customer and product scores each customer's candidates:
+    companions of what the customer bought, and the most popular products.  Nobody is scored against
+    the whole catalogue, except a customer who bought nearly all of it: one left with fewer than ``k``
+    is scored again with twice as many popular products, round after round.
     """
     strength = cut_lineage(purchase_strength(shop))
     model, users, items = fit_recommender(strength, seed=seed)
-    active = shop.products.where(F.col("is_active")).select("product_id")
-    item_ids = items.join(active, "product_id", "left_semi").select("_item", "product_id")
     bought = strength.select("customer_id", "product_id")
-    n_items = items.count()
-    n = min(k + CANDIDATE_SLACK, n_items)
-    subset = None
-    kept = None
+    active = shop.products.where(F.col("is_active")).select("product_id")
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers")).join(active, "product_id")
+    ranked = cut_lineage(number_in_order(buyers.withColumn("_less", -F.col("buyers")), ["_less", "product_id"], "_place"))
+    tastes = users.join(model.userFactors.select(F.col("id").alias("_user"), F.col("features").alias("_taste")), "_user")
+    traits = items.join(model.itemFactors.select(F.col("id").alias("_item"), F.col("features").alias("_trait")), "_item")
+    match = F.aggregate(F.zip_with("_taste", "_trait", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+    def score(candidates: DataFrame) -> DataFrame:
+        new = candidates.distinct().join(bought, ["customer_id", "product_id"], "left_anti")
+        return cut_lineage(new.join(tastes.select("customer_id", "_taste"), "customer_id")
+                           .join(traits.select("product_id", "_trait"), "product_id")
+                           .select("customer_id", "product_id", match.alias("score")))
+
+    baskets = (shop.order_items.select("order_id", "product_id")
+               .join(shop.shop_orders.select("order_id"), "order_id", "left_semi").distinct())
+    near = (bought.join(cut_lineage(companions(baskets, active)), "product_id")
+            .select("customer_id", F.col("companion").alias("product_id")))
+    n_ranked = ranked.count()
+    n, asked, kept = k + CANDIDATE_SLACK, users.select("customer_id"), None
     while True:
-        scored = cut_lineage(_top_items(model, subset, n).join(users, "_user").join(item_ids, "_item")
-                             .join(bought, ["customer_id", "product_id"], "left_anti"))
-        if n >= n_items:
-            kept = scored if kept is None else kept.unionByName(scored)
-            break
-        asked = users.select("_user") if subset is None else subset.select(F.col("user").alias("_user"))
-        found = scored.groupBy("_user").agg(F.count(F.lit(1)).alias("_found"))
-        short = cut_lineage(asked.join(found, "_user", "left").where(F.coalesce("_found", F.lit(0)) < k)
-                            .select("_user"))
-        complete = scored.join(short, "_user", "left_anti")
-        kept = complete if kept is None else kept.unionByName(complete)
+        places = asked.select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_place"))
+        popular = places.join(ranked, "_place").select("customer_id", "product_id")
+        scored = score(popular.union(asked.join(near, "customer_id")))
+        found = scored.groupBy("customer_id").agg(F.count("*").alias("_found"))
+        short = asked.join(found, "customer_id", "left").where(F.coalesce("_found", F.lit(0)) < k).select("customer_id")
+        short = short.where(F.lit(n < n_ranked)).transform(cut_lineage)
+        complete = scored.join(short, "customer_id", "left_anti")
+        kept = complete if kept is None else kept.union(complete)
         if short.isEmpty():
             break
-        subset = short.select(F.col("_user").alias("user"))
-        n = min(2 * n, n_items)
+        n, asked = min(2 * n, n_ranked), short
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     known = (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-             .select("customer_id", "product_id", F.col("rank").cast("int").alias("rank"),
-                     F.col("score").cast("double").alias("score")))
-    popular = (bought.groupBy("product_id").agg(F.count("*").alias("buyers")).join(active, "product_id")
-               .orderBy(F.desc("buyers"), "product_id").limit(k).collect())
-    everybody = max(users.count(), 1)
-    listed = F.array(*[F.struct(F.lit(r.product_id).alias("product_id"), F.lit(i).alias("rank"),
-                                F.lit(r.buyers / everybody).alias("score")) for i, r in enumerate(popular, 1)])
-    if not popular:
-        return known
-    new = shop.customers.select("customer_id").join(bought, "customer_id", "left_anti")
-    return known.unionByName(new.select("customer_id", F.explode(listed).alias("p")).select("customer_id", "p.*"))
+             .select("customer_id", "product_id", F.col("rank").cast("int").alias("rank"), "score"))
+    everybody = F.lit(max(users.count(), 1))
+    first = ranked.where(F.col("_place") <= k).select(
+        "product_id", F.col("_place").cast("int").alias("rank"), (F.col("buyers") / everybody).alias("score"))
+    new = (shop.customers.select("customer_id").join(bought, "customer_id", "left_anti")
+           .select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank")))
+    return known.unionByName(new.join(first, "rank").select("customer_id", "product_id", "rank", "score"))
 
 
 # ---------------------------------------------------------------------------------------------
