@@ -47,7 +47,7 @@ def fit_recommender(strength: DataFrame, rank: int = 16, max_iter: int = 10, reg
 # Popular products scored for every customer at first, beyond the k wanted.
 CANDIDATE_SLACK = 20
 # Products scored for each one that a customer bought: those most often in one order with it.
-COMPANIONS = 50
+COMPANIONS = 20
 
 
 def companions(baskets: DataFrame, wanted: DataFrame, most: int = COMPANIONS) -> DataFrame:
@@ -85,11 +85,15 @@ def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> Data
     traits = items.join(model.itemFactors.select(F.col("id").alias("_item"), F.col("features").alias("_trait")), "_item")
     match = F.aggregate(F.zip_with("_taste", "_trait", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
-    def score(candidates: DataFrame) -> DataFrame:
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+
+    def best_of(candidates: DataFrame) -> DataFrame:
         new = candidates.distinct().join(bought, ["customer_id", "product_id"], "left_anti")
         return cut_lineage(new.join(tastes.select("customer_id", "_taste"), "customer_id")
                            .join(traits.select("product_id", "_trait"), "product_id")
-                           .select("customer_id", "product_id", match.alias("score")))
+                           .select("customer_id", "product_id", match.alias("score"))
+                           .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                           .select("customer_id", "product_id", "rank", "score"))
 
     baskets = (shop.order_items.select("order_id", "product_id")
                .join(shop.shop_orders.select("order_id"), "order_id", "left_semi").distinct())
@@ -100,7 +104,7 @@ def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> Data
     while True:
         places = asked.select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_place"))
         popular = places.join(ranked, "_place").select("customer_id", "product_id")
-        scored = score(popular.union(asked.join(near, "customer_id")))
+        scored = best_of(popular.union(asked.join(near, "customer_id")))
         found = scored.groupBy("customer_id").agg(F.count("*").alias("_found"))
         short = asked.join(found, "customer_id", "left").where(F.coalesce("_found", F.lit(0)) < k).select("customer_id")
         short = short.where(F.lit(n < n_ranked)).transform(cut_lineage)
@@ -109,15 +113,12 @@ def co_purchase_recommendations(shop: Shop, k: int = 10, seed: int = 42) -> Data
         if short.isEmpty():
             break
         n, asked = min(2 * n, n_ranked), short
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    known = (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-             .select("customer_id", "product_id", F.col("rank").cast("int").alias("rank"), "score"))
     everybody = F.lit(max(users.count(), 1))
     first = ranked.where(F.col("_place") <= k).select(
         "product_id", F.col("_place").cast("int").alias("rank"), (F.col("buyers") / everybody).alias("score"))
     new = (shop.customers.select("customer_id").join(bought, "customer_id", "left_anti")
            .select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank")))
-    return known.unionByName(new.join(first, "rank").select("customer_id", "product_id", "rank", "score"))
+    return kept.unionByName(new.join(first, "rank").select("customer_id", "product_id", "rank", "score"))
 
 
 # ---------------------------------------------------------------------------------------------
