@@ -53,6 +53,14 @@ def test_swapped_neighbours_are_found(spark):
         ("amria@shop.test", 1, 2), ("kalr@shop.test", 2, 2)]
 
 
+def test_lookups_of_shortened_emails_are_not_broadcast(spark, capsys):
+    # Few emails, so that Spark's own estimate would broadcast them.
+    customers = spark.createDataFrame([(1, "maria@shop.test"), (2, "karl@shop.test")], "customer_id bigint, email string")
+    match_emails(customers.select(F.col("email").alias("typed_email")), customers).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [_hash" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_pseudonyms_keep_what_is_equal(spark, odd_dir):
     shop, lines = load_shop(spark, odd_dir), load_feed(spark, odd_dir, "checkout_lines")
     people = shop.customers
