@@ -6,10 +6,11 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeflow.model import SHOP_TABLES
 from tradeflow.plans.output import new_database
-from tradeflow.plans.repair import NATURAL_KEYS, PARENTS, repair_shop
+from tradeflow.plans.repair import NATURAL_KEYS, PARENTS, checked, repair_shop
 from tradeflow.sources.tables import load_shop, shop_from_catalog
 
 from test_feeds import bag, key
@@ -65,3 +66,23 @@ def test_mended_tables(spark, which):
         assert reasons.count() == aside[name]
     assert sum(n for _, _, n, _ in found.values()) > 0
     assert all(r.violation_count == 0 for r in spark.table(f"{database}.integrity_audit").collect())
+
+
+def test_rows_are_checked_where_they_lie(spark, capsys):
+    lines = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (None, 5), (3, None), (9, 9)], "order_id bigint, product_id bigint")
+    parents = {"order_id": spark.range(1, 4).toDF("order_id"), "product_id": spark.range(5, 6).toDF("product_id")}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        # As if every table were too large to be broadcast.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        rows = checked(lines, parents, F.lit(None).cast("string"))
+        found = {tuple(r) for r in rows.collect()}
+        rows.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", adaptive)
+    assert found == {(1, 5, None), (2, 5, None), (1, 6, "unknown product_id"), (3, None, "unknown product_id"),
+                     (None, 5, "unknown order_id"), (9, 9, "unknown order_id")}
+    assert "hashpartitioning" not in capsys.readouterr().out

@@ -24,6 +24,19 @@ PARENTS = {
     "payments": {"order_id": "shop_orders"},
 }
 
+# Ids that need a change are broadcast up to this many, at 8 or 16 bytes each.
+MOST_BROADCAST = 1_000_000
+
+
+def looked_up(ids: DataFrame) -> DataFrame:
+    """``ids`` stored, and broadcast if they are few.
+
+    In a shop that is mostly clean few ids are merged or missing, so the rows that name them need not be moved.
+    Spark would take stored ids to be as many as the rows they were picked from.
+    """
+    stored = cut_lineage(ids)
+    return F.broadcast(stored) if stored.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST else stored
+
 
 def merged_ids(table: DataFrame, id_col: str, text: str) -> DataFrame:
     """``id_col, into``: rows that give way to the row with the lowest id of their text.  A null text is nobody's copy."""
@@ -40,12 +53,13 @@ def renamed(table: DataFrame, id_col: str, merged: DataFrame) -> DataFrame:
 
 def checked(table: DataFrame, parents: dict[str, DataFrame], reason: Column) -> DataFrame:
     """``table`` with ``reason``: why a row cannot stay, or null.  ``parents`` has the tables that ids must be in."""
-    columns = table.columns
+    rows = table
     for id_col, parent in parents.items():
-        present = parent.select(id_col).withColumn(f"_has_{id_col}", F.lit(True))
-        table = table.join(present, id_col, "left")
-        reason = F.coalesce(reason, F.when(F.col(f"_has_{id_col}").isNull(), F.lit(f"unknown {id_col}")))
-    return table.select(*columns, reason.alias("reason"))
+        missing = table.select(id_col).distinct().join(parent.select(id_col), id_col, "left_anti")
+        rows = rows.join(looked_up(missing.withColumn(f"_no_{id_col}", F.lit(True))), id_col, "left")
+        unknown = F.col(id_col).isNull() | F.col(f"_no_{id_col}")
+        reason = F.coalesce(reason, F.when(unknown, F.lit(f"unknown {id_col}")))
+    return rows.select(*table.columns, reason.alias("reason"))
 
 
 def merged_stock(inventory: DataFrame, merged: DataFrame) -> DataFrame:
@@ -75,7 +89,7 @@ def repair_shop(shop: Shop, database: str) -> DataFrame:
     """
     spark: SparkSession = shop.products.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    merged = {name: cut_lineage(merged_ids(shop.table(name), *key)) for name, key in NATURAL_KEYS.items()}
+    merged = {name: looked_up(merged_ids(shop.table(name), *key)) for name, key in NATURAL_KEYS.items()}
     of_id = {id_col: merged[name] for name, (id_col, _) in NATURAL_KEYS.items()}
     none = F.lit(None).cast("string")
     kept, aside = {}, {}
