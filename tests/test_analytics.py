@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tempfile
 from collections import Counter, defaultdict
 from itertools import permutations
@@ -168,6 +169,16 @@ def test_pair_counts_with_heavy_orders_equal_brute_force(spark, heavy_orders):
     assert got == brute_force_pairs(baskets, 3)
 
 
+def test_tasks_that_pair_products_grow_in_number_not_in_size(spark, monkeypatch, capsys):
+    # Made-up baskets, and so small a task that they need 7.
+    monkeypatch.setattr(sketches, "TASK_LINES", 100)
+    df = spark.range(600).selectExpr("id DIV 3 AS order_id", "id % 3 AS product_id")
+    pairs = sketches.pair_counts(df, min_orders=2)
+    pairs.explain()
+    assert re.search(r"hashpartitioning\(order_id#\d+L, _low#\d+L, _high#\d+L, 7\)", capsys.readouterr().out)
+    assert {tuple(r) for r in pairs.collect()} == {(0, 1, 200), (0, 2, 200), (1, 2, 200)}
+
+
 def test_seed_orders_draws_existing_rows(spark, small_dir):
     shop = load_shop(spark, small_dir)
     change = orders.seed_orders(shop, "2025-02-01 00:00:00", n=30, seed=42)
