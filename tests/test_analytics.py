@@ -10,6 +10,8 @@ import tempfile
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -274,6 +276,42 @@ def test_recommendations_fill_k_whatever_a_customer_bought(spark, small_dir, mon
     assert others and {got.get(c) for c in others} == {k}
 
 
+def test_best_offers_match_scoring_one_customer_at_a_time():
+    # Made-up purchases: customer 0 bought nearly everything, so the popular products must be widened for them.
+    draw = np.random.default_rng(5)
+    n, k, popular = 60, 4, 6
+    tastes, traits = draw.random((9, 3), np.float32), draw.random((n, 3), np.float32)
+    bought = {c: set(draw.choice(n, 55 if c == 0 else 5, replace=False).tolist()) for c in range(9)}
+    near = {p: draw.choice(n, 3, replace=False).tolist() for p in range(0, n, 2)}
+    rows = [{"customer_id": c, "product_id": p} for c in bought for p in bought[c]]
+    rows += [{"customer_id": c, "factors": tastes[c].tolist()} for c in bought]
+    rows += [{"product_id": p, "companions": near[p]} for p in near]
+    rows += [{"product_id": p, "factors": traits[p].tolist(), "place": n - p} for p in range(n)]
+    empty = {"customer_id": None, "product_id": None, "place": None, "factors": [], "companions": []}
+    got = learning.best_offers(pa.Table.from_pylist([empty | row for row in rows]), k, popular).to_pylist()
+    want = []
+    for c in bought:
+        reach, new = popular, set()
+        while len(new) < k:
+            new = ({p for b in bought[c] for p in near.get(b, [])} | set(range(max(n - reach, 0), n))) - bought[c]
+            reach *= 2
+        best = sorted(new, key=lambda p: -float(tastes[c] @ traits[p]))[:k]
+        want += [(c, p, rank) for rank, p in enumerate(best, 1)]
+    assert [(r["customer_id"], r["product_id"], r["rank"]) for r in got] == want
+
+
+@pytest.mark.parametrize("keys", [[0, 2, 4, 6, 30, 31], [-7, 5, 2**31 - 1, 2**40], [3 * n for n in range(300)]])
+def test_short_ids_are_distinct_and_spread(spark, keys):
+    rows = spark.createDataFrame([(key,) for key in keys + keys[:2]], "customer_id long")
+    coded, ids = learning.with_short_ids(rows, "customer_id", "_user", 3)
+    short = {r.customer_id: r._user for r in ids.collect()}
+    assert set(short) == set(keys) and len(set(short.values())) == len(keys)
+    assert all(-2**31 <= value < 2**31 for value in short.values())
+    assert sorted((r.customer_id, r._user) for r in coded.collect()) == sorted((key, short[key]) for key in keys + keys[:2])
+    if len(keys) == 300:
+        assert min(Counter(value % 3 for value in short.values()).values()) > 60
+
+
 def test_payment_risk_scores_every_unpaid_order(spark, small_dir):
     shop = load_shop(spark, small_dir)
     risk = learning.payment_failure_risk(shop)
